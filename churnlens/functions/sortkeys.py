@@ -1,0 +1,47 @@
+"""Order-preserving string encodings of sort keys.
+
+A composite ordering such as (revenue descending with NULL first, customer id
+ascending) becomes one string whose byte order is the row order.  That lets a job
+compare rows with frozen split points using plain string comparisons, so every
+branch of a plan puts a row in the same bucket.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType
+
+_SIGN_FLIP = -(2**63)
+
+
+@dataclass(frozen=True)
+class SortKey:
+    column: str
+    descending: bool = False
+    nulls_first: bool = False
+
+
+def encode(key: SortKey, dtype: DataType) -> Column:
+    """Encode one integer or decimal column; NULLs sort before or after every value."""
+    c = F.col(key.column)
+    if isinstance(dtype, DecimalType):
+        if dtype.precision > 18:
+            raise ValueError(f"{key.column}: decimals over 18 digits cannot be encoded")
+        as_long = (c * F.lit(10**dtype.scale)).cast("long")
+    elif isinstance(dtype, IntegralType):
+        as_long = c.cast("long")
+    else:
+        raise TypeError(f"{key.column}: only integer and decimal sort keys are supported")
+    if key.descending:
+        as_long = F.bitwise_not(as_long)
+    body = F.concat(F.lit("1"), F.lpad(F.hex(as_long.bitwiseXOR(F.lit(_SIGN_FLIP))), 16, "0"))
+    return F.when(c.isNull(), F.lit("0" if key.nulls_first else "2")).otherwise(body)
+
+
+def encode_all(keys: list[SortKey], schema) -> Column:
+    """Concatenated encodings; each part's first character fixes its width."""
+    types = {f.name: f.dataType for f in schema.fields}
+    return F.concat(*[encode(k, types[k.column]) for k in keys])

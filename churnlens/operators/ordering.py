@@ -1,0 +1,322 @@
+"""Exact whole-table orderings without a single-task window.
+
+Row positions, ranks, dense ranks, tiles, percent ranks, running sums and short
+moving means over *all* customers are, written naively, windows with no
+``PARTITION BY``: Spark then moves every row into one task.  This module computes
+the same values in parallel:
+
+1. Each row gets one string key whose byte order is the row order (the sort
+   columns, then the unique tie-breaker), see :mod:`churnlens.functions.sortkeys`.
+2. Split points are sampled from those keys once and frozen as literals, so every
+   branch of the plan puts a row in the same bucket.  Because the tie-breaker is
+   part of the key, a value shared by a third of all rows still spreads over many
+   buckets.
+3. Windows run per bucket (one hash exchange).  Their output is checkpointed, and
+   a per-bucket summary (count, first and last value, sums, the last few rows) is
+   aggregated from it.  The summary has one row per bucket, so it is prefix-summed
+   on the driver and broadcast back; its size is bounded by the bucket count.
+4. Global values are the bucket's offsets plus the local window values.  A tie
+   group that crosses a bucket boundary takes its rank from the bucket where it
+   starts.
+
+When the table has no more than ``rows_per_bucket`` rows, a single bucket is used
+and Spark's own window functions run; both paths give identical results.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
+
+from churnlens.functions.sortkeys import SortKey, encode_all
+from churnlens.storage import checkpointed
+
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
+MAX_BUCKETS = 4096
+SAMPLES_PER_BUCKET = 64
+
+_K = "_order_key"
+_V = "_order_value"
+_B = "_order_bucket"
+
+
+def bucket_count(n: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    return max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+
+
+def tile_of(position: Column, n: int, k: int) -> Column:
+    """Tile 1..k of a 1-based position among n rows; the first n mod k tiles get one extra row."""
+    q, m = divmod(n, k)
+    big = m * (q + 1)
+    first = F.floor((position - 1) / F.lit(q + 1)) + 1
+    rest = F.floor((position - 1 - big) / F.lit(max(q, 1))) + 1 + m
+    return F.when(position <= big, first).otherwise(rest).cast("int")
+
+
+def _bucket_expr(key: Column, splits: Sequence[str]) -> Column:
+    """Binary search of ``key`` among sorted split points; bucket i starts at splits[i-1]."""
+
+    def build(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(key < F.lit(splits[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+
+    return build(0, len(splits))
+
+
+def _split_points(keyed: DataFrame, n: int, buckets: int, seed: int) -> list[str]:
+    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(n, 1))
+    sample = sorted(r[0] for r in keyed.select(_K).sample(False, fraction, seed).collect())
+    if not sample:
+        return []
+    picks = [sample[(i * len(sample)) // buckets] for i in range(1, buckets)]
+    splits: list[str] = []
+    for p in picks:
+        if (not splits or p > splits[-1]) and p > sample[0]:
+            splits.append(p)
+    return splits
+
+
+def order_rows(
+    df: DataFrame,
+    keys: Sequence[SortKey],
+    tie: str = "customer_id",
+    *,
+    position: str | None = None,
+    rank: str | None = None,
+    dense_rank: str | None = None,
+    percent_rank: str | None = None,
+    tiles: Mapping[str, int] | None = None,
+    running_sum: Mapping[str, str] | None = None,
+    moving_mean: Mapping[str, tuple[str, int]] | None = None,
+    n_rows: int | None = None,
+    buckets: int | None = None,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    max_position: int | None = None,
+    seed: int = 7,
+) -> DataFrame:
+    """Add whole-table order statistics to ``df``.
+
+    Rows are ordered by ``keys`` and then ``tie`` (unique, non-NULL).  ``position``
+    is the 1-based row number; ``rank``, ``dense_rank`` and ``percent_rank`` tie
+    rows equal in ``keys``; ``tiles`` maps output names to tile counts;
+    ``running_sum`` maps output names to decimal columns summed over this and all
+    earlier rows (NULL until the first non-NULL value); ``moving_mean`` maps output
+    names to (decimal column, width): the mean of non-NULL values among this row
+    and the width-1 before it, rounded to 6 places.  ``max_position`` keeps only
+    rows up to that position, which lets top-k jobs skip most of the table.
+    """
+    tiles = dict(tiles or {})
+    running_sum = dict(running_sum or {})
+    moving_mean = dict(moving_mean or {})
+    value_key = encode_all(list(keys), df.schema)
+    keyed = df.withColumn(_V, value_key).withColumn(_K, F.concat(F.col(_V), F.col(tie)))
+    n = df.count() if n_rows is None else n_rows
+    b = buckets if buckets is not None else bucket_count(n, rows_per_bucket)
+    splits = _split_points(keyed, n, b, seed) if b > 1 and n > 1 else []
+    spec = dict(
+        position=position,
+        rank=rank,
+        dense_rank=dense_rank,
+        percent_rank=percent_rank,
+        tiles=tiles,
+        running_sum=running_sum,
+        moving_mean=moving_mean,
+    )
+    if not splits:
+        out = _single_bucket(keyed, n, **spec)
+    else:
+        out = _bucketed(keyed, n, splits, max_position=max_position, **spec)
+    if max_position is not None:
+        out = out.filter(F.col("_order_pos") <= max_position)
+    return out.drop(_K, _V, _B, "_order_pos")
+
+
+def _finish(out: DataFrame, n: int, pos: Column, rnk: Column | None, spec: dict) -> DataFrame:
+    cols: dict[str, Column] = {"_order_pos": pos.cast("long")}
+    if spec["position"]:
+        cols[spec["position"]] = pos.cast("long")
+    for name, k in spec["tiles"].items():
+        cols[name] = tile_of(pos, n, k)
+    if rnk is not None:
+        if spec["rank"]:
+            cols[spec["rank"]] = rnk.cast("long")
+        if spec["percent_rank"]:
+            cols[spec["percent_rank"]] = (
+                F.lit(0.0) if n <= 1 else ((rnk - 1).cast("double") / F.lit(float(n - 1)))
+            )
+    return out.withColumns(cols)
+
+
+def _single_bucket(keyed: DataFrame, n: int, **spec) -> DataFrame:
+    w_pos = Window.orderBy(_K)
+    w_val = Window.orderBy(_V)
+    cols: dict[str, Column] = {}
+    for name, src in spec["running_sum"].items():
+        scale = _scale(keyed, src)
+        cols[name] = F.sum(src).over(w_pos.rowsBetween(Window.unboundedPreceding, 0)).cast(f"decimal(20,{scale})")
+    for name, (src, width) in spec["moving_mean"].items():
+        frame = w_pos.rowsBetween(-(width - 1), 0)
+        cols[name] = F.round(F.try_divide(F.sum(src).over(frame), F.count(src).over(frame).cast("decimal(20,0)")), 6).cast(
+            "decimal(14,6)"
+        )
+    if spec["dense_rank"]:
+        cols[spec["dense_rank"]] = F.dense_rank().over(w_val).cast("long")
+    out = keyed.withColumns(cols) if cols else keyed
+    need_rank = spec["rank"] or spec["percent_rank"]
+    out = out.withColumn("_order_p", F.row_number().over(w_pos))
+    if need_rank:
+        out = out.withColumn("_order_r", F.rank().over(w_val))
+    out = _finish(out, n, F.col("_order_p"), F.col("_order_r") if need_rank else None, spec)
+    return out.drop("_order_p", "_order_r")
+
+
+def _scale(df: DataFrame, column: str) -> int:
+    dtype = df.schema[column].dataType
+    return dtype.scale if isinstance(dtype, DecimalType) else 0
+
+
+def _bucketed(keyed: DataFrame, n: int, splits: list[str], max_position: int | None, **spec) -> DataFrame:
+    spark = keyed.sparkSession
+    keyed = keyed.withColumn(_B, _bucket_expr(F.col(_K), splits))
+    if max_position is not None:
+        counts = sorted(keyed.groupBy(_B).count().collect())
+        seen, last = 0, 0
+        for bucket, cnt in counts:
+            last = bucket
+            seen += cnt
+            if seen >= max_position:
+                break
+        keyed = keyed.filter(F.col(_B) <= last)
+
+    w_pos = Window.partitionBy(_B).orderBy(_K)
+    w_val = Window.partitionBy(_B).orderBy(_V)
+    need_rank = bool(spec["rank"] or spec["percent_rank"])
+    local: dict[str, Column] = {
+        "_rn": F.row_number().over(w_pos),
+        "_cnt": F.count(F.lit(1)).over(Window.partitionBy(_B)),
+    }
+    if need_rank:
+        local["_lrank"] = F.rank().over(w_val)
+    if spec["dense_rank"]:
+        local["_ldense"] = F.dense_rank().over(w_val)
+    run_cols = list(spec["running_sum"].items())
+    mov_cols = list(spec["moving_mean"].items())
+    for i, (_, src) in enumerate(run_cols):
+        local[f"_cs{i}"] = F.sum(src).over(w_pos.rowsBetween(Window.unboundedPreceding, 0))
+    for i, (_, (src, width)) in enumerate(mov_cols):
+        frame = w_pos.rowsBetween(-(width - 1), 0)
+        local[f"_ms{i}"] = F.sum(src).over(frame)
+        local[f"_mc{i}"] = F.count(src).over(frame)
+    windowed = checkpointed(keyed.withColumns(local))
+
+    aggs = [
+        F.count(F.lit(1)).alias("n"),
+        F.min(_V).alias("first_v"),
+        F.max(_V).alias("last_v"),
+    ]
+    if need_rank:
+        aggs.append(F.max("_lrank").alias("last_lrank"))
+    if spec["dense_rank"]:
+        aggs.append(F.max("_ldense").alias("d"))
+    for i, (_, src) in enumerate(run_cols):
+        aggs += [F.sum(src).alias(f"s{i}"), F.count(src).alias(f"c{i}")]
+    for i, (_, (src, width)) in enumerate(mov_cols):
+        for j in range(width - 1):
+            aggs.append(F.max(F.when(F.col("_rn") == F.col("_cnt") - j, F.col(src))).alias(f"t{i}_{j}"))
+    summary = sorted(windowed.groupBy(_B).agg(*aggs).collect(), key=lambda r: r[_B])
+
+    carry_rows = []
+    offset, dense_before = 0, 0
+    prev_last_v, prev_last_rank = None, None
+    run_before = [(Decimal(0), 0) for _ in run_cols]
+    tails: list[list] = [[] for _ in mov_cols]
+    for row in summary:
+        cont = prev_last_v is not None and row["first_v"] == prev_last_v
+        carry_rank = prev_last_rank if cont else None
+        rec = [row[_B], offset, row["first_v"], carry_rank, dense_before - (1 if cont else 0)]
+        for i in range(len(run_cols)):
+            total, count = run_before[i]
+            rec.append(total if count > 0 else None)
+        for i, (_, (_, width)) in enumerate(mov_cols):
+            prev = tails[i]
+            for r in range(1, width):
+                take = prev[-(width - r):] if width - r <= len(prev) else prev
+                vals = [v for v in take if v is not None]
+                rec += [sum(vals, Decimal(0)) if vals else Decimal(0), len(vals)]
+        carry_rows.append(tuple(rec))
+        if need_rank:
+            prev_last_rank = carry_rank if (cont and row["last_lrank"] == 1) else offset + row["last_lrank"]
+        prev_last_v = row["last_v"]
+        if spec["dense_rank"]:
+            dense_before += row["d"] - (1 if cont else 0)
+        offset += row["n"]
+        for i in range(len(run_cols)):
+            total, count = run_before[i]
+            s = row[f"s{i}"]
+            run_before[i] = (total + (s if s is not None else Decimal(0)), count + row[f"c{i}"])
+        for i, (_, (_, width)) in enumerate(mov_cols):
+            last = [row[f"t{i}_{j}"] for j in reversed(range(min(width - 1, row["n"])))]
+            tails[i] = (tails[i] + last)[-(width - 1):] if width > 1 else []
+
+    fields = [
+        StructField(_B, LongType()),
+        StructField("_offset", LongType()),
+        StructField("_first_v", StringType()),
+        StructField("_carry_rank", LongType()),
+        StructField("_dense_base", LongType()),
+    ]
+    for i, (_, src) in enumerate(run_cols):
+        fields.append(StructField(f"_run{i}", DecimalType(20, _scale(keyed, src))))
+    for i, (_, (src, width)) in enumerate(mov_cols):
+        for r in range(1, width):
+            fields += [
+                StructField(f"_es{i}_{r}", DecimalType(20, _scale(keyed, src))),
+                StructField(f"_ec{i}_{r}", LongType()),
+            ]
+    carries = spark.createDataFrame(carry_rows, StructType(fields))
+    out = windowed.join(F.broadcast(carries), _B)
+
+    pos = F.col("_offset") + F.col("_rn")
+    cols: dict[str, Column] = {}
+    rnk = None
+    if need_rank:
+        rnk = F.when(
+            (F.col(_V) == F.col("_first_v")) & F.col("_carry_rank").isNotNull(), F.col("_carry_rank")
+        ).otherwise(F.col("_offset") + F.col("_lrank"))
+    if spec["dense_rank"]:
+        cols[spec["dense_rank"]] = (F.col("_dense_base") + F.col("_ldense")).cast("long")
+    for i, (name, src) in enumerate(run_cols):
+        scale = _scale(keyed, src)
+        local_sum = F.col(f"_cs{i}")
+        cols[name] = (
+            F.when(local_sum.isNull(), F.col(f"_run{i}"))
+            .otherwise(local_sum + F.coalesce(F.col(f"_run{i}"), F.lit(0)))
+            .cast(f"decimal(20,{scale})")
+        )
+    for i, (name, (src, width)) in enumerate(mov_cols):
+        extra_sum, extra_cnt = F.lit(0), F.lit(0)
+        if width > 1:
+            extra_sum = F.when(F.col("_rn") == 1, F.col(f"_es{i}_1"))
+            extra_cnt = F.when(F.col("_rn") == 1, F.col(f"_ec{i}_1"))
+            for r in range(2, width):
+                extra_sum = extra_sum.when(F.col("_rn") == r, F.col(f"_es{i}_{r}"))
+                extra_cnt = extra_cnt.when(F.col("_rn") == r, F.col(f"_ec{i}_{r}"))
+            extra_sum, extra_cnt = extra_sum.otherwise(F.lit(0)), extra_cnt.otherwise(F.lit(0))
+        total = F.coalesce(F.col(f"_ms{i}"), F.lit(0)) + extra_sum
+        count = (F.col(f"_mc{i}") + extra_cnt).cast("decimal(20,0)")
+        cols[name] = F.round(F.try_divide(total, count), 6).cast("decimal(14,6)")
+    out = out.withColumns(cols) if cols else out
+    out = _finish(out, n, pos, rnk, spec)
+    helpers = ["_rn", "_cnt", "_lrank", "_ldense", "_offset", "_first_v", "_carry_rank", "_dense_base"]
+    helpers += [f"_cs{i}" for i in range(len(run_cols))] + [f"_run{i}" for i in range(len(run_cols))]
+    for i, (_, (_, width)) in enumerate(mov_cols):
+        helpers += [f"_ms{i}", f"_mc{i}"]
+        helpers += [f"_es{i}_{r}" for r in range(1, width)] + [f"_ec{i}_{r}" for r in range(1, width)]
+    return out.drop(*[h for h in helpers if h in out.columns])
