@@ -9,8 +9,12 @@ prunes every column a report does not read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from churnlens.operators import enrich, profiling, rankings, reports, validation
+from churnlens.operators import enrich, history, profiling, rankings, reports, validation
+from churnlens.operators import events as ev
+from churnlens.plans import pipeline
+from churnlens.storage import read_table
 from churnlens.sources.readers import (
     EVENTS_TABLE,
     EXTRACT_TABLE,
@@ -182,3 +186,113 @@ def top_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_drivers_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_drivers_by_status(enriched(spark, data_dir))
+
+
+# Event feed.
+
+
+def duplicate_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.duplicate_event_ids(events(spark, data_dir))
+
+
+def event_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.event_null_profile(events(spark, data_dir))
+
+
+def late_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.late_events(events(spark, data_dir))
+
+
+def monthly_event_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.monthly_event_amounts(events(spark, data_dir))
+
+
+def customer_event_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.customer_event_activity(events(spark, data_dir))
+
+
+def churn_events_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.churn_events_by_month(events(spark, data_dir))
+
+
+def approx_daily_event_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.daily_event_customers(events(spark, data_dir))
+
+
+def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.orphan_events(events(spark, data_dir), customers(spark, data_dir))
+
+
+def status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = validation.resolve_customers(validation.accepted_rows(extract(spark, data_dir)), keep_source=True)
+    return ev.status_mismatches(table, events(spark, data_dir))
+
+
+def apply_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    applied = pipeline.apply_events_to_table(customers(spark, data_dir), events(spark, data_dir))
+    return applied.select(*ev.APPLIED_COLUMNS)
+
+
+def current_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    applied = pipeline.apply_events_to_table(customers(spark, data_dir), events(spark, data_dir))
+    return reports.kpi_summary(enrich.enrich(applied))
+
+
+# Load history and files.
+
+
+def customer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_history(extract(spark, data_dir))
+
+
+def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.status_transitions(history.status_history(extract(spark, data_dir)))
+
+
+def customer_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table as of the midpoint of the extract's load times."""
+    rows = extract(spark, data_dir)
+    bounds = rows.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
+    as_of = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2 if bounds["lo"] is not None else None
+    return history.customers_as_of(rows, as_of)
+
+
+def extract_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.extract_file_quality(extract(spark, data_dir), manifest(spark, data_dir))
+
+
+def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    source = table_path(data_dir, EXTRACT_TABLE)
+    return pipeline.incremental_extract_load(extract(spark, data_dir), manifest(spark, data_dir), source)
+
+
+# Pipeline steps over written tables.
+
+
+def load_subscriber_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.load_table(extract(spark, data_dir))
+
+
+def quarantine_subscriber_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    pipeline.load_table(extract(spark, data_dir))
+    return validation.quarantine_summary(read_table(spark, pipeline.QUARANTINE_TABLE))
+
+
+def enrich_subscriber_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.enrich_table(customers(spark, data_dir))
+
+
+def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.publish_report_views(enriched(spark, data_dir))
+
+
+def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.refresh_report_tables(enriched(spark, data_dir))
+
+
+def churn_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.churn_analysis_run(extract(spark, data_dir))
+
+
+def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.customer_scorecard(enriched(spark, data_dir), events(spark, data_dir))
