@@ -58,12 +58,20 @@ def broken_rules() -> Column:
 
 
 def is_rejected() -> Column:
-    """True when a row breaks any per-row rule (NULL values break only ``null_key``)."""
-    cond = None
-    for _, _, c in rule_checks():
-        c = F.coalesce(c, F.lit(False))
-        cond = c if cond is None else cond | c
-    return cond
+    """True when a row breaks any per-row rule (NULL values break only ``null_key``).
+
+    Each rule family is one ``greatest`` over its columns (which skips NULLs), so
+    the predicate stays small enough to compile into fast generated code.
+    """
+    too_long = F.greatest(*[F.length(F.col(c)) - F.lit(n) for c, n in STRING_LIMITS.items()]) > 0
+    out_of_int = F.greatest(*[F.greatest(F.col(c), F.lit(-1) - F.col(c)) for c in INTEGER_COLUMNS]) > INT32_MAX
+    too_much = F.greatest(*[F.abs(F.col(c)) for c in MONEY_COLUMNS]) >= MONEY_LIMIT
+    return (
+        F.col("customer_id").isNull()
+        | F.coalesce(too_long, F.lit(False))
+        | F.coalesce(out_of_int, F.lit(False))
+        | F.coalesce(too_much, F.lit(False))
+    )
 
 
 def accepted_rows(extract: DataFrame) -> DataFrame:
@@ -120,16 +128,32 @@ def load_customers(extract: DataFrame) -> DataFrame:
     return resolve_customers(accepted_rows(extract))
 
 
-def quarantine_rows(extract: DataFrame) -> DataFrame:
-    """Every rejected extract row with all its columns, once per rule it breaks."""
-    rejected = extract.select("*", F.explode(broken_rules()).alias(RULE))
+def quarantine_rows(extract: DataFrame, conflicts: DataFrame | None = None) -> DataFrame:
+    """Every rejected extract row with all its columns, once per rule it breaks.
+
+    ``conflicts`` may pass ids already found by :func:`conflicting_ids`.
+    """
+    rejected = extract.filter(is_rejected()).select("*", F.explode(broken_rules()).alias(RULE))
     accepted = accepted_rows(extract)
-    dropped = accepted.join(conflicting_ids(accepted), "customer_id", "left_semi").withColumn(
-        RULE, F.lit(DUPLICATE_KEY)
-    )
+    if conflicts is None:
+        conflicts = conflicting_ids(accepted)
+    dropped = accepted.join(conflicts, "customer_id", "left_semi").withColumn(RULE, F.lit(DUPLICATE_KEY))
     return rejected.unionByName(dropped)
 
 
+def resolution(extract: DataFrame) -> DataFrame:
+    """Per-id resolution of accepted rows (``hi``/``lo`` structs), for sharing between outputs."""
+    return _resolve(accepted_rows(extract), ["extract_file"])
+
+
+def customers_from_resolution(resolved: DataFrame) -> DataFrame:
+    return to_customer_types(resolved.filter(F.col("hi.row").eqNullSafe(F.col("lo.row"))).select("hi.row.*"))
+
+
+def conflicts_from_resolution(resolved: DataFrame) -> DataFrame:
+    return resolved.filter(~F.col("hi.row").eqNullSafe(F.col("lo.row"))).select("customer_id")
+
+
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
     return quarantine.select("customer_id", "extract_file", "loaded_at", RULE)
 

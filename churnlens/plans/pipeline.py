@@ -51,9 +51,14 @@ def namespace(source: str) -> str:
 
 
 def load_table(extract: DataFrame, name: str = CUSTOMER_TABLE, quarantine_name: str = QUARANTINE_TABLE) -> DataFrame:
-    """Validate the extract, write the quarantine and the customer table, return the table."""
-    write_table(validation.quarantine_rows(extract), quarantine_name)
-    return write_table(validation.load_customers(extract), name)
+    """Validate the extract, write the quarantine and the customer table, return the table.
+
+    Keys are resolved once (checkpointed) and feed both the table and the
+    ``duplicate_key`` quarantine rows.
+    """
+    resolved = checkpointed(validation.resolution(extract))
+    write_table(validation.quarantine_rows(extract, validation.conflicts_from_resolution(resolved)), quarantine_name)
+    return write_table(validation.customers_from_resolution(resolved), name)
 
 
 def enrich_table(customers: DataFrame, name: str = ENRICHED_TABLE) -> DataFrame:

@@ -17,7 +17,9 @@ from churnlens.sources.schemas import CUSTOMER_COLUMNS
 from churnlens.storage import checkpointed
 
 BUCKET = "_bucket"
-DEFAULT_BUCKETS = 64
+# Hash buckets per keyed table.  A merge rewrites whole buckets, so size this so a
+# bucket holds a few million customers on a large table.
+DEFAULT_BUCKETS = 8
 
 
 def key_bucket(key: str = "customer_id", buckets: int = DEFAULT_BUCKETS) -> Column:
