@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import enrich, history, profiling, rankings, reports, validation
+from churnlens.operators import approx, dashboard, enrich, history, profiling, propensity, rankings, reports, validation
 from churnlens.operators import events as ev
 from churnlens.plans import pipeline
 from churnlens.storage import read_table
@@ -153,6 +153,10 @@ def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_score_distribution(enriched(spark, data_dir))
 
 
+def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.dashboard_kpis(enriched(spark, data_dir))
+
+
 # Whole-table rankings.
 
 
@@ -188,6 +192,18 @@ def top_drivers_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.top_drivers_by_status(enriched(spark, data_dir))
 
 
+def approx_revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_revenue_deciles(enriched(spark, data_dir))
+
+
+def approx_top_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_revenue_drivers(enriched(spark, data_dir))
+
+
+def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return propensity.churn_propensity(enriched(spark, data_dir))
+
+
 # Event feed.
 
 
