@@ -15,6 +15,9 @@ from churnlens.operators import approx, dashboard, enrich, history, profiling, p
 from churnlens.operators import events as ev
 from churnlens.plans import pipeline
 from churnlens.storage import read_table
+from churnlens.streaming import customers as stream_customers
+from churnlens.streaming import events as stream_events
+from churnlens.streaming import extracts as stream_extracts
 from churnlens.sources.readers import (
     EVENTS_TABLE,
     EXTRACT_TABLE,
@@ -312,3 +315,60 @@ def churn_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.customer_scorecard(enriched(spark, data_dir), events(spark, data_dir))
+
+
+# Streams.  Each reads its table as a file stream from the data folder, runs until
+# the files present are processed, and keeps its checkpoint, so running it again
+# resumes instead of starting over.
+
+
+def _stream_name(kind: str, data_dir: str) -> str:
+    return f"streams/{kind}/{pipeline.namespace(data_dir)}"
+
+
+def stream_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = stream_events.stream_events(
+        spark, data_dir, _stream_name("events", data_dir), name_glob=f"{EVENTS_TABLE}.parquet"
+    )
+    return stream_events.event_table(tables)
+
+
+def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = stream_events.stream_events(
+        spark, data_dir, _stream_name("hourly", data_dir), with_hourly=True, name_glob=f"{EVENTS_TABLE}.parquet"
+    )
+    return stream_events.hourly_report(tables)
+
+
+def stream_apply_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = stream_customers.stream_customer_updates(
+        spark,
+        customers(spark, data_dir),
+        data_dir,
+        _stream_name("apply", data_dir),
+        name_glob=f"{EVENTS_TABLE}.parquet",
+    )
+    return stream_customers.applied_view(tables)
+
+
+def stream_churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = stream_customers.stream_customer_updates(
+        spark,
+        customers(spark, data_dir),
+        data_dir,
+        _stream_name("state_report", data_dir),
+        with_state_report=True,
+        name_glob=f"{EVENTS_TABLE}.parquet",
+    )
+    return stream_customers.state_report(tables)
+
+
+def stream_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = stream_extracts.stream_extract_files(
+        spark,
+        data_dir,
+        table_path(data_dir, MANIFEST_TABLE),
+        _stream_name("extracts", data_dir),
+        name_glob=f"{EXTRACT_TABLE}.parquet",
+    )
+    return stream_extracts.loaded_customers(tables)
