@@ -102,3 +102,15 @@ def test_extract_stream_loads_files_once(spark, odd_dir, sf001):
             continue
         want = pipeline.incremental_customer_table(spark, source, keep_source=True).select(*sx.LOADED_COLUMNS)
         assert differs(got, want) == 0
+
+
+@pytest.mark.parametrize("job,sql", [("stream_subscriber_events", "ACCEPTED_EVENTS"), ("hourly_event_counts", "HOURLY_EVENT_COUNTS")])
+def test_stream_results_match_reference_sql(spark, odd_dir, job, sql):
+    from churnlens.plans import jobs
+    from churnlens.streaming import reference_sql
+    from tests.compare import duck, duck_rows, same_rows, spark_rows
+
+    got = spark_rows(getattr(jobs, job)(spark, odd_dir))
+    want = duck_rows(duck(odd_dir), getattr(reference_sql, sql))
+    ok, msg = same_rows(got, want)
+    assert ok, msg
