@@ -326,18 +326,19 @@ def _stream_name(kind: str, data_dir: str) -> str:
     return f"streams/{kind}/{pipeline.namespace(data_dir)}"
 
 
-def stream_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = stream_events.stream_events(
-        spark, data_dir, _stream_name("events", data_dir), name_glob=f"{EVENTS_TABLE}.parquet"
+def _ingest_events(spark: SparkSession, data_dir: str):
+    """One ingestion stream keeps the event table, the late side table and the hourly counts."""
+    return stream_events.stream_events(
+        spark, data_dir, _stream_name("events", data_dir), with_hourly=True, name_glob=f"{EVENTS_TABLE}.parquet"
     )
-    return stream_events.event_table(tables)
+
+
+def stream_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_events.event_table(_ingest_events(spark, data_dir))
 
 
 def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = stream_events.stream_events(
-        spark, data_dir, _stream_name("hourly", data_dir), with_hourly=True, name_glob=f"{EVENTS_TABLE}.parquet"
-    )
-    return stream_events.hourly_report(tables)
+    return stream_events.hourly_report(_ingest_events(spark, data_dir))
 
 
 def stream_apply_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:

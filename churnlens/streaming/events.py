@@ -74,8 +74,9 @@ def ingest_batch(tables: EventTables, batch: DataFrame) -> DataFrame:
     new = checkpointed(new.withColumn("_late", is_late(F.col("received_at"), F.col("event_time"))))
     on_time = new.filter(~F.col("_late")).drop("_late")
     late = new.filter(F.col("_late")).drop("_late")
-    on_time.write.mode("append").partitionBy(DATE).parquet(tables.events)
-    late.write.mode("append").partitionBy(DATE).parquet(tables.late)
+    # Rebalance by date: few files per date, and AQE splits a date that is too large.
+    on_time.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(tables.events)
+    late.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(tables.late)
     return on_time
 
 
@@ -101,41 +102,44 @@ def _record_progress(tables: EventTables, batch: DataFrame, batch_id: int) -> No
     )
 
 
-def closed_before(tables: EventTables):
-    """Start of the first hour that may still change, or None before any batch."""
+def closed_before(tables: EventTables, through_batch: int | None = None):
+    """Start of the first hour that may still change after ``through_batch`` (default: all batches).
+
+    None before any batch.  Reading it for a given batch id gives the same value
+    when that batch is replayed.
+    """
     progress = tables.read(tables.progress)
     if progress is None:
         return None
+    if through_batch is not None:
+        progress = progress.filter(F.col("batch") <= through_batch)
     latest = F.max("max_received_at") - F.expr(f"INTERVAL {LATE_AFTER_MICROS} MICROSECONDS")
     return progress.agg(utc_hour_start(latest)).first()[0]
 
 
-def _emit_closed_hours(tables: EventTables, before_batch, after_batch) -> None:
-    """Write the hours that closed in this batch; each touched date is rewritten whole.
+def _emit_closed_hours(tables: EventTables, batch_id: int) -> None:
+    """Write the hours that this batch closed, in a folder named by the batch id.
 
-    Rewriting a date recomputes all its closed hours from the event table, so a
-    repeated batch writes the same rows.
+    The hours are those from the edge after the previous batch to the edge after
+    this one, so every hour is written by exactly one batch, and a replayed batch
+    rewrites its folder with the same rows.  The table is small whatever the feed
+    size: one row per hour and event type.
     """
-    if after_batch is None or (before_batch is not None and after_batch <= before_batch):
+    before = closed_before(tables, batch_id - 1) if batch_id > 0 else None
+    after = closed_before(tables, batch_id)
+    if after is None or (before is not None and after <= before):
         return
     events = tables.read(tables.events)
     if events is None:
         return
-    hi = F.lit(after_batch)
+    hi = F.lit(after)
     days = F.col(DATE) <= utc_date(hi)
-    if before_batch is not None:
-        days &= F.col(DATE) >= utc_date(F.lit(before_batch))
-    closed = (
-        hourly_counts(events.filter(days))
-        .filter(F.col("hour_start") < hi)
-        .withColumn(DATE, utc_date(F.col("hour_start")))
-    )
-    (
-        closed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DATE)
-        .parquet(tables.hourly)
-    )
+    hours = F.col("hour_start") < hi
+    if before is not None:
+        days &= F.col(DATE) >= utc_date(F.lit(before))
+        hours &= F.col("hour_start") >= F.lit(before)
+    closed = hourly_counts(events.filter(days)).filter(hours)
+    closed.coalesce(1).write.mode("overwrite").parquet(f"{tables.hourly}/batch={batch_id}")
 
 
 def stream_events(
@@ -154,11 +158,10 @@ def stream_events(
     tables = EventTables(spark, name)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        before = closed_before(tables) if with_hourly else None
         ingest_batch(tables, df)
         _record_progress(tables, df, batch_id)
         if with_hourly:
-            _emit_closed_hours(tables, before, closed_before(tables))
+            _emit_closed_hours(tables, batch_id)
 
     stream = file_stream(spark, source, EVENT_SCHEMA, max_files_per_trigger, name_glob)
     run_batches(stream, batch, name, processing_time)
@@ -190,6 +193,7 @@ def hourly_report(tables: EventTables) -> DataFrame:
     final = tables.read(tables.hourly)
     if edge is None or final is None:
         return hourly_counts(events).select(*cols)
+    final = final.filter(F.col("hour_start") < F.lit(edge))
     open_hours = hourly_counts(events.filter(F.col(DATE) >= utc_date(F.lit(edge)))).filter(
         F.col("hour_start") >= F.lit(edge)
     )

@@ -62,7 +62,7 @@ def test_event_ingestion_restarts_to_the_batch_result(spark, feed):
     assert differs(se.late_table(tables), first.filter(late)) == 0
     assert differs(se.hourly_report(tables), se.hourly_counts(first.filter(~late))) == 0
     # Hours written as final never change afterwards.
-    final = spark.read.parquet(tables.hourly).drop(se.DATE)
+    final = spark.read.parquet(tables.hourly).drop("batch")
     assert differs(final, se.hourly_report(tables).join(final.select("hour_start", "event_type"), ["hour_start", "event_type"], "left_semi")) == 0
 
 
