@@ -109,9 +109,9 @@ def fit_and_save(cust: DataFrame, path: str | None = None, seed: int = 11) -> st
     gbt = GBTClassifier(
         labelCol="label",
         featuresCol="features",
-        maxIter=60,
+        maxIter=30,
         maxDepth=4,
-        stepSize=0.1,
+        stepSize=0.2,
         subsamplingRate=0.8,
         maxBins=max(MIN_BINS, widest),
         seed=seed,
