@@ -341,27 +341,24 @@ def hourly_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_events.hourly_report(_ingest_events(spark, data_dir))
 
 
-def stream_apply_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = stream_customers.stream_customer_updates(
+def _merge_event_stream(spark: SparkSession, data_dir: str):
+    """One stream keeps the current customer table and its churn-by-state partials."""
+    return stream_customers.stream_customer_updates(
         spark,
         customers(spark, data_dir),
         data_dir,
-        _stream_name("apply", data_dir),
+        _stream_name("customers", data_dir),
+        with_state_report=True,
         name_glob=f"{EVENTS_TABLE}.parquet",
     )
-    return stream_customers.applied_view(tables)
+
+
+def stream_apply_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_customers.applied_view(_merge_event_stream(spark, data_dir))
 
 
 def stream_churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = stream_customers.stream_customer_updates(
-        spark,
-        customers(spark, data_dir),
-        data_dir,
-        _stream_name("state_report", data_dir),
-        with_state_report=True,
-        name_glob=f"{EVENTS_TABLE}.parquet",
-    )
-    return stream_customers.state_report(tables)
+    return stream_customers.state_report(_merge_event_stream(spark, data_dir))
 
 
 def stream_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
