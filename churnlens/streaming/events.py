@@ -3,9 +3,12 @@
 Ingestion keeps the first delivery of every event id.  An event is late when that
 first delivery arrived more than three days after the event happened; late
 events go to a side table.  Redeliveries carry the same ``event_time`` as the
-first delivery, so the event table is partitioned by UTC event date and a batch
-only has to look at the few dates it touches to recognise events it has already
-stored; the lookup never scans the whole table.
+first delivery, so a batch only has to look at the few event dates it touches to
+recognise events it has already stored.  The event table is partitioned by UTC
+event month and every write is sorted by event date, so that lookup reads one or
+two month folders and, within them, only the row groups whose date statistics
+match: it never scans the whole table, and the table keeps a few dozen folders
+rather than one per day.
 
 The feed is expected in ``received_at`` order across files (it is written that
 way); within one batch the earliest delivery wins whatever the row order.
@@ -19,7 +22,7 @@ available.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions.timeparts import LATE_AFTER_MICROS, utc_date, utc_hour_start
@@ -30,6 +33,7 @@ from churnlens.storage import checkpointed, table_location
 from churnlens.streaming.runner import file_stream, run_batches
 
 DATE = "event_date"
+MONTH = "event_month"
 
 
 class EventTables:
@@ -54,12 +58,13 @@ def _dates(df: DataFrame) -> list:
 
 
 def _stored_ids(tables: EventTables, dates: list) -> DataFrame | None:
+    months = sorted({d.replace(day=1) for d in dates})
     stored = None
     for path in (tables.events, tables.late):
         table = tables.read(path)
         if table is None:
             continue
-        ids = table.filter(F.col(DATE).isin(dates)).select("event_id", DATE)
+        ids = table.filter(F.col(MONTH).isin(months) & F.col(DATE).isin(dates)).select("event_id", DATE)
         stored = ids if stored is None else stored.unionByName(ids)
     return stored
 
@@ -74,12 +79,31 @@ def ingest_batch(tables: EventTables, batch: DataFrame) -> DataFrame:
     new = checkpointed(new.withColumn("_late", is_late(F.col("received_at"), F.col("event_time"))))
     on_time = new.filter(~F.col("_late")).drop("_late")
     late = new.filter(F.col("_late")).drop("_late")
-    # Rebalance by date: few files per date, and AQE splits a date that is too large.
-    on_time.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(tables.events)
-    late.hint("rebalance", DATE).write.mode("append").partitionBy(DATE).parquet(tables.late)
+    _append_by_month(on_time, tables.events)
+    _append_by_month(late, tables.late)
     return on_time
 
 
+def _append_by_month(df: DataFrame, path: str) -> None:
+    """Append under month folders, rows sorted by date so row-group statistics prune lookups.
+
+    Rebalancing by month keeps the file count low, and AQE splits a month that is
+    too large for one task.
+    """
+    (
+        df.withColumn(MONTH, F.trunc(F.col(DATE), "month"))
+        .hint("rebalance", MONTH)
+        .sortWithinPartitions(MONTH, DATE, "event_id")
+        .write.mode("append")
+        .partitionBy(MONTH)
+        .parquet(path)
+    )
+
+
+def _month_of(ts: Column) -> Column:
+    return F.trunc(utc_date(ts), "month")
+
+
 def hourly_counts(events: DataFrame) -> DataFrame:
     """Per (hour_start, event_type): distinct events and distinct non-NULL customers."""
     return (
@@ -133,10 +157,10 @@ def _emit_closed_hours(tables: EventTables, batch_id: int) -> None:
     if events is None:
         return
     hi = F.lit(after)
-    days = F.col(DATE) <= utc_date(hi)
+    days = (F.col(MONTH) <= _month_of(hi)) & (F.col(DATE) <= utc_date(hi))
     hours = F.col("hour_start") < hi
     if before is not None:
-        days &= F.col(DATE) >= utc_date(F.lit(before))
+        days &= (F.col(MONTH) >= _month_of(F.lit(before))) & (F.col(DATE) >= utc_date(F.lit(before)))
         hours &= F.col("hour_start") >= F.lit(before)
     closed = hourly_counts(events.filter(days)).filter(hours)
     closed.coalesce(1).write.mode("overwrite").parquet(f"{tables.hourly}/batch={batch_id}")
@@ -194,7 +218,8 @@ def hourly_report(tables: EventTables) -> DataFrame:
     if edge is None or final is None:
         return hourly_counts(events).select(*cols)
     final = final.filter(F.col("hour_start") < F.lit(edge))
-    open_hours = hourly_counts(events.filter(F.col(DATE) >= utc_date(F.lit(edge)))).filter(
+    recent = (F.col(MONTH) >= _month_of(F.lit(edge))) & (F.col(DATE) >= utc_date(F.lit(edge)))
+    open_hours = hourly_counts(events.filter(recent)).filter(
         F.col("hour_start") >= F.lit(edge)
     )
     return final.select(*cols).unionByName(open_hours.select(*cols))
