@@ -2,8 +2,12 @@
 ``subscriber_events`` as Parquet tables.
 
 Each job takes ``(spark, data_dir)`` and returns a DataFrame.  Report jobs build
-the customer and enriched tables from the extract in the same plan, so Catalyst
-prunes every column a report does not read.
+the customer and enriched tables from the extract in the same plan.  Validation
+and key resolution look at every column (a repeated key is only kept when its
+latest rows agree in all 32 columns), so such a plan scans the whole extract
+once.  A deployment that has written the enriched table with
+``enrich_subscriber_table`` runs the operators in :mod:`churnlens.operators` on
+that table instead, and each report then reads only the columns it needs.
 """
 
 from __future__ import annotations
