@@ -303,6 +303,18 @@ FROM (SELECT *, CAST({RISK_SCORE} AS INTEGER) AS churn_risk_score FROM enriched)
 GROUP BY contract, tenure_category ORDER BY avg_risk_score DESC"""
 )
 
+# Active customers with a risk score of at least 70, and the money they carry, per state.
+REVENUE_AT_RISK_BY_STATE = over_enriched(
+    f"""SELECT state, CAST(count(*) AS BIGINT) AS active_customers,
+  CAST(count_if(high_risk) AS BIGINT) AS high_risk_customers,
+  {money(f"sum(CASE WHEN high_risk THEN {cents('monthly_charge')} END)")} AS monthly_charge_at_risk,
+  {money(f"sum(CASE WHEN high_risk THEN {cents('total_revenue')} END)")} AS revenue_at_risk,
+  {rounded(f"100 * sum(CASE WHEN high_risk THEN {cents('monthly_charge')} END)", f"sum({cents('monthly_charge')})", 2)}
+    AS charge_at_risk_pct
+FROM (SELECT *, ({RISK_SCORE}) >= 70 AS high_risk FROM enriched WHERE customer_status IN ('Stayed', 'Joined'))
+GROUP BY state"""
+)
+
 REV_DESC = "total_revenue DESC NULLS FIRST, customer_id ASC"
 
 TOP_REVENUE_DRIVERS = over_enriched(

@@ -17,6 +17,7 @@ from churnlens.functions.exact import (
     churned_count,
     exact_int_mean,
     exact_mean,
+    exact_ratio,
     money_share,
     money_sum,
 )
@@ -234,3 +235,34 @@ def risk_score_distribution(cust: DataFrame) -> DataFrame:
         )
         .orderBy("churn_risk_score")
     )
+
+
+# Risk score from which an active customer counts as likely to leave.
+HIGH_RISK_SCORE = 70
+ACTIVE_STATUSES = ["Stayed", "Joined"]
+
+
+def revenue_at_risk_by_state(cust: DataFrame, threshold: int = HIGH_RISK_SCORE) -> DataFrame:
+    """Per state: active customers, how many score high on churn risk, and the money they carry.
+
+    Active means status exactly 'Stayed' or 'Joined'.  ``charge_at_risk_pct`` is
+    the share of the state's active monthly charge held by high-risk customers;
+    states with the most monthly charge at risk come first.
+    """
+    active = cust.filter(F.col("customer_status").isin(ACTIVE_STATUSES)).withColumn(
+        "_high", bands.churn_risk_score() >= F.lit(threshold)
+    )
+    high = F.col("_high")
+    return (
+        active.groupBy("state")
+        .agg(
+            row_count().alias("active_customers"),
+            F.count_if(high).cast("long").alias("high_risk_customers"),
+            F.sum(F.when(high, F.col("monthly_charge"))).cast("decimal(20,2)").alias("monthly_charge_at_risk"),
+            F.sum(F.when(high, F.col("total_revenue"))).cast("decimal(20,2)").alias("revenue_at_risk"),
+            exact_ratio(
+                F.sum(F.when(high, F.col("monthly_charge"))) * F.lit(100), F.sum("monthly_charge"), 2, "decimal(20,2)"
+            ).alias("charge_at_risk_pct"),
+        )
+        .orderBy(F.col("monthly_charge_at_risk").desc_nulls_last(), F.col("state").asc_nulls_last())
+    )

@@ -156,6 +156,10 @@ def high_risk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.high_risk_segments(enriched(spark, data_dir))
 
 
+def revenue_at_risk_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.revenue_at_risk_by_state(enriched(spark, data_dir))
+
+
 def risk_score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.risk_score_distribution(enriched(spark, data_dir))
 

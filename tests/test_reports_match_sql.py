@@ -34,6 +34,7 @@ CHECKED = [
     "kpi_summary",
     "risk_score_distribution",
     "high_risk_segments",
+    "revenue_at_risk_by_state",
     "top_revenue_drivers",
     "revenue_trends",
     "churn_risk_score",
