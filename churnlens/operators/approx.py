@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from churnlens.operators import rankings
 from churnlens.operators.ordering import order_rows
 from churnlens.operators.rankings import REVENUE_DESC
+from churnlens.storage import checkpointed
 
 DECILE_FRACTIONS = [round(0.1 * i, 1) for i in range(1, 10)]
 # Rank error of the sketch is at most M / accuracy: 0.1% of the rows.
@@ -52,7 +53,8 @@ def approx_top_revenue_drivers(cust: DataFrame, accuracy: int = SKETCH_ACCURACY,
     tied customers ordered, by id, and the first ones kept.  Small tables use the
     exact ordering.
     """
-    base = cust.select("customer_id", "total_revenue")
+    # The passes below read only these two columns; materialise them once.
+    base = checkpointed(cust.select("customer_id", "total_revenue"))
     counts = base.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("total_revenue").isNull()).alias("k")
     ).first()
