@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,9 @@ QUARANTINE_TABLE = "customer_quarantine"
 ENRICHED_TABLE = "customer_enriched"
 SCORECARD_TABLE = "customer_scorecard"
 
+# Report jobs submitted at once by a refresh.
+REFRESH_PARALLELISM = 4
+
 # The fourteen published reports, by view name.
 REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "vw_business_metrics": reports.business_metrics,
@@ -77,21 +81,25 @@ def publish_report_views(enriched: DataFrame) -> DataFrame:
     return spark.createDataFrame([(v,) for v in REPORTS], "view_name string")
 
 
-def refresh_report_tables(enriched: DataFrame) -> DataFrame:
+def refresh_report_tables(enriched: DataFrame, parallel_jobs: int = REFRESH_PARALLELISM) -> DataFrame:
     """Write every report as its own table and return each table's row count.
 
-    The enriched input is checkpointed once so all reports see one version.
+    The enriched input is checkpointed once so all reports see one version.  Most
+    reports are small grouped aggregates whose jobs leave cores idle, so several
+    report jobs are submitted at once from driver threads; Spark schedules their
+    tasks side by side.
     """
     spark = enriched.sparkSession
     source = checkpointed(enriched)
-    counts = []
-    for view, build in REPORTS.items():
+
+    def refresh(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
+        view, build = item
         written = write_table(build(source), f"report_{view}")
-        counts.append(written.agg(F.lit(view).alias("view_name"), F.count(F.lit(1)).cast("long").alias("row_count")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        return view, written.count()
+
+    with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
+        counts = list(pool.map(refresh, REPORTS.items()))
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
 def churn_analysis_run(extract: DataFrame) -> DataFrame:
