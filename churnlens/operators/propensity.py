@@ -132,6 +132,29 @@ def score(cust: DataFrame, path: str) -> DataFrame:
     )
 
 
-def churn_propensity(cust: DataFrame) -> DataFrame:
+def churn_propensity(cust: DataFrame, path: str | None = None) -> DataFrame:
     """Fit, save, then score all customers with the saved model."""
-    return score(cust, fit_and_save(cust))
+    return score(cust, fit_and_save(cust, path))
+
+
+def propensity_by_segment(cust: DataFrame, scored: DataFrame, risk_score: Column) -> DataFrame:
+    """Mean churn probability against actual churn and the rule score, per contract and tenure band.
+
+    Shows where the learned model and the rule-based score disagree.  Only the
+    two band columns travel with the scores, so the join shuffles little.
+    """
+    bands_ = cust.select(
+        "customer_id", "contract", "tenure_category", "customer_status", risk_score.alias("churn_risk_score")
+    )
+    joined = scored.join(bands_, "customer_id")
+    return (
+        joined.groupBy("contract", "tenure_category")
+        .agg(
+            F.count(F.lit(1)).cast("long").alias("customer_count"),
+            F.round(F.avg("churn_probability"), 4).alias("avg_churn_probability"),
+            F.count_if(F.col("churn_probability") >= 0.5).cast("long").alias("likely_churners"),
+            F.count_if(F.col("customer_status") == "Churned").cast("long").alias("churned_count"),
+            F.round(F.avg("churn_risk_score"), 2).alias("avg_risk_score"),
+        )
+        .orderBy(F.col("avg_churn_probability").desc_nulls_last(), "contract", "tenure_category")
+    )

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from churnlens.operators import approx, dashboard, enrich, history, profiling, propensity, rankings, reports, validation
 from churnlens.operators import events as ev
 from churnlens.plans import pipeline
-from churnlens.storage import read_table
+from churnlens.functions import bands
+from churnlens.storage import read_table, table_location
 from churnlens.streaming import customers as stream_customers
 from churnlens.streaming import events as stream_events
 from churnlens.streaming import extracts as stream_extracts
@@ -211,8 +212,23 @@ def approx_top_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_top_revenue_drivers(enriched(spark, data_dir))
 
 
+def _model_path(spark: SparkSession, data_dir: str) -> str:
+    return table_location(spark, f"{propensity.MODEL_NAME}/{pipeline.namespace(data_dir)}")
+
+
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return propensity.churn_propensity(enriched(spark, data_dir))
+    return propensity.churn_propensity(enriched(spark, data_dir), _model_path(spark, data_dir))
+
+
+def churn_propensity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from the model saved for this data folder; fitted and saved first if there is none."""
+    cust = enriched(spark, data_dir)
+    path = _model_path(spark, data_dir)
+    try:
+        scored = propensity.score(cust, path)
+    except Exception:
+        scored = propensity.score(cust, propensity.fit_and_save(cust, path))
+    return propensity.propensity_by_segment(cust, scored, bands.churn_risk_score())
 
 
 # Event feed.
@@ -378,3 +394,4 @@ def stream_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
         name_glob=f"{EXTRACT_TABLE}.parquet",
     )
     return stream_extracts.loaded_customers(tables)
+

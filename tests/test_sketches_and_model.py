@@ -136,3 +136,25 @@ def test_dashboard_agrees_with_business_metrics(spark, odd_dir):
     assert kpis["churned_customers"] == cust.filter(F.col("customer_status") == "Churned").count()
     assert kpis["total_revenue"] == metrics["total_revenue"]
     assert kpis["churn_rate"] == metrics["churn_rate"]
+
+
+def test_propensity_by_segment_matches_brute_force(spark, sf0001):
+    cust = jobs.enriched(spark, sf0001)
+    scored = propensity.churn_propensity(cust)
+    got = {
+        (r["contract"], r["tenure_category"]): r
+        for r in propensity.propensity_by_segment(cust, scored, rankings.bands.churn_risk_score()).collect()
+    }
+    rows = scored.join(cust, "customer_id").withColumn("risk", rankings.bands.churn_risk_score()).collect()
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault((r["contract"], r["tenure_category"]), []).append(r)
+    assert set(got) == set(groups)
+    for key, members in groups.items():
+        g = got[key]
+        assert g["customer_count"] == len(members)
+        assert g["churned_count"] == sum(1 for m in members if m["customer_status"] == "Churned")
+        assert g["likely_churners"] == sum(1 for m in members if m["churn_probability"] >= 0.5)
+        mean = sum(m["churn_probability"] for m in members) / len(members)
+        assert abs(g["avg_churn_probability"] - mean) <= 0.00005 + 1e-9
+        assert abs(g["avg_risk_score"] - sum(m["risk"] for m in members) / len(members)) <= 0.005 + 1e-9
