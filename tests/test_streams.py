@@ -114,3 +114,42 @@ def test_stream_results_match_reference_sql(spark, odd_dir, job, sql):
     want = duck_rows(duck(odd_dir), getattr(reference_sql, sql))
     ok, msg = same_rows(got, want)
     assert ok, msg
+
+
+def test_replayed_batches_change_nothing(spark, odd_dir):
+    """A batch run again after a failure (before its checkpoint commit) leaves every table as one run did."""
+    events = read_events(spark, table_path(odd_dir, "subscriber_events"))
+    extract = read_extract(spark, table_path(odd_dir, "subscriber_extract"))
+    manifest = read_manifest(spark, table_path(odd_dir, "extract_manifest"))
+    suffix = os.path.basename(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+    ev_tables = se.EventTables(spark, f"test/replay-events/{suffix}")
+    cust_tables = sc.CustomerTables(spark, f"test/replay-customers/{suffix}")
+    ext_tables = sx.ExtractTables(spark, f"test/replay-extracts/{suffix}")
+    customers = validation.load_customers(extract)
+    from churnlens.plans import state
+
+    state.write_customer_table(customers, cust_tables.customers)
+
+    def run_once():
+        se.ingest_batch(ev_tables, events)
+        se._record_progress(ev_tables, events, 0)
+        se._emit_closed_hours(ev_tables, 0)
+        state.merge_events(spark, cust_tables.customers, events)
+        sx.load_batch(ext_tables, manifest, extract, 0, state.DEFAULT_BUCKETS)
+
+    def snapshot():
+        return [
+            se.event_table(ev_tables).collect(),
+            se.late_table(ev_tables).collect(),
+            spark.read.parquet(ev_tables.hourly).collect(),
+            sc.current_customers(cust_tables).collect(),
+            sx.loaded_customers(ext_tables).collect(),
+        ]
+
+    run_once()
+    first = snapshot()
+    run_once()
+    second = snapshot()
+    for a, b in zip(first, second):
+        assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
