@@ -8,7 +8,8 @@ nothing.
 
 Churn by state is kept as per-(bucket, state) partial sums.  After a batch, the
 partials of every bucket the batch's events point at are recomputed from the
-customer table and replaced; the report is the sum of the partials.  Recomputing
+customer table and replaced, and the report table (one row per state) is
+rewritten from the partials.  Recomputing
 instead of adding deltas keeps a replayed batch exact, and only the touched
 buckets are read.
 """
@@ -33,6 +34,7 @@ class CustomerTables:
         root = table_location(spark, name)
         self.customers = f"{root}/customers"
         self.partials = f"{root}/state_partials"
+        self.report = f"{root}/churn_by_state"
 
 
 def state_partials(customers: DataFrame, buckets: int = state.DEFAULT_BUCKETS) -> DataFrame:
@@ -83,6 +85,13 @@ def _refresh_partials(tables: CustomerTables, touched: list[int] | None, buckets
             return
         table = table.filter(F.col(state.BUCKET).isin(touched))
     state.replace_buckets(checkpointed(state_partials(table, buckets)), tables.partials)
+    _write_report(tables)
+
+
+def _write_report(tables: CustomerTables) -> None:
+    """Rewrite the report table from the partials: one row per state, small at any scale."""
+    report = churn_by_state_from_partials(tables.spark.read.parquet(tables.partials))
+    report.coalesce(1).write.mode("overwrite").parquet(tables.report)
 
 
 def stream_customer_updates(
@@ -127,4 +136,5 @@ def applied_view(tables: CustomerTables) -> DataFrame:
 
 
 def state_report(tables: CustomerTables) -> DataFrame:
-    return churn_by_state_from_partials(tables.spark.read.parquet(tables.partials))
+    """The churn-by-state report table as of the last processed batch."""
+    return tables.spark.read.parquet(tables.report).orderBy(F.col("churn_rate").desc_nulls_first())
