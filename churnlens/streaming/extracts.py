@@ -6,7 +6,8 @@ manifest lists it as complete and the rows staged for it equal its declared
 count; that is the batch incremental load's rule, so a file whose rows arrive
 over several batches waits until they are all there.  Loadable files not yet
 recorded are validated (broken rows go to the quarantine, one row per broken
-rule), folded into the per-customer load state and then recorded.  The state
+rule), folded into the per-customer load state, the customer-table buckets that
+received rows are rewritten from that state, and the files are then recorded.  The state
 merge is idempotent, so a stop between the merge and the record only repeats a
 merge that changes nothing, and a file listed or delivered twice is loaded once.
 
@@ -37,15 +38,24 @@ class ExtractTables:
         self.state = f"{root}/customer_state"
         self.loaded = f"{root}/loaded_files"
         self.quarantine = f"{root}/quarantine"
+        self.customers = f"{root}/customers"
 
     def read(self, path: str) -> DataFrame | None:
         return self.spark.read.parquet(path) if state.exists(self.spark, path) else None
 
 
+SOURCE = "_source_file"
+
+
 def ready_files(tables: ExtractTables, manifest: DataFrame, batch_files: DataFrame) -> DataFrame:
-    """Files of this batch that are complete, fully staged and not yet loaded."""
+    """(extract_file, source file) pairs of this batch that are complete and not yet loaded.
+
+    Counts are taken per delivered source file, so a second delivery of the same
+    extract neither doubles its count nor is loaded again; if several copies
+    are complete, the first by name is used.
+    """
     staged = tables.spark.read.parquet(tables.staged).join(batch_files, "extract_file", "left_semi")
-    counts = staged.groupBy("extract_file").agg(F.count(F.lit(1)).cast("long").alias("rows_staged"))
+    counts = staged.groupBy("extract_file", SOURCE).agg(F.count(F.lit(1)).cast("long").alias("rows_staged"))
     listed = manifest.dropDuplicates(["file_name"]).withColumnRenamed("file_name", "extract_file")
     ready = listed.join(counts, "extract_file").filter(
         (F.col("file_status") == "complete")
@@ -55,23 +65,51 @@ def ready_files(tables: ExtractTables, manifest: DataFrame, batch_files: DataFra
     loaded = tables.read(tables.loaded)
     if loaded is not None:
         ready = ready.join(loaded.select("extract_file"), "extract_file", "left_anti")
-    return ready.select("extract_file")
+    return ready.groupBy("extract_file").agg(F.min(SOURCE).alias(SOURCE))
 
 
 def load_batch(tables: ExtractTables, manifest: DataFrame, batch: DataFrame, batch_id: int, buckets: int) -> None:
     spark = tables.spark
-    batch.write.mode("overwrite").parquet(f"{tables.staged}/batch={batch_id}")
+    batch.withColumn(SOURCE, F.input_file_name()).write.mode("overwrite").parquet(f"{tables.staged}/batch={batch_id}")
     files = checkpointed(batch.select("extract_file").distinct())
     ready = checkpointed(ready_files(tables, manifest, files))
     if ready.limit(1).count() == 0:
         return
-    rows = spark.read.parquet(tables.staged).drop("batch").join(F.broadcast(ready), "extract_file", "left_semi")
+    rows = loaded_rows(spark.read.parquet(tables.staged), ready)
     rejected = rows.filter(validation.is_rejected()).select("*", F.explode(validation.broken_rules()).alias("rule"))
     rejected.write.mode("overwrite").parquet(f"{tables.quarantine}/batch={batch_id}")
-    state.merge_customer_state(spark, tables.state, validation.accepted_rows(rows), buckets)
+    accepted = validation.accepted_rows(rows)
+    state.merge_customer_state(spark, tables.state, accepted, buckets)
+    _upsert_customers(tables, accepted, buckets)
     ready.write.mode("append").parquet(tables.loaded)
 
 
+def loaded_rows(staged: DataFrame, files: DataFrame) -> DataFrame:
+    """The staged rows of the chosen copy of each file, extract columns only."""
+    rows = staged.join(files, ["extract_file", SOURCE], "left_semi")
+    return rows.drop("batch", SOURCE)
+
+
+def _upsert_customers(tables: ExtractTables, accepted: DataFrame, buckets: int) -> None:
+    """Rewrite the customer-table buckets that received rows, from the merged load state.
+
+    Each id is kept with a ``duplicate_key`` flag instead of being left out, so a
+    rewritten bucket is never empty and a flag cleared by a later file replaces
+    the old row.
+    """
+    touched = [r[0] for r in accepted.select(state.key_bucket(buckets=buckets)).distinct().collect()]
+    current = tables.spark.read.parquet(tables.state).filter(F.col(state.BUCKET).isin(touched))
+    typed = validation.to_customer_types(current.select("hi.row.*"))
+    resolved = current.select(
+        *[F.col(f"hi.row.{c}").cast(typed.schema[c].dataType).alias(c) for c in typed.columns],
+        F.col("hi.extract_file").alias("extract_file"),
+        F.col("hi.loaded_at").alias("loaded_at"),
+        (~F.col("hi.row").eqNullSafe(F.col("lo.row"))).alias(validation.DUPLICATE_KEY),
+        F.col(state.BUCKET),
+    )
+    state.replace_buckets(checkpointed(resolved), tables.customers)
+
+
 def stream_extract_files(
     spark: SparkSession,
     source: str,
@@ -96,10 +134,23 @@ def stream_extract_files(
 
 def loaded_customers(tables: ExtractTables) -> DataFrame:
     """The customer table of the loaded files: status, revenue and the winning row's file and load time."""
-    current = tables.read(tables.state)
+    current = tables.read(tables.customers)
     if current is None:
         return tables.spark.createDataFrame(
             [], "customer_id string, customer_status string, total_revenue decimal(10,2), "
             "extract_file string, loaded_at timestamp"
         )
-    return state.customers_from_state(current, keep_source=True).select(*LOADED_COLUMNS)
+    return current.filter(~F.col(validation.DUPLICATE_KEY)).select(*LOADED_COLUMNS)
+
+
+def quarantined_rows(tables: ExtractTables) -> DataFrame | None:
+    """Rows of loaded files kept out of the table: one row per broken rule, plus every row of a duplicate key."""
+    broken = tables.read(tables.quarantine)
+    current = tables.read(tables.customers)
+    if current is None:
+        return broken
+    staged = loaded_rows(tables.spark.read.parquet(tables.staged), tables.read(tables.loaded))
+    conflicts = current.filter(F.col(validation.DUPLICATE_KEY)).select("customer_id")
+    dropped = validation.accepted_rows(staged).join(conflicts, "customer_id", "left_semi")
+    dropped = dropped.withColumn(validation.RULE, F.lit(validation.DUPLICATE_KEY))
+    return dropped if broken is None else broken.drop("batch", SOURCE).unionByName(dropped)

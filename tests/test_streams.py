@@ -88,20 +88,32 @@ def test_extract_stream_loads_files_once(spark, odd_dir, sf001):
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         extract = read_extract(spark, table_path(data_dir, "subscriber_extract"))
         manifest_path = table_path(data_dir, "extract_manifest")
-        files = [r[0] for r in read_manifest(spark, manifest_path).select("file_name").distinct().collect()]
+        manifest = read_manifest(spark, manifest_path)
+        files = sorted(r[0] for r in manifest.select("file_name").distinct().collect())
         name = f"test/extracts/{os.path.basename(folder)}"
-        for i, f in enumerate(sorted(files) + sorted(files)[:1]):
-            deliver(spark, folder, extract.filter(F.col("extract_file") == f), i, prefix="extract")
+        # The first file is delivered twice before the stream runs, and again at the end.
+        deliveries = [[files[0], files[0]]] + [[f] for f in files[1:]] + [[files[0]]]
+        i = 0
+        for group in deliveries:
+            for f in group:
+                deliver(spark, folder, extract.filter(F.col("extract_file") == f), i, prefix="extract")
+                i += 1
             tables = sx.stream_extract_files(spark, folder, manifest_path, name, name_glob="extract-*.parquet")
         source = table_path(data_dir, "subscriber_extract")
-        pipeline.incremental_extract_load(extract, read_manifest(spark, manifest_path), source)
+        pipeline.incremental_extract_load(extract, manifest, source)
         got = sx.loaded_customers(tables)
-        status = pipeline.file_status(extract, read_manifest(spark, manifest_path))
+        status = pipeline.file_status(extract, manifest)
         if status.filter("loaded").count() == 0:
             assert got.count() == 0
             continue
         want = pipeline.incremental_customer_table(spark, source, keep_source=True).select(*sx.LOADED_COLUMNS)
         assert differs(got, want) == 0
+        loaded = extract.join(
+            status.filter("loaded").select(F.col("file_name").alias("extract_file")), "extract_file", "left_semi"
+        )
+        keys = ["customer_id", "extract_file", "loaded_at", validation.RULE]
+        want_q = validation.quarantine_rows(loaded).select(*keys)
+        assert differs(sx.quarantined_rows(tables).select(*keys), want_q) == 0
 
 
 @pytest.mark.parametrize("job,sql", [("stream_subscriber_events", "ACCEPTED_EVENTS"), ("hourly_event_counts", "HOURLY_EVENT_COUNTS")])
