@@ -19,7 +19,7 @@ from churnlens.storage import checkpointed
 
 CONTROL = r"\\|(?<=\[)(?=/?INST\])|(?<=<)(?=/?s>)"
 TURN = r"(?s)\[INST\].*?\[/INST\]|.*?</s>"
-ROLE = r"^\[INST\]((?:[^\\\n]|\\.)*+)\n"
+ROLE = r"(?s)^\[INST\]((?:[^\\\n]|\\.)*+)\n"
 
 
 def escaped(text: Column) -> Column:

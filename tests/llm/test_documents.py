@@ -94,7 +94,7 @@ def test_index_finds_every_link_in_a_dense_group():
 
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2**63, 40, dtype=np.uint64)
-    flips = [sum(1 << int(b) for b in rng.integers(0, 64, rng.integers(0, 6))) for _ in range(3000)]
+    flips = [sum({1 << int(b) for b in rng.integers(0, 64, rng.integers(0, 6))}) for _ in range(3000)]
     values = np.unique(rng.choice(centres, 3000) ^ np.array(flips, np.uint64))
     for range_bits in (13, 1):
         a, b = simhash.near_links(values, range_bits, 4)
