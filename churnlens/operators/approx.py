@@ -14,19 +14,13 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators import rankings
 from churnlens.operators.ordering import order_rows
-from churnlens.operators.rankings import REVENUE_DESC
+from churnlens.operators.rankings import REVENUE_DESC, TOP_TILES
 from churnlens.storage import checkpointed
 
 DECILE_FRACTIONS = [round(0.1 * i, 1) for i in range(1, 10)]
 # Rank error of the sketch is at most M / accuracy: 0.1% of the rows.
 SKETCH_ACCURACY = 1000
-# Share of customers kept by the top-drivers job, and how far it may stray.
-TOP_SHARE = 0.2
-TOP_SLACK = 0.01
-# Below this many customers the exact ordering is cheap and is used instead.
-EXACT_BELOW = 100
 
 
 def approx_revenue_deciles(cust: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
@@ -48,39 +42,24 @@ def approx_top_revenue_drivers(cust: DataFrame, accuracy: int = SKETCH_ACCURACY,
 
     The cut is a revenue threshold read from a sketch, so no global sort runs.
     The set is always closed upwards: NULL revenues and every revenue above the
-    threshold are in.  Only when the threshold value itself is shared by so many
-    customers that keeping all or none of them misses the target range are those
-    tied customers ordered, by id, and the first ones kept.  Small tables use the
-    exact ordering.
+    threshold are in.  Of the customers tied at the threshold, ordered by id, as many
+    are kept as bring the set closest to a fifth.  The sketch is off by less than one
+    row below ``accuracy`` customers, so small tables get the exact set.
     """
     # The passes below read only these two columns; materialise them once.
     base = checkpointed(cust.select("customer_id", "total_revenue"))
-    counts = base.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("total_revenue").isNull()).alias("k")
-    ).first()
-    n, k = int(counts["n"]), int(counts["k"])
-    if n < EXACT_BELOW:
-        return rankings.top_revenue_drivers(cust).select("customer_id", "total_revenue")
-    target = TOP_SHARE * n
-    low, high = (TOP_SHARE - TOP_SLACK) * n, (TOP_SHARE + TOP_SLACK) * n
     null_rev = F.col("total_revenue").isNull()
-    if k >= low:
-        ties, take, kept = base.filter(null_rev), math.floor(target), base.filter(F.lit(False))
+    counts = base.agg(F.count(F.lit(1)).alias("n"), F.count_if(null_rev).alias("k")).first()
+    n, k = int(counts["n"]), int(counts["k"])
+    target = math.ceil(n / TOP_TILES)
+    if k >= target:
+        ties, take, kept = base.filter(null_rev), target, base.filter(F.lit(False))
     else:
-        q = min(max(1.0 - (target - k) / (n - k), 0.0), 1.0)
+        # The middle of the last wanted row's share of the ranks, so that rounding cannot miss it.
+        q = (n - target + 0.5) / (n - k)
         t = F.lit(base.agg(F.percentile_approx("total_revenue", q, accuracy).alias("t")).first()["t"])
-        split = base.agg(
-            F.count_if(F.col("total_revenue") > t).alias("gt"), F.count_if(F.col("total_revenue") == t).alias("eq")
-        ).first()
-        above, eq = k + int(split["gt"]), int(split["eq"])
+        above = k + int(base.agg(F.count_if(F.col("total_revenue") > t)).first()[0])
         kept = base.filter(null_rev | (F.col("total_revenue") > t))
-        if low <= above + eq <= high:
-            return base.filter(null_rev | (F.col("total_revenue") >= t))
-        if low <= above <= high:
-            return kept
-        if not above < target < above + eq:
-            # The sketch missed its error bound; fall back to the exact ordering.
-            return rankings.top_revenue_drivers(cust).select("customer_id", "total_revenue")
-        ties, take = base.filter(F.col("total_revenue") == t), math.floor(target) - above
+        ties, take = base.filter(F.col("total_revenue") == t), max(0, target - above)
     ordered = order_rows(ties, [REVENUE_DESC], position="_tie_pos", max_position=take, **order_opts)
     return kept.unionByName(ordered.filter(F.col("_tie_pos") <= take).drop("_tie_pos"))

@@ -82,12 +82,17 @@ def event_null_profile(events: DataFrame) -> DataFrame:
 
 
 def customer_event_activity(events: DataFrame) -> DataFrame:
-    """Per (customer_id, event_type): distinct events, first and last occurrence, last arrival."""
-    return events.groupBy("customer_id", "event_type").agg(
-        F.count_distinct("event_id").cast("long").alias("event_count"),
-        F.min("event_time").alias("first_event_time"),
-        F.max("event_time").alias("last_event_time"),
-        F.max("received_at").alias("last_received_at"),
+    """Per (customer_id, event_type): events, first and last occurrence, last arrival.
+
+    Deliveries of one event may disagree; the earliest says whose event it is and when it happened.
+    """
+    first = F.min(F.struct("received_at", "customer_id", "event_type", "event_time")).alias("first")
+    per_event = events.groupBy("event_id").agg(first, F.max("received_at").alias("last_received_at"))
+    return per_event.groupBy("first.customer_id", "first.event_type").agg(
+        F.count(F.lit(1)).cast("long").alias("event_count"),
+        F.min("first.event_time").alias("first_event_time"),
+        F.max("first.event_time").alias("last_event_time"),
+        F.max("last_received_at").alias("last_received_at"),
     )
 
 
@@ -110,12 +115,14 @@ def orphan_events(events: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def monthly_event_amounts(events: DataFrame) -> DataFrame:
-    """Charges, payments and refunds per customer and UTC month, each event once."""
-    money = events.filter(
-        F.col("event_type").isin(MONEY_EVENT_TYPES) & F.col("customer_id").isNotNull()
-    ).withColumn("month_start", utc_month_start(F.col("event_time")))
-    per_event = money.groupBy("customer_id", "month_start", "event_type", "event_id").agg(
-        F.max("amount").alias("amount")
+    """Charges, payments and refunds per customer and UTC month, each event as first delivered."""
+    first = F.min(F.struct("received_at", "customer_id", "event_type", "event_time", "amount")).alias("first")
+    per_event = (
+        events.groupBy("event_id")
+        .agg(first)
+        .select("first.*")
+        .filter(F.col("event_type").isin(MONEY_EVENT_TYPES) & F.col("customer_id").isNotNull())
+        .withColumn("month_start", utc_month_start(F.col("event_time")))
     )
 
     def total(kind: str) -> Column:
@@ -146,18 +153,22 @@ def churn_events_by_month(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_event_customers(events: DataFrame, relative_sd: float = 0.02) -> DataFrame:
+def daily_event_customers(events: DataFrame, log_nominal_entries: int = 12) -> DataFrame:
     """Exact rows and approximate distinct customers per UTC day and event type.
 
-    HyperLogLog++ sketches merge map-side, so a hot customer or day costs no more
-    than any other; the estimate is deterministic.
+    Theta sketches merge map-side, so a hot customer or day costs no more than any
+    other.  They are exact up to 2 ** ``log_nominal_entries`` customers.
     """
     return (
         events.withColumn("day", utc_date(F.col("event_time")))
         .groupBy("day", "event_type")
         .agg(
             F.count(F.lit(1)).cast("long").alias("delivery_rows"),
-            F.approx_count_distinct("customer_id", relative_sd).cast("long").alias("approx_customers"),
+            F.coalesce(
+                F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", log_nominal_entries)), F.lit(0)
+            )
+            .cast("long")
+            .alias("approx_customers"),
         )
     )
 

@@ -13,14 +13,13 @@ the same values in parallel:
    buckets.
 3. Windows run per bucket (one hash exchange).  Their output is checkpointed, and
    a per-bucket summary (count, first and last value, sums, the last few rows) is
-   aggregated from it.  The summary has one row per bucket, so it is prefix-summed
-   on the driver and broadcast back; its size is bounded by the bucket count.
+   aggregated from it.  The summary has one row per bucket, that is, one for every
+   quarter of a million rows; it is prefix-summed on the driver and broadcast back.
 4. Global values are the bucket's offsets plus the local window values.  A tie
    group that crosses a bucket boundary takes its rank from the bucket where it
    starts.
 
-When the table has no more than ``rows_per_bucket`` rows, a single bucket is used
-and Spark's own window functions run; both paths give identical results.
+Small tables take the same steps with a single bucket.
 """
 
 from __future__ import annotations
@@ -36,8 +35,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from churnlens.functions.sortkeys import SortKey, encode_all
 from churnlens.storage import checkpointed
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4096
+DEFAULT_ROWS_PER_BUCKET = 250_000
 SAMPLES_PER_BUCKET = 64
 
 _K = "_order_key"
@@ -46,7 +44,7 @@ _B = "_order_bucket"
 
 
 def bucket_count(n: int, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    return max(1, min(MAX_BUCKETS, math.ceil(n / max(1, rows_per_bucket))))
+    return max(1, math.ceil(n / max(1, rows_per_bucket)))
 
 
 def tile_of(position: Column, n: int, k: int) -> Column:
@@ -129,10 +127,7 @@ def order_rows(
         running_sum=running_sum,
         moving_mean=moving_mean,
     )
-    if not splits:
-        out = _single_bucket(keyed, n, **spec)
-    else:
-        out = _bucketed(keyed, n, splits, max_position=max_position, **spec)
+    out = _bucketed(keyed, n, splits, max_position=max_position, **spec)
     if max_position is not None:
         out = out.filter(F.col("_order_pos") <= max_position)
     return out.drop(_K, _V, _B, "_order_pos")
@@ -154,29 +149,6 @@ def _finish(out: DataFrame, n: int, pos: Column, rnk: Column | None, spec: dict)
     return out.withColumns(cols)
 
 
-def _single_bucket(keyed: DataFrame, n: int, **spec) -> DataFrame:
-    w_pos = Window.orderBy(_K)
-    w_val = Window.orderBy(_V)
-    cols: dict[str, Column] = {}
-    for name, src in spec["running_sum"].items():
-        scale = _scale(keyed, src)
-        cols[name] = F.sum(src).over(w_pos.rowsBetween(Window.unboundedPreceding, 0)).cast(f"decimal(20,{scale})")
-    for name, (src, width) in spec["moving_mean"].items():
-        frame = w_pos.rowsBetween(-(width - 1), 0)
-        cols[name] = F.round(F.try_divide(F.sum(src).over(frame), F.count(src).over(frame).cast("decimal(20,0)")), 6).cast(
-            "decimal(14,6)"
-        )
-    if spec["dense_rank"]:
-        cols[spec["dense_rank"]] = F.dense_rank().over(w_val).cast("long")
-    out = keyed.withColumns(cols) if cols else keyed
-    need_rank = spec["rank"] or spec["percent_rank"]
-    out = out.withColumn("_order_p", F.row_number().over(w_pos))
-    if need_rank:
-        out = out.withColumn("_order_r", F.rank().over(w_val))
-    out = _finish(out, n, F.col("_order_p"), F.col("_order_r") if need_rank else None, spec)
-    return out.drop("_order_p", "_order_r")
-
-
 def _scale(df: DataFrame, column: str) -> int:
     dtype = df.schema[column].dataType
     return dtype.scale if isinstance(dtype, DecimalType) else 0
@@ -184,8 +156,8 @@ def _scale(df: DataFrame, column: str) -> int:
 
 def _bucketed(keyed: DataFrame, n: int, splits: list[str], max_position: int | None, **spec) -> DataFrame:
     spark = keyed.sparkSession
-    keyed = keyed.withColumn(_B, _bucket_expr(F.col(_K), splits))
-    if max_position is not None:
+    keyed = keyed.withColumn(_B, _bucket_expr(F.col(_K), splits).cast("long"))
+    if max_position is not None and splits:
         counts = sorted(keyed.groupBy(_B).count().collect())
         seen, last = 0, 0
         for bucket, cnt in counts:

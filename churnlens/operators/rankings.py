@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from churnlens.functions import bands
 from churnlens.functions.exact import churn_rate, churned_count, money_share, money_sum
 from churnlens.functions.sortkeys import SortKey
-from churnlens.operators.ordering import DEFAULT_ROWS_PER_BUCKET, bucket_count, order_rows
+from churnlens.operators.ordering import order_rows
 from churnlens.storage import checkpointed
 
 REVENUE_DESC = SortKey("total_revenue", descending=True, nulls_first=True)
@@ -27,16 +27,14 @@ CHARGE_DESC = SortKey("monthly_charge", descending=True, nulls_first=True)
 TOP_TILES = 5
 
 
-def prepared(df: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> tuple[DataFrame, int]:
-    """Row count of ``df``; tables spanning several buckets are checkpointed first.
+def prepared(df: DataFrame) -> tuple[DataFrame, int]:
+    """``df``, checkpointed, and its row count.
 
-    Several orderings each read their input more than once (sample, summary,
-    final pass); a checkpoint makes those reads cheap and stable.
+    Orderings read their input more than once (count, sample, windows); a checkpoint
+    makes those reads cheap and stable.
     """
-    n = df.count()
-    if bucket_count(n, rows_per_bucket) > 1:
-        df = checkpointed(df)
-    return df, n
+    df = checkpointed(df)
+    return df, df.count()
 
 
 def top_revenue_drivers(cust: DataFrame, tiles: int = TOP_TILES, **order_opts) -> DataFrame:
@@ -44,9 +42,7 @@ def top_revenue_drivers(cust: DataFrame, tiles: int = TOP_TILES, **order_opts) -
     base, n = prepared(
         cust.select(
             "customer_id", "total_revenue", "customer_status", "state", "contract", "monthly_charge", "tenure_in_months"
-        ),
-        order_opts.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET),
-    )
+        ))
     keep = math.ceil(n / tiles)
     ranked = order_rows(base, [REVENUE_DESC], position="_top_pos", n_rows=n, max_position=keep, **order_opts)
     return ranked.filter(F.col("_top_pos") <= keep).orderBy("_top_pos").drop("_top_pos")
@@ -55,9 +51,7 @@ def top_revenue_drivers(cust: DataFrame, tiles: int = TOP_TILES, **order_opts) -
 def revenue_trends(cust: DataFrame, **order_opts) -> DataFrame:
     """Running total and 3-row moving average of monthly charge, plus four revenue rankings."""
     base, n = prepared(
-        cust.select("customer_id", "tenure_in_months", "monthly_charge", "total_revenue", "customer_status"),
-        order_opts.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET),
-    )
+        cust.select("customer_id", "tenure_in_months", "monthly_charge", "total_revenue", "customer_status"))
     out = order_rows(
         base,
         [TENURE_ASC],
@@ -103,9 +97,7 @@ def churn_risk_score(cust: DataFrame, **order_opts) -> DataFrame:
             "contract",
             "number_of_referrals",
             bands.churn_risk_score().alias("churn_risk_score"),
-        ),
-        order_opts.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET),
-    )
+        ))
     out = order_rows(
         base, [REVENUE_DESC], percent_rank="_pr", position="customer_value_rank", n_rows=n, **order_opts
     )
@@ -133,9 +125,7 @@ def customer_value_segmentation(cust: DataFrame, flipped: bool = False, sort: bo
     each tile as 6 - tile, so the best customers become 'Champions'.
     """
     base, n = prepared(
-        cust.select("customer_id", "total_revenue", "tenure_in_months", "monthly_charge", "customer_status", "state"),
-        order_opts.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET),
-    )
+        cust.select("customer_id", "total_revenue", "tenure_in_months", "monthly_charge", "customer_status", "state"))
     out = order_rows(base, [REVENUE_DESC], tiles={"revenue_score": TOP_TILES}, n_rows=n, **order_opts)
     out = order_rows(out, [TENURE_DESC], tiles={"tenure_score": TOP_TILES}, n_rows=n, **order_opts)
     out = order_rows(out, [CHARGE_DESC], tiles={"engagement_score": TOP_TILES}, n_rows=n, **order_opts)
@@ -158,7 +148,7 @@ def customer_value_segmentation(cust: DataFrame, flipped: bool = False, sort: bo
         "overall_value_score",
         "value_segment",
     )
-    return out.orderBy(F.col("overall_value_score").desc()) if sort else out
+    return out.orderBy(F.col("overall_value_score").desc(), "customer_id") if sort else out
 
 
 def value_segment_summary(cust: DataFrame, **order_opts) -> DataFrame:
@@ -174,7 +164,7 @@ def value_segment_summary(cust: DataFrame, **order_opts) -> DataFrame:
 
 def top_revenue_share(cust: DataFrame, tiles: int = TOP_TILES, **order_opts) -> DataFrame:
     """Share of all revenue held by the top fifth of customers, in one aggregate pass."""
-    base, n = prepared(cust.select("customer_id", "total_revenue"), order_opts.get("rows_per_bucket", DEFAULT_ROWS_PER_BUCKET))
+    base, n = prepared(cust.select("customer_id", "total_revenue"))
     keep = math.ceil(n / tiles)
     ranked = order_rows(base, [REVENUE_DESC], position="_p", n_rows=n, **order_opts)
     top = F.col("_p") <= keep

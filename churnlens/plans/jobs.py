@@ -350,10 +350,15 @@ def _stream_name(kind: str, data_dir: str) -> str:
     return f"streams/{kind}/{pipeline.namespace(data_dir)}"
 
 
+def _stream_source(data_dir: str, table: str) -> str:
+    """Pattern for one table: a file stream takes a single file only by pattern, and a folder of parts as well."""
+    return f"{table_path(data_dir, table)[:-1]}[t]"
+
+
 def _ingest_events(spark: SparkSession, data_dir: str):
     """One ingestion stream keeps the event table, the late side table and the hourly counts."""
     return stream_events.stream_events(
-        spark, data_dir, _stream_name("events", data_dir), with_hourly=True, name_glob=f"{EVENTS_TABLE}.parquet"
+        spark, _stream_source(data_dir, EVENTS_TABLE), _stream_name("events", data_dir), with_hourly=True
     )
 
 
@@ -370,10 +375,9 @@ def _merge_event_stream(spark: SparkSession, data_dir: str):
     return stream_customers.stream_customer_updates(
         spark,
         customers(spark, data_dir),
-        data_dir,
+        _stream_source(data_dir, EVENTS_TABLE),
         _stream_name("customers", data_dir),
         with_state_report=True,
-        name_glob=f"{EVENTS_TABLE}.parquet",
     )
 
 
@@ -388,10 +392,9 @@ def stream_churn_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = stream_extracts.stream_extract_files(
         spark,
-        data_dir,
+        _stream_source(data_dir, EXTRACT_TABLE),
         table_path(data_dir, MANIFEST_TABLE),
         _stream_name("extracts", data_dir),
-        name_glob=f"{EXTRACT_TABLE}.parquet",
     )
     return stream_extracts.loaded_customers(tables)
 

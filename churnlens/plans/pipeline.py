@@ -70,14 +70,16 @@ def enrich_table(customers: DataFrame, name: str = ENRICHED_TABLE) -> DataFrame:
 
 
 def publish_report_views(enriched: DataFrame) -> DataFrame:
-    """Register the fourteen reports as temporary views, replacing older ones.
+    """Refresh the fourteen report tables and register a view over each, replacing older ones.
 
-    Views are lazy plans over ``enriched``; republishing after a reload makes them
-    read the new table.
+    A view names its table and is resolved at every use, so after a reload and
+    :func:`refresh_report_tables` it shows the new rows without being published again.
     """
     spark = enriched.sparkSession
-    for view, build in REPORTS.items():
-        build(enriched).createOrReplaceTempView(view)
+    refresh_report_tables(enriched)
+    for view in REPORTS:
+        path = table_location(spark, f"report_{view}")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{path}`")
     return spark.createDataFrame([(v,) for v in REPORTS], "view_name string")
 
 
@@ -130,7 +132,6 @@ def customer_scorecard(enriched: DataFrame, events: DataFrame, **order_opts) ->
             bands.total_services(SERVICE_COLUMNS).alias("total_services"),
             bands.churn_risk_score().alias("churn_risk_score"),
         ),
-        order_opts.get("rows_per_bucket", ordering.DEFAULT_ROWS_PER_BUCKET),
     )
     out = ordering.order_rows(base, [REVENUE_DESC], tiles={"_rs": 5, "revenue_decile": 10}, n_rows=n, **order_opts)
     out = ordering.order_rows(out, [TENURE_DESC], tiles={"_ts": 5}, n_rows=n, **order_opts)

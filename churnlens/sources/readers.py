@@ -26,7 +26,7 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
     """
     reader = spark.read.schema(EXTRACT_SCHEMA)
     if fmt == "csv":
-        return reader.option("header", True).option("emptyValue", "").csv(path)
+        return reader.option("header", True).option("nullValue", "\\N").option("emptyValue", "").csv(path)
     return reader.format(fmt).load(path)
 
 

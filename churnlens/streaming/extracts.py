@@ -11,8 +11,9 @@ received rows are rewritten from that state, and the files are then recorded.  T
 merge is idempotent, so a stop between the merge and the record only repeats a
 merge that changes nothing, and a file listed or delivered twice is loaded once.
 
-The manifest is read fresh in every batch, so files listed after their rows
-arrived are picked up by the next batch.
+Every batch looks at all staged files that are not loaded yet and reads the manifest
+afresh, and a catch-up run does so once more at its end, so a file listed after its rows
+arrived is loaded even if no other file follows.
 """
 
 from __future__ import annotations
@@ -47,43 +48,62 @@ class ExtractTables:
 SOURCE = "_source_file"
 
 
-def ready_files(tables: ExtractTables, manifest: DataFrame, batch_files: DataFrame) -> DataFrame:
-    """(extract_file, source file) pairs of this batch that are complete and not yet loaded.
+def ready_files(tables: ExtractTables, manifest: DataFrame) -> DataFrame:
+    """(extract_file, source file) pairs of staged files that are complete and not yet loaded.
 
-    Counts are taken per delivered source file, so a second delivery of the same
-    extract neither doubles its count nor is loaded again; if several copies
-    are complete, the first by name is used.
+    A file is complete when one delivered copy holds the declared rows, so a second delivery
+    neither doubles its count nor is loaded again; the first complete copy by name is used.
+    Without one, it is complete when all its source files together hold the declared rows.
     """
-    staged = tables.spark.read.parquet(tables.staged).join(batch_files, "extract_file", "left_semi")
-    counts = staged.groupBy("extract_file", SOURCE).agg(F.count(F.lit(1)).cast("long").alias("rows_staged"))
-    listed = manifest.dropDuplicates(["file_name"]).withColumnRenamed("file_name", "extract_file")
-    ready = listed.join(counts, "extract_file").filter(
-        (F.col("file_status") == "complete")
-        & F.col("declared_rows").isNotNull()
-        & (F.col("declared_rows") == F.col("rows_staged"))
-    )
+    staged = tables.spark.read.parquet(tables.staged)
     loaded = tables.read(tables.loaded)
     if loaded is not None:
-        ready = ready.join(loaded.select("extract_file"), "extract_file", "left_anti")
-    return ready.groupBy("extract_file").agg(F.min(SOURCE).alias(SOURCE))
+        staged = staged.join(loaded.select("extract_file").distinct(), "extract_file", "left_anti")
+    counts = staged.groupBy("extract_file", SOURCE).agg(F.count(F.lit(1)).cast("long").alias("rows_staged"))
+    listed = manifest.filter((F.col("file_status") == "complete") & F.col("declared_rows").isNotNull())
+    listed = listed.select(F.col("file_name").alias("extract_file"), "declared_rows").distinct()
+    whole = F.min(F.when(F.col("declared_rows") == F.col("rows_staged"), F.col(SOURCE)))
+    copies = counts.join(listed, "extract_file").groupBy("extract_file", "declared_rows").agg(
+        whole.alias("whole"), F.sum("rows_staged").alias("together"), F.collect_list(SOURCE).alias("parts")
+    )
+    parts = F.when(F.col("whole").isNotNull(), F.array("whole")).when(
+        F.col("together") == F.col("declared_rows"), F.col("parts")
+    )
+    return copies.select("extract_file", F.explode(parts).alias(SOURCE)).distinct()
 
 
-def load_batch(tables: ExtractTables, manifest: DataFrame, batch: DataFrame, batch_id: int, buckets: int) -> None:
+def load_ready(tables: ExtractTables, manifest: DataFrame, label: int, buckets: int) -> None:
+    """Load every staged file that has become complete; ``label`` names its quarantine folder."""
     spark = tables.spark
-    batch.withColumn(SOURCE, F.input_file_name()).write.mode("overwrite").parquet(f"{tables.staged}/batch={batch_id}")
-    files = checkpointed(batch.select("extract_file").distinct())
-    ready = checkpointed(ready_files(tables, manifest, files))
+    ready = checkpointed(ready_files(tables, manifest))
     if ready.limit(1).count() == 0:
         return
     rows = loaded_rows(spark.read.parquet(tables.staged), ready)
     rejected = rows.filter(validation.is_rejected()).select("*", F.explode(validation.broken_rules()).alias("rule"))
-    rejected.write.mode("overwrite").parquet(f"{tables.quarantine}/batch={batch_id}")
+    rejected.write.mode("overwrite").parquet(f"{tables.quarantine}/batch={label}")
     accepted = validation.accepted_rows(rows)
     state.merge_customer_state(spark, tables.state, accepted, buckets)
     _upsert_customers(tables, accepted, buckets)
     ready.write.mode("append").parquet(tables.loaded)
 
 
+def load_batch(tables: ExtractTables, manifest: DataFrame, batch: DataFrame, batch_id: int, buckets: int) -> None:
+    batch.withColumn(SOURCE, F.input_file_name()).write.mode("overwrite").parquet(f"{tables.staged}/batch={batch_id}")
+    load_ready(tables, manifest, batch_id, buckets)
+
+
+def load_late_listed(tables: ExtractTables, manifest: DataFrame, buckets: int) -> None:
+    """Load files whose manifest row came after their last batch.
+
+    The label counts the files loaded so far, so a repeated attempt replaces its own quarantine
+    rows and no others.
+    """
+    if tables.read(tables.staged) is None:
+        return
+    loaded = tables.read(tables.loaded)
+    load_ready(tables, manifest, -1 - (0 if loaded is None else loaded.count()), buckets)
+
+
 def loaded_rows(staged: DataFrame, files: DataFrame) -> DataFrame:
     """The staged rows of the chosen copy of each file, extract columns only."""
     rows = staged.join(files, ["extract_file", SOURCE], "left_semi")
@@ -129,6 +149,8 @@ def stream_extract_files(
 
     stream = file_stream(spark, source, EXTRACT_SCHEMA, max_files_per_trigger, name_glob)
     run_batches(stream, batch, name, processing_time)
+    if processing_time is None:
+        load_late_listed(tables, read_manifest(spark, manifest_path), buckets)
     return tables
 
 
