@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from churnlens.llm import archive, chat, contamination, extraction, mixing, personal, quality, repeats, simhash
 from churnlens.llm.tables import read
@@ -13,9 +12,9 @@ from churnlens.storage import work_root
 
 #: Mixture of the corpus: long documents are rare and worth more, and English gets half of the tokens.
 LEVELS = {
-    "length": F.when(F.length("text") >= 4000, "long").otherwise("short"),
-    "lang": F.col("lang"),
-    "source": F.col("source"),
+    "length": "if(length(text) >= 4000, 'long', 'short')",
+    "lang": "lang",
+    "source": "source",
 }
 WEIGHTS = {"length": {"long": 0.5, "short": 0.5}, "lang": {"en": 3.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
 

@@ -64,7 +64,7 @@ def leaf_budgets(
 
 def mix(
     docs: DataFrame,
-    levels: Mapping[str, Column],
+    levels: Mapping[str, str],
     weights: Mapping[str, Mapping[str, float]],
     total_tokens: int | None = None,
     max_epochs: int = 4,
@@ -74,7 +74,7 @@ def mix(
 ) -> DataFrame:
     """Choose documents so that each leaf of the tree gets its token budget.
 
-    ``levels`` names the levels from the top with their column expressions, and ``weights`` gives the
+    ``levels`` names the levels from the top, each with the SQL expression of its value, and ``weights`` gives the
     weights of their values; a weight of zero leaves a node out.  ``total_tokens`` defaults to the tokens
     (words) of all documents.  Returns the columns of ``docs`` with ``epochs``, the number of times the document is
     read.  A leaf reads whole documents, the last one being the one that reaches its budget.
@@ -83,7 +83,8 @@ def mix(
     names = [f"__level{i}" for i in range(len(levels))]
     tokens = F.size(F.array_remove(F.split(F.coalesce(text_column, F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
     order = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
-    rows = docs.select(*(c.alias(n) for n, c in zip(names, levels.values(), strict=True)), tokens.alias("tokens"), order.alias("order"))
+    values = [F.expr(value).alias(n) for n, value in zip(names, levels.values(), strict=True)]
+    rows = docs.select(*values, tokens.alias("tokens"), order.alias("order"))
     rows = checkpointed(rows.where("tokens > 0"))
     leaves = checkpointed(rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("documents")))
     if total_tokens is None:
@@ -124,8 +125,7 @@ def mix(
         "left",
     )
     chosen = sendable(full.select(*(F.col(c).alias(f"__{c}") for c in ("leaf", "whole", "slices", "last", "full"))))
-    level_values = [c.alias(n) for n, c in zip(names, levels.values(), strict=True)]
-    marked = docs.select("*", *level_values, order.alias("__order")).withColumn("__in", leaf)
+    marked = docs.select("*", *values, order.alias("__order")).withColumn("__in", leaf)
     position = (F.shiftright("__order", 32) + F.lit(2**31)) / F.lit(2.0**32)
     partial = F.coalesce(F.col("__order") <= F.col("__last"), F.lit(False)) | F.coalesce(
         F.floor(position * F.col("__slices")) <= F.col("__full"), F.lit(False)

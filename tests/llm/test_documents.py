@@ -171,7 +171,7 @@ def test_mixture_meets_budgets_and_passes_on_shortages(spark):
         rows += [(len(rows) + i, f"{lang} {source} {i} " + "word " * 7, lang, source, 1) for i in range(count)]
     rows += [(9000, None, "en", "a", 1), (9001, "", "en", "a", 1), (rows[0][0], *rows[0][1:])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, leaf int")
-    levels = {"lang": F.col("lang"), "source": F.col("source")}
+    levels = {"lang": "lang", "source": "source"}
     got = mixing.mix(docs, levels, {"lang": {"en": 2.0}}, total_tokens=4000, max_epochs=2)
     assert got.columns == [*docs.columns, "epochs"]
     read = {(r.lang, r.source): r.n for r in got.groupBy("lang", "source").agg((F.sum("epochs") * 10).alias("n")).collect()}
