@@ -9,11 +9,12 @@ happen only after the feed is reduced to one row per customer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.functions.timeparts import LATE_AFTER_MICROS, micros_between, utc_date, utc_month_start
 from churnlens.sources.schemas import EVENT_COLUMNS
+from churnlens.storage import checkpointed
 
 STATUS_CHANGE = "status_change"
 PLAN_CHANGE = "plan_change"
@@ -153,6 +154,49 @@ def churn_events_by_month(events: DataFrame) -> DataFrame:
     )
 
 
+def retention_by_event_cohort(events: DataFrame) -> DataFrame:
+    """Customers still active N months after the month of their first event.
+
+    The feed is first reduced to one row per customer and month.  Each cohort then needs only the
+    number of customers who left or came back in a month, summed up over the months.
+    """
+    values = ["event_time", "event_type", "customer_status"]
+    first = F.min(F.struct("received_at", "customer_id", *values)).alias("first")
+    known = events.filter(F.col("customer_id").isNotNull()).groupBy("event_id").agg(first).select("event_id", "first.*")
+    counts = (F.col("event_type") == STATUS_CHANGE) & F.col("customer_status").isin(KNOWN_STATUSES)
+    latest = F.max(F.when(counts, F.struct("event_time", "event_id", "customer_status")))
+    months = known.groupBy("customer_id", utc_month_start(F.col("event_time")).alias("month")).agg(
+        (latest["customer_status"] == "Churned").cast("int").alias("churned")
+    )
+    customer = Window.partitionBy("customer_id").orderBy("month")
+    now = F.coalesce(F.last("churned", ignorenulls=True).over(customer), F.lit(0))
+    states = months.select("customer_id", "month", now.alias("now"), F.min("month").over(customer).alias("cohort_month"))
+    change = F.col("now") - F.coalesce(F.lag("now").over(customer), F.lit(0))
+    changes = checkpointed(
+        states.withColumn("change", change)
+        .groupBy("cohort_month", "month")
+        .agg(F.sum("change").alias("left"), F.count_if(F.col("month") == F.col("cohort_month")).alias("joined"))
+    )
+    span = changes.agg(F.max("month").alias("last"))
+    cohorts = changes.groupBy("cohort_month").agg(F.sum("joined").alias("cohort_customers"))
+    each = F.explode(F.sequence("cohort_month", "last", F.expr("interval 1 month"))).alias("month")
+    grid = cohorts.join(F.broadcast(span), F.lit(True)).select("cohort_month", "cohort_customers", each)
+    so_far = Window.partitionBy("cohort_month").orderBy("month")
+    churned = F.sum(F.coalesce("left", F.lit(0))).over(so_far)
+    active = F.col("active_customers").cast("decimal(18,0)") * 100
+    return (
+        grid.join(changes.select("cohort_month", "month", "left"), ["cohort_month", "month"], "left")
+        .withColumn("active_customers", F.col("cohort_customers") - churned)
+        .select(
+            "cohort_month",
+            F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+            "cohort_customers",
+            "active_customers",
+            F.round(active / F.col("cohort_customers").cast("decimal(18,0)"), 2).cast("decimal(10,2)").alias("retention_rate"),
+        )
+    )
+
+
 def daily_event_customers(events: DataFrame, log_nominal_entries: int = 12) -> DataFrame:
     """Exact rows and approximate distinct customers per UTC day and event type.
 

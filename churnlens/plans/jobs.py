@@ -262,6 +262,10 @@ def approx_daily_event_customers(spark: SparkSession, data_dir: str) -> DataFram
     return ev.daily_event_customers(events(spark, data_dir))
 
 
+def retention_by_event_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ev.retention_by_event_cohort(events(spark, data_dir))
+
+
 def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.orphan_events(events(spark, data_dir), customers(spark, data_dir))
 
