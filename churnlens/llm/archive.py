@@ -24,7 +24,7 @@ from churnlens.llm.tables import sendable
 DICTIONARY_MAGIC = 0x184D2A5D
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0)
 DICTIONARY_BYTES = 64 * 1024
-#: The dictionary is fitted on this many records, of which it sees the first bytes.
+#: The dictionary is fitted on about this many records and at most twice as many, of which it sees the first bytes.
 SAMPLE_RECORDS, SAMPLE_BYTES = 1000, 8 * 1024
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -76,7 +76,10 @@ def page_of(uri: str) -> str:
 
 def fit_dictionary(pages: DataFrame) -> bytes:
     """Dictionary fitted on the beginnings of a bounded sample of pages; empty if there are too few."""
-    sample = pages.where("html is not null").orderBy(F.xxhash64("page_id")).limit(SAMPLE_RECORDS)
+    # A share of all hash values, so that no task sends more than its part of the sample.
+    share = SAMPLE_RECORDS / max(1, pages.count())
+    place = (F.shiftright(F.xxhash64("page_id", "url"), 32) + F.lit(2**31)) / F.lit(2.0**32)
+    sample = pages.where((place < share) & F.col("html").isNotNull()).limit(2 * SAMPLE_RECORDS)
     samples = [
         record(str(r.page_id), r.url, (r.html or "").encode(), "A" * 32, None)
         for r in sample.select("page_id", "url", F.substring("html", 1, SAMPLE_BYTES // 2).alias("html")).collect()
