@@ -33,13 +33,14 @@ NULL_PROFILE_COLUMNS = [
 ]
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """One row per event_id: its earliest delivery, all 13 columns."""
-    rest = [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
+def first_deliveries(events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per event_id: its earliest delivery, with all 13 columns or only ``columns`` beside the id and arrival."""
+    rest = columns or [c for c in EVENT_COLUMNS if c not in ("event_id", "received_at")]
+    kept = [c for c in EVENT_COLUMNS if c in {"event_id", "received_at", *rest}]
     first = F.min(F.struct(F.col("received_at"), *[F.col(c) for c in rest])).alias("first")
     return events.groupBy("event_id").agg(first).select(
-        "event_id", *[F.col(f"first.{c}").alias(c) for c in EVENT_COLUMNS if c != "event_id"]
-    ).select(*EVENT_COLUMNS)
+        *["event_id" if c == "event_id" else F.col(f"first.{c}").alias(c) for c in kept]
+    )
 
 
 def is_late(received_at: Column, event_time: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.functions.exact import CHURNED, STAYED, percent
+from churnlens.functions.timeparts import utc_month_start
 from churnlens.operators import validation
 from churnlens.sources.schemas import EXTRACT_SCHEMA
 
@@ -66,6 +68,50 @@ def customers_as_of(extract: DataFrame, as_of) -> DataFrame:
     return resolved.select("customer_id", "customer_status", "total_charges", "total_revenue", "loaded_at")
 
 
+def monthly_kpi_history(extract: DataFrame) -> DataFrame:
+    """Headline KPIs of the customer table as it stood at the end of each UTC month.
+
+    A customer's row holds from the month of its load until the month of the next one.  Each load
+    month adds the new row's figures and takes away those of the row before, so the months' totals
+    are running sums over one row per month; months without loads repeat the month before.
+    """
+    loads = validation.resolution_by(
+        validation.accepted_rows(extract).withColumn("month_start", utc_month_start(F.col("loaded_at"))), "month_start"
+    )
+    status, revenue = F.col("hi.row.customer_status"), F.col("hi.row.total_revenue").cast("decimal(10,2)")
+    valid = F.col("hi.row").eqNullSafe(F.col("lo.row"))
+    figures = {
+        "customers": valid.cast("long"),
+        "churned": (valid & status.eqNullSafe(CHURNED)).cast("long"),
+        "stayed": (valid & status.eqNullSafe(STAYED)).cast("long"),
+        "priced": (valid & revenue.isNotNull()).cast("long"),
+        "revenue": F.when(valid & revenue.isNotNull(), revenue).otherwise(F.lit(0).cast("decimal(10,2)")),
+    }
+    by_month = Window.partitionBy("customer_id").orderBy("month_start")
+    now = loads.select("customer_id", "month_start", *[c.alias(n) for n, c in figures.items()])
+    before = {n: F.coalesce(F.lag(n).over(by_month), F.lit(0)) for n in figures}
+    changes = now.select("month_start", *[(F.col(n) - before[n]).alias(n) for n in figures])
+    monthly = changes.groupBy("month_start").agg(*[F.sum(n).alias(n) for n in figures])
+    ends = extract.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).filter(F.col("lo").isNotNull())
+    months = ends.select(
+        F.explode(
+            F.sequence(utc_month_start(F.col("lo")), utc_month_start(F.col("hi")), F.expr("INTERVAL 1 MONTH"))
+        ).alias("month_start")
+    )
+    so_far = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
+    totals = months.join(monthly, "month_start", "left").select(
+        "month_start", *[F.coalesce(F.sum(n).over(so_far), F.lit(0)).alias(n) for n in figures]
+    )
+    return totals.select(
+        "month_start",
+        F.col("customers").cast("long").alias("total_customers"),
+        F.when(F.col("priced") > 0, F.col("revenue")).cast("decimal(20,2)").alias("total_revenue"),
+        F.col("churned").cast("long").alias("churned_customers"),
+        F.col("stayed").cast("long").alias("retained_customers"),
+        percent(F.col("churned"), F.col("customers")).alias("churn_rate"),
+    )
+
+
 def extract_file_quality(extract: DataFrame, manifest: DataFrame) -> DataFrame:
     """Rows, repeats, distinct customers and rejected rows per extract file.
 

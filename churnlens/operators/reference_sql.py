@@ -416,3 +416,73 @@ PUBLISH_REPORT_VIEWS = "SELECT view_name FROM (VALUES " + ", ".join(
         "service_adoption_summary",
     ]
 ) + ") t(view_name)"
+
+TENURE_SURVIVAL_CTES = """
+leaving AS (SELECT contract, tenure_in_months AS t, count(*) AS n, count(*) FILTER (WHERE customer_status = 'Churned') AS gone
+  FROM enriched WHERE tenure_in_months >= 0 GROUP BY ALL),
+at_risk AS (SELECT a.contract, a.t, a.gone, sum(b.n) AS at_risk FROM leaving a JOIN leaving b
+  ON a.contract IS NOT DISTINCT FROM b.contract AND b.t >= a.t GROUP BY ALL),
+curve AS (SELECT a.contract, a.t, a.at_risk, a.gone, product(1 - b.gone / b.at_risk) AS s FROM at_risk a JOIN at_risk b
+  ON a.contract IS NOT DISTINCT FROM b.contract AND b.t <= a.t GROUP BY ALL)"""
+
+TENURE_SURVIVAL = f"""WITH {ENRICHED_CTES}, {TENURE_SURVIVAL_CTES}
+SELECT contract, t AS tenure_in_months, CAST(at_risk AS BIGINT) AS at_risk, gone AS churned_count,
+  s AS survival_probability FROM curve"""
+
+EXPECTED_CUSTOMER_REVENUE = f"""WITH {ENRICHED_CTES}, {TENURE_SURVIVAL_CTES},
+months AS (SELECT a.contract, a.t, k, min(b.s) / any_value(a.s) AS p FROM curve a, range(1, 13) r(k), curve b
+  WHERE a.contract IS NOT DISTINCT FROM b.contract AND b.t <= a.t + k GROUP BY ALL),
+expected AS (SELECT contract, t, sum(p) AS m FROM months GROUP BY ALL)
+SELECT customer_id, e.contract, CAST(monthly_charge AS DOUBLE) AS monthly_charge, m AS expected_months,
+  CAST(monthly_charge AS DOUBLE) * m AS expected_revenue
+FROM enriched e LEFT JOIN expected x ON e.contract IS NOT DISTINCT FROM x.contract AND tenure_in_months = t
+WHERE customer_status IS DISTINCT FROM 'Churned'"""
+
+EVENTS_BEFORE_CHURN = f"""WITH known AS (SELECT * FROM (SELECT DISTINCT ON (event_id) * FROM subscriber_events
+    ORDER BY event_id, received_at) WHERE customer_id IS NOT NULL),
+outcomes AS (SELECT event_id, customer_id, event_time AS t, customer_status AS outcome FROM known
+  WHERE event_type = 'status_change' AND customer_status IN ('Churned', 'Stayed')),
+grid AS (SELECT event_type, o.* FROM (SELECT DISTINCT event_type FROM known), outcomes o),
+judged AS (SELECT event_type, outcome, EXISTS (SELECT 1 FROM known k WHERE k.customer_id = g.customer_id
+    AND k.event_type = g.event_type AND k.event_time < g.t AND k.event_time >= g.t - INTERVAL 2592000 SECONDS) AS hit
+  FROM grid g)
+SELECT event_type, outcome, count(*) AS outcome_events, count(*) FILTER (WHERE hit) AS preceded_events,
+  {rate("count(*) FILTER (WHERE hit)")} AS preceded_share FROM judged GROUP BY ALL"""
+
+PLAN_CHANGE_REVENUE = f"""WITH {CUSTOMER_CTES},
+changes AS (SELECT *, lag(monthly_charge) OVER (PARTITION BY customer_id ORDER BY event_time, event_id) AS previous
+  FROM (SELECT DISTINCT ON (event_id) * FROM subscriber_events ORDER BY event_id, received_at)
+  WHERE event_type = 'plan_change' AND customer_id IS NOT NULL AND monthly_charge IS NOT NULL),
+priced AS (SELECT c.event_time, c.contract, c.monthly_charge AS fee, coalesce(previous,
+    CASE WHEN s.loaded_at < c.event_time THEN CAST(s.monthly_charge AS DECIMAL(10,2)) END) AS old
+  FROM changes c LEFT JOIN customer_src s USING (customer_id))
+SELECT CAST(date_trunc('month', event_time) AS DATE) AS month_start, contract, count(*) AS plan_changes,
+  count(old) AS priced_changes, count(*) FILTER (WHERE fee > old) AS raised, count(*) FILTER (WHERE fee < old) AS lowered,
+  CAST(sum(fee - old) AS DOUBLE) AS net_monthly_charge FROM priced GROUP BY ALL"""
+
+_SEGMENT_ATTRIBUTES = sorted(
+    {c for c in CUSTOMER_COLUMNS if c not in INTEGER_COLUMNS and c not in MONEY_COLUMNS}
+    - {"customer_id", "customer_status", "churn_category", "churn_reason"}
+    | {"revenue_category", "tenure_category", "age_group"}
+)
+
+CHURN_SEGMENT_SEARCH = f"""WITH {ENRICHED_CTES},
+totals AS (SELECT count(*) AS n, count(*) FILTER (WHERE customer_status = 'Churned') AS c FROM enriched),
+long_rows AS (SELECT customer_id, customer_status, unnest({_SEGMENT_ATTRIBUTES}) AS name,
+  unnest([{", ".join(_SEGMENT_ATTRIBUTES)}]) AS value FROM enriched),
+counts AS (SELECT a.name AS attribute_1, a.value AS value_1, b.name AS attribute_2, b.value AS value_2,
+    count(*) AS k, count(*) FILTER (WHERE a.customer_status = 'Churned') AS gone
+  FROM long_rows a JOIN long_rows b ON a.customer_id = b.customer_id AND a.name < b.name GROUP BY ALL)
+SELECT attribute_1, value_1, attribute_2, value_2, k AS customer_count, gone AS churned_count,
+  {rounded("100 * gone", "k", 2)} AS churn_rate,
+  {rounded("CAST(gone * n - k * c AS HUGEINT)", "n", 2)} AS excess_churners
+FROM counts, totals"""
+
+
+def customer_table_totals(loaded_before: str) -> str:
+    """The headline KPIs of the customer table built from rows loaded before a timestamp."""
+    loaded = CUSTOMER_CTES.replace("FROM subscriber_extract WHERE", f"FROM subscriber_extract WHERE loaded_at < '{loaded_before}' AND")
+    return f"""WITH {loaded}
+SELECT count(*) AS total_customers, CAST(sum(total_revenue) AS DOUBLE) AS total_revenue,
+  count(*) FILTER (WHERE customer_status = 'Churned') AS churned_customers, count(*) FILTER (WHERE customer_status = 'Stayed') AS retained_customers,
+  {rate("count(*) FILTER (WHERE customer_status = 'Churned')")} AS churn_rate FROM customer"""

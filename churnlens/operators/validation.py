@@ -78,11 +78,11 @@ def accepted_rows(extract: DataFrame) -> DataFrame:
     return extract.filter(~is_rejected())
 
 
-def _resolve(accepted: DataFrame, extra: list[str]) -> DataFrame:
-    """Per id: the latest row, plus whether different rows share that latest time."""
+def _resolve(accepted: DataFrame, extra: list[str], *within: str) -> DataFrame:
+    """Per id (and per value of ``within``): the latest row, plus whether different rows share that latest time."""
     row = F.struct(*CUSTOMER_COLUMNS)
     neg_time = -F.unix_micros(F.col("loaded_at"))
-    return accepted.groupBy("customer_id").agg(
+    return accepted.groupBy("customer_id", *within).agg(
         F.max(F.struct(F.col("loaded_at"), row.alias("row"), *[F.col(c) for c in extra])).alias("hi"),
         F.min(F.struct(neg_time.alias("t"), row.alias("row"))).alias("lo"),
     )
@@ -146,6 +146,11 @@ def resolution(extract: DataFrame) -> DataFrame:
     return _resolve(accepted_rows(extract), ["extract_file"])
 
 
+def resolution_by(accepted: DataFrame, column: str) -> DataFrame:
+    """Resolution of accepted rows within each value of ``column``."""
+    return _resolve(accepted, [], column)
+
+
 def customers_from_resolution(resolved: DataFrame) -> DataFrame:
     return to_customer_types(resolved.filter(F.col("hi.row").eqNullSafe(F.col("lo.row"))).select("hi.row.*"))
 

@@ -12,10 +12,25 @@ that table instead, and each report then reads only the columns it needs.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.operators import approx, dashboard, enrich, history, profiling, propensity, rankings, reports, validation
+from churnlens.operators import (
+    approx,
+    dashboard,
+    enrich,
+    history,
+    profiling,
+    propensity,
+    rankings,
+    reports,
+    segments,
+    signals,
+    survival,
+    validation,
+)
 from churnlens.operators import events as ev
 from churnlens.plans import pipeline
 from churnlens.functions import bands
@@ -231,6 +246,18 @@ def churn_propensity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     return propensity.propensity_by_segment(cust, scored, bands.churn_risk_score())
 
 
+def tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.tenure_survival(enriched(spark, data_dir))
+
+
+def expected_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return survival.expected_customer_revenue(enriched(spark, data_dir))
+
+
+def churn_segment_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.churn_segment_search(enriched(spark, data_dir))
+
+
 # Event feed.
 
 
@@ -266,6 +293,15 @@ def retention_by_event_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.retention_by_event_cohort(events(spark, data_dir))
 
 
+def events_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return signals.events_before_churn(events(spark, data_dir))
+
+
+def plan_change_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = validation.resolve_customers(validation.accepted_rows(extract(spark, data_dir)), keep_source=True)
+    return signals.plan_change_revenue(table, events(spark, data_dir))
+
+
 def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ev.orphan_events(events(spark, data_dir), customers(spark, data_dir))
 
@@ -296,9 +332,15 @@ def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.status_transitions(history.status_history(extract(spark, data_dir)))
 
 
-def customer_table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table as of the midpoint of the extract's load times."""
+def monthly_kpi_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_kpi_history(extract(spark, data_dir))
+
+
+def customer_table_as_of(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The table as of ``as_of``, or else as of the midpoint of the extract's load times."""
     rows = extract(spark, data_dir)
+    if as_of is not None:
+        return history.customers_as_of(rows, as_of)
     bounds = rows.agg(F.min("loaded_at").alias("lo"), F.max("loaded_at").alias("hi")).first()
     as_of = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2 if bounds["lo"] is not None else None
     return history.customers_as_of(rows, as_of)

@@ -44,6 +44,10 @@ CHECKED = [
     "top_revenue_share",
     "top_drivers_by_status",
     "publish_report_views",
+    "tenure_survival",
+    "churn_segment_search",
+    "events_before_churn",
+    "plan_change_revenue",
 ]
 
 
@@ -70,3 +74,24 @@ def test_row_order(spark, sf0001, name):
     want = duck_rows(con, getattr(R, name.upper()))
     ok, msg = same_rows(got, want, ordered=True)
     assert ok, msg
+
+
+def test_each_month_shows_the_customer_table_of_its_end(spark, odd_dir, odd_con):
+    months = spark_rows(jobs.monthly_kpi_history(spark, odd_dir))
+    starts = sorted(row[0] for row in months)
+    assert starts == [row[0] for row in duck_rows(odd_con, """SELECT CAST(unnest(generate_series(
+        date_trunc('month', min(loaded_at)), max(loaded_at), INTERVAL 1 MONTH)) AS DATE) FROM subscriber_extract""")]
+    for start, *figures in months:
+        after = start.replace(year=start.year + start.month // 12, month=start.month % 12 + 1)
+        assert [tuple(figures)] == duck_rows(odd_con, R.customer_table_totals(after.isoformat()))
+
+
+def test_expected_revenue_of_active_customers(spark, odd_dir, odd_con):
+    got = {row[0]: row[1:] for row in jobs.expected_customer_revenue(spark, odd_dir).collect()}
+    want = {row[0]: row[1:] for row in odd_con.execute(R.EXPECTED_CUSTOMER_REVENUE).fetchall()}
+    assert got.keys() == want.keys()
+    for customer, (contract, charge, months, revenue) in got.items():
+        assert contract == want[customer][0]
+        for value, expected in zip((charge and float(charge), months, revenue), want[customer][1:], strict=True):
+            assert value == (None if expected is None else pytest.approx(expected, rel=1e-9))
+        assert months is None or 0 <= months <= 12.000001
