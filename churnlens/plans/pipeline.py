@@ -214,7 +214,7 @@ def incremental_extract_load(
 
 def incremental_customer_table(spark: SparkSession, source: str, keep_source: bool = False) -> DataFrame:
     root = table_location(spark, f"incremental/{namespace(source)}")
-    return state.customers_from_state(spark.read.parquet(f"{root}/customer_state"), keep_source)
+    return state.customers_from_state(state.read_buckets(spark, f"{root}/customer_state"), keep_source)
 
 
 # Event changes merged into the stored customer table.
@@ -226,4 +226,4 @@ def apply_events_to_table(customers: DataFrame, events: DataFrame, name: str = "
     path = table_location(spark, name)
     state.write_customer_table(customers, path)
     state.merge_events(spark, path, events)
-    return spark.read.parquet(path).drop(state.BUCKET, "status_event_id", "plan_event_id")
+    return state.read_buckets(spark, path).drop(state.BUCKET, "status_event_id", "plan_event_id")

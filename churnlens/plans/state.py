@@ -1,16 +1,23 @@
 """Keyed tables that are merged into rather than rewritten.
 
-Plain Parquet has no ``MERGE``.  These tables are partitioned by a hash bucket of
-``customer_id``; a merge recomputes only the buckets that received changes and
-replaces just those partitions (dynamic partition overwrite).  The new bucket
-contents are checkpointed first, so the write never reads the files it replaces,
-and every merge is idempotent: repeating it after a failure gives the same table.
+Plain Parquet has no ``MERGE``.  These tables are split by a hash bucket of
+``customer_id``; a merge writes only the buckets that received changes, into a new
+folder, and then adds a row to the table's log that says which folder holds each
+bucket.  Readers follow the latest log row.  A stop before that row is written
+leaves the table as it was, so no reader ever sees half a merge, and repeating the
+merge gives the same table.  Folders of earlier versions stay for readers that
+still use them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import json
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnlens.operators import validation
 from churnlens.sources.schemas import CUSTOMER_COLUMNS
@@ -26,22 +33,58 @@ def key_bucket(key: str = "customer_id", buckets: int = DEFAULT_BUCKETS) -> Colu
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+LOG_SCHEMA = "version long, folders map<int,string>, schema string"
+NOT_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
+
+
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything has been written to the plain Parquet table at ``path``; other errors are raised."""
     try:
         spark.read.parquet(path).schema
-    except Exception:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in NOT_WRITTEN:
+            return False
+        raise
     return True
 
 
-def replace_buckets(df: DataFrame, path: str) -> None:
-    """Replace the bucket partitions present in ``df``; other buckets stay as they are."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+def _current(spark: SparkSession, path: str) -> Row | None:
+    """Latest log row of the keyed table at ``path``, or None before its first version."""
+    log = f"{path}/log"
+    if not exists(spark, log):
+        return None
+    return spark.read.schema(LOG_SCHEMA).parquet(log).orderBy(F.col("version").desc()).first()
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    return _current(spark, path) is not None
+
+
+def read_buckets(spark: SparkSession, path: str) -> DataFrame:
+    """The keyed table at ``path`` as of its latest complete version."""
+    current = _current(spark, path)
+    if current is None:
+        raise ValueError(f"no complete version of a keyed table at {path}")
+    schema = StructType.fromJson(json.loads(current.schema))
+    if not current.folders:
+        return spark.createDataFrame([], schema)
+    files = [f"{path}/rows/part={folder}/{BUCKET}={bucket}" for bucket, folder in sorted(current.folders.items())]
+    return spark.read.schema(schema).option("basePath", f"{path}/rows").parquet(*files).select(*schema.names)
+
+
+def replace_buckets(df: DataFrame, path: str, whole: bool = False) -> None:
+    """Replace the buckets present in ``df``; others stay as they are, or go if ``df`` is the ``whole`` table."""
+    spark = df.sparkSession
+    before = _current(spark, path)
+    folder = f"v{uuid.uuid4().hex}"
+    place = f"{path}/rows/part={folder}"
+    df.write.partitionBy(BUCKET).parquet(place)
+    written = spark.read.schema(df.schema).parquet(place).select(BUCKET).distinct().collect()
+    folders = {} if whole or before is None else dict(before.folders)
+    folders.update({row[0]: folder for row in written})
+    version = 0 if before is None else before.version + 1
+    entry = spark.createDataFrame([(version, folders, df.schema.json())], LOG_SCHEMA)
+    entry.coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
 # Customer state: the two extreme rows per id, which is all the load needs.
@@ -60,8 +103,8 @@ def customer_state(accepted: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataF
 def merge_customer_state(spark: SparkSession, path: str, accepted: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Fold newly accepted extract rows into the stored customer state."""
     new = customer_state(accepted, buckets)
-    if exists(spark, path):
-        old = spark.read.parquet(path)
+    if is_written(spark, path):
+        old = read_buckets(spark, path)
         touched = new.select(BUCKET).distinct()
         old = old.join(F.broadcast(touched), BUCKET, "left_semi").select(*new.columns)
         new = (
@@ -102,7 +145,7 @@ def write_customer_table(customers: DataFrame, path: str, buckets: int = DEFAULT
             BUCKET: key_bucket(buckets=buckets),
         }
     )
-    out.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    replace_buckets(out, path, whole=True)
 
 
 def merge_events(spark: SparkSession, path: str, events: DataFrame) -> int:
@@ -116,7 +159,7 @@ def merge_events(spark: SparkSession, path: str, events: DataFrame) -> int:
     """
     from churnlens.operators.events import KNOWN_STATUSES, PLAN_CHANGE, STATUS_CHANGE
 
-    table = spark.read.parquet(path)
+    table = read_buckets(spark, path)
     status = (
         events.filter(
             (F.col("event_type") == STATUS_CHANGE)

@@ -79,7 +79,7 @@ def _event_buckets(events: DataFrame, buckets: int) -> list[int]:
 
 
 def _refresh_partials(tables: CustomerTables, touched: list[int] | None, buckets: int) -> None:
-    table = tables.spark.read.parquet(tables.customers)
+    table = state.read_buckets(tables.spark, tables.customers)
     if touched is not None:
         if not touched:
             return
@@ -90,7 +90,7 @@ def _refresh_partials(tables: CustomerTables, touched: list[int] | None, buckets
 
 def _write_report(tables: CustomerTables) -> None:
     """Rewrite the report table from the partials: one row per state, small at any scale."""
-    report = churn_by_state_from_partials(tables.spark.read.parquet(tables.partials))
+    report = churn_by_state_from_partials(state.read_buckets(tables.spark, tables.partials))
     report.coalesce(1).write.mode("overwrite").parquet(tables.report)
 
 
@@ -111,9 +111,9 @@ def stream_customer_updates(
     continues from the stored table and the stream checkpoint.
     """
     tables = CustomerTables(spark, name)
-    if not state.exists(spark, tables.customers):
+    if not state.is_written(spark, tables.customers):
         state.write_customer_table(customers, tables.customers, buckets)
-    if with_state_report and not state.exists(spark, tables.partials):
+    if with_state_report and not state.is_written(spark, tables.partials):
         _refresh_partials(tables, None, buckets)
 
     def batch(df: DataFrame, batch_id: int) -> None:
@@ -128,7 +128,7 @@ def stream_customer_updates(
 
 
 def current_customers(tables: CustomerTables) -> DataFrame:
-    return tables.spark.read.parquet(tables.customers).drop(state.BUCKET, "status_event_id", "plan_event_id")
+    return state.read_buckets(tables.spark, tables.customers).drop(state.BUCKET, "status_event_id", "plan_event_id")
 
 
 def applied_view(tables: CustomerTables) -> DataFrame:

@@ -44,6 +44,9 @@ class ExtractTables:
     def read(self, path: str) -> DataFrame | None:
         return self.spark.read.parquet(path) if state.exists(self.spark, path) else None
 
+    def current_customers(self) -> DataFrame | None:
+        return state.read_buckets(self.spark, self.customers) if state.is_written(self.spark, self.customers) else None
+
 
 SOURCE = "_source_file"
 
@@ -118,7 +121,7 @@ def _upsert_customers(tables: ExtractTables, accepted: DataFrame, buckets: int)
     the old row.
     """
     touched = [r[0] for r in accepted.select(state.key_bucket(buckets=buckets)).distinct().collect()]
-    current = tables.spark.read.parquet(tables.state).filter(F.col(state.BUCKET).isin(touched))
+    current = state.read_buckets(tables.spark, tables.state).filter(F.col(state.BUCKET).isin(touched))
     typed = validation.to_customer_types(current.select("hi.row.*"))
     resolved = current.select(
         *[F.col(f"hi.row.{c}").cast(typed.schema[c].dataType).alias(c) for c in typed.columns],
@@ -156,7 +159,7 @@ def stream_extract_files(
 
 def loaded_customers(tables: ExtractTables) -> DataFrame:
     """The customer table of the loaded files: status, revenue and the winning row's file and load time."""
-    current = tables.read(tables.customers)
+    current = tables.current_customers()
     if current is None:
         return tables.spark.createDataFrame(
             [], "customer_id string, customer_status string, total_revenue decimal(10,2), "
@@ -168,7 +171,7 @@ def loaded_customers(tables: ExtractTables) -> DataFrame:
 def quarantined_rows(tables: ExtractTables) -> DataFrame | None:
     """Rows of loaded files kept out of the table: one row per broken rule, plus every row of a duplicate key."""
     broken = tables.read(tables.quarantine)
-    current = tables.read(tables.customers)
+    current = tables.current_customers()
     if current is None:
         return broken
     staged = loaded_rows(tables.spark.read.parquet(tables.staged), tables.read(tables.loaded))
