@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Characters on either side of a match that are searched for context words.
 CONTEXT_CHARS = 40
+#: Matches whose positions are worked out together, and characters of a text that are masked together.
+RUN, BLOCK = 256, 16_384
 LETTERS_AND_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -74,6 +76,8 @@ class Kind:
 
 
 LOCAL = "A-Za-z0-9._%+-"
+#: A whole run of 13 to 19 digits with single blanks or hyphens between them.
+CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"
 #: Where a run of the characters may begin: after another character, or where the last match ended.
 #: Matching from inside a run finds nothing new and would take quadratic time on long runs.
 KINDS = (
@@ -93,7 +97,7 @@ KINDS = (
         0.6,
         "address|host|server|login",
     ),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", luhn, 0.8, "card|visa|credit|payment|karte|carte|tarjeta"),
+    Kind("card", CARD, "[0-9]", luhn, 0.8, "card|visa|credit|payment|karte|carte|tarjeta"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", phone_length, 0.6, "phone|call|tel|mobile|fax"),
     Kind(
         "iban",
@@ -116,30 +120,77 @@ KINDS = (
 LEAST_SCORE = 0.5
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number of an array, the combination of those before it, beginning with zero.
+
+    Spark copies what ``aggregate`` carries at each step, so no array is carried.  The numbers are combined in
+    runs of ``RUN`` first, which keeps long arrays cheap.
+    """
+    zero = F.lit(0)
+
+    def run_from(run: Column, base: Column) -> Column:
+        return F.transform(run, lambda _, i: F.aggregate(F.slice(run, F.lit(1), i), base, combine))
+
+    def joined(runs: Column, totals: Column) -> Column:
+        def one(run: Column, i: Column) -> Column:
+            base = F.aggregate(F.slice(totals, F.lit(1), i), zero, combine)
+            return bound(base, lambda b: run_from(run, b))
+
+        return F.flatten(F.transform(runs, one))
+
+    def by_runs(numbers: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(numbers), F.lit(1)), F.lit(RUN))
+        runs = F.transform(firsts, lambda first: F.slice(numbers, first, F.lit(RUN)))
+        return bound(runs, lambda r: bound(F.transform(r, lambda run: F.aggregate(run, zero, combine)), lambda t: joined(r, t)))
+
+    return bound(values, by_runs)
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """Non-overlapping matches from the left: array of (start, end, value), in code points, end exclusive."""
-    values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(values.alias("value"), F.split(text, pattern, -1).alias("before"))
-    empty = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    """Non-overlapping matches from the left: array of (start, end, value, around), in code points, end exclusive.
+
+    ``around`` holds the match with ``CONTEXT_CHARS`` characters on either side, but no more than one
+    match before it and none after it.
+    """
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["before"])
-        end = start + F.length(pair["value"])
-        found = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(state["found"], found).alias("found"))
+    def parts(found: Column) -> Column:
+        n = F.size(found["values"])
+        before, after = F.slice(found["between"], F.lit(1), n), F.slice(found["between"], F.lit(2), n)
+        return F.arrays_zip(found["values"].alias("value"), before.alias("before"), after.alias("after"))
 
-    state = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    return F.aggregate(F.slice(pairs, 1, F.size(values)), state, add, lambda s: s["found"])
+    def placed(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda p: F.length(p["before"]) + F.length(p["value"]))
+
+        def place(part: Column, i: Column) -> Column:
+            last = F.get(parts, i - 1)
+            before = F.concat_ws("", last["before"], last["value"], part["before"])
+            start = part["offset"] + F.length(part["before"])
+            return F.struct(
+                start.alias("start"),
+                (start + F.length(part["value"])).alias("end"),
+                part["value"].alias("value"),
+                F.concat(
+                    F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS), part["value"], F.substring(part["after"], 1, CONTEXT_CHARS)
+                ).alias("around"),
+            )
+
+        with_offset = F.zip_with(parts, running(sizes, lambda a, b: a + b), lambda p, at: p.withField("offset", at))
+        return F.transform(with_offset, place)
+
+    values, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    return bound(bound(F.struct(values.alias("values"), between.alias("between")), parts), placed)
 
 
 def spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind: array of (kind, start, end, score)."""
 
     def scored(match: Column) -> Column:
-        around = F.substring(
-            text, F.greatest(match["start"] - CONTEXT_CHARS, F.lit(0)) + 1, match["end"] - match["start"] + 2 * CONTEXT_CHARS
-        )
-        near = F.lower(around).rlike(kind.context)
+        near = F.lower(match["around"]).rlike(kind.context)
         return F.struct(
             F.lit(kind.name).alias("kind"),
             match["start"].alias("start"),
@@ -164,23 +215,39 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
 
 
 def masked(text: Column, found: Column) -> Column:
-    """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
-    ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-
-    def add(state: Column, span: Column) -> Column:
-        at, parts = state["at"], state["parts"]
-        between = F.substring(text, at + 1, span["start"] - at)
-        more = F.concat(parts, F.array(between, F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))))
-        return F.struct(
-            F.greatest(at, span["end"]).alias("at"), F.when(span["start"] >= at, more).otherwise(parts).alias("parts")
-        )
+    """``text`` with each span replaced by its kind in brackets; overlapping spans become one.
 
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    The text is masked in blocks of ``BLOCK`` characters, because cutting a piece out of a text reads it from
+    the start.  The label stands in the block where its span starts.
+    """
 
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
+    def with_reach(spans: Column) -> Column:
+        """Each span with ``at``, up to where the spans before it reach."""
+        reach = running(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+        return F.zip_with(spans, reach, lambda s, at: s.withField("at", at))
+
+    def masked_block(block: Column, low: Column, spans: Column) -> Column:
+        def piece(span: Column) -> Column:
+            at = F.greatest(span["at"], low)
+            label = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= at, F.concat(F.substring(block, at - low + 1, span["start"] - at), label))
+
+        here = F.filter(spans, lambda s: (s["end"] > low) & (s["start"] < low + BLOCK))
+        return bound(
+            here,
+            lambda h: F.concat(
+                F.array_join(F.transform(h, piece), ""),
+                F.substring(block, F.coalesce(F.array_max(F.transform(h, lambda s: s["end"])), low) - low + 1, F.lit(BLOCK)),
+            ),
+        )
 
-    return F.when(F.size(found) > 0, F.aggregate(ordered, state, add, finish)).otherwise(text)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    whole = bound(
+        bound(ordered, with_reach),
+        lambda spans: F.array_join(F.transform(blocks, lambda block, i: masked_block(block, i * BLOCK, spans)), ""),
+    )
+    return F.when(F.size(found) > 0, whole).otherwise(text)
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:

@@ -124,6 +124,14 @@ def test_personal_data_positions_and_masking(documents):
     assert clean[1].n_chars == len(clean[1].text) and clean[900].text is None and clean[3].text == bare
 
 
+def test_long_texts_are_masked_like_short_ones(documents):
+    # Made-up addresses; the second kind overlaps the first.
+    part = "é mail a.b@c.example, host 192.0.2.7 or x@10.0.0.1 and "
+    row = personal.mask_personal_data(documents([(1, part * 2000)])).first()
+    assert row.text == "é mail [EMAIL], host [IP] or [EMAIL] and " * 2000
+    assert row.n_chars == len(row.text)
+
+
 def tokens(text):
     low = "".join(c.lower() if c.isascii() else c for c in text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", low)
