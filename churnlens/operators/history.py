@@ -11,33 +11,47 @@ from churnlens.operators import validation
 from churnlens.sources.schemas import EXTRACT_SCHEMA
 
 
-def status_history(extract: DataFrame) -> DataFrame:
-    """One row per period in which a customer kept one status.
+def status_sightings(extract: DataFrame) -> DataFrame:
+    """Distinct (id, load time, status) triples of the accepted extract rows."""
+    return validation.accepted_rows(extract).select("customer_id", "loaded_at", "customer_status").distinct()
+
+
+def with_periods(sightings: DataFrame) -> DataFrame:
+    """Mark the sightings that start a period, and when it ends.
 
-    Built from accepted extract rows, identical rows once.  A period starts at a
-    customer's first row and wherever the status changes (NULL equal to NULL).
-    Customers with two rows at one ``loaded_at`` but different statuses are left
-    out.  Only (id, load time, status) triples are windowed, so a customer's
-    window holds at most one row per load.
+    A period starts at a customer's first sighting and wherever the status changes (NULL equal to
+    NULL).  Customers seen with two statuses at one ``loaded_at`` have no periods.  A customer's
+    window holds at most one row per load and status.
     """
-    states = validation.accepted_rows(extract).select("customer_id", "loaded_at", "customer_status").distinct()
-    per_load = Window.partitionBy("customer_id", "loaded_at")
-    clean = (
-        states.withColumn("_states", F.count(F.lit(1)).over(per_load))
-        .withColumn("_bad", F.max("_states").over(Window.partitionBy("customer_id")))
-        .filter(F.col("_bad") == 1)
-        .drop("_states", "_bad")
-    )
-    by_time = Window.partitionBy("customer_id").orderBy("loaded_at")
-    starts = clean.withColumn("_prev", F.lag(F.struct("customer_status")).over(by_time)).filter(
-        F.col("_prev").isNull() | ~F.col("_prev.customer_status").eqNullSafe(F.col("customer_status"))
+    customer = Window.partitionBy("customer_id")
+    by_time = customer.orderBy("loaded_at")
+    later = customer.orderBy(F.desc("loaded_at")).rowsBetween(Window.unboundedPreceding, -1)
+    last = F.lag(F.struct("loaded_at", "customer_status")).over(by_time)
+    changed = F.col("_last").isNull() | ~F.col("_last.customer_status").eqNullSafe(F.col("customer_status"))
+    clashes = F.coalesce(F.col("_last.loaded_at") == F.col("loaded_at"), F.lit(False))
+    return (
+        sightings.withColumn("_last", last)
+        .withColumn("_clashes", F.max(clashes).over(customer))
+        .withColumn("starts", changed & ~F.col("_clashes"))
+        .withColumn("valid_to", F.min(F.when(F.col("starts"), F.col("loaded_at"))).over(later))
+        .drop("_last", "_clashes")
     )
-    return starts.select(
+
+
+def periods(marked: DataFrame) -> DataFrame:
+    """One row per period in which a customer kept one status."""
+    return marked.filter("starts").select(
         "customer_id",
         F.col("loaded_at").alias("valid_from"),
         "customer_status",
-        F.lead("loaded_at").over(by_time).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
+        "valid_to",
+        F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+def status_history(extract: DataFrame) -> DataFrame:
+    """The status periods that the rows of ``extract`` give by themselves."""
+    return periods(with_periods(status_sightings(extract)))
 
 
 def status_transitions(history: DataFrame) -> DataFrame:

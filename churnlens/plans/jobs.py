@@ -325,7 +325,9 @@ def current_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.status_history(extract(spark, data_dir))
+    """Merge the folder's extract into its written status history and return the periods."""
+    path = table_location(spark, f"status_history/{pipeline.namespace(data_dir)}")
+    return pipeline.merge_status_history(extract(spark, data_dir), path)
 
 
 def status_transition_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import bands
-from churnlens.operators import enrich, ordering, rankings, reports, validation
+from churnlens.operators import enrich, history, ordering, rankings, reports, validation
 from churnlens.operators.rankings import CHARGE_DESC, REVENUE_DESC, TENURE_DESC, prepared
 from churnlens.plans import state
 from churnlens.sources.schemas import SERVICE_COLUMNS
@@ -217,6 +217,28 @@ def incremental_customer_table(spark: SparkSession, source: str, keep_source: bo
     return state.customers_from_state(state.read_buckets(spark, f"{root}/customer_state"), keep_source)
 
 
+def merge_status_history(extract: DataFrame, path: str, buckets: int = state.DEFAULT_BUCKETS) -> DataFrame:
+    """Merge the extract's new status sightings into the history table at ``path`` and return its periods.
+
+    A new status closes the customer's current period.  The table keeps every sighting, so extracts
+    may come in any order or repeatedly and give the same periods as all of them at once.  Only
+    buckets with new sightings are written.
+    """
+    spark = extract.sparkSession
+    keys = ["customer_id", "loaded_at", "customer_status"]
+    new = history.status_sightings(extract).withColumn(state.BUCKET, state.key_bucket(buckets=buckets))
+    if state.is_written(spark, path):
+        old = state.read_buckets(spark, path).select(*keys, state.BUCKET)
+        known = old.select(*[F.col(c).alias(f"_{c}") for c in keys])
+        new = checkpointed(new.join(known, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left_anti"))
+        touched = [row[0] for row in new.select(state.BUCKET).distinct().collect()]
+        if not touched:
+            return history.periods(state.read_buckets(spark, path))
+        new = old.filter(F.col(state.BUCKET).isin(touched)).unionByName(new)
+    state.replace_buckets(history.with_periods(new), path)
+    return history.periods(state.read_buckets(spark, path))
+
+
 # Event changes merged into the stored customer table.
 
 
