@@ -7,10 +7,12 @@ places where the window could start, and there the other words are compared.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import sendable
+from churnlens.llm.tables import BROADCAST_BYTES, sendable, sendable_blocks
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -54,23 +56,32 @@ def anchors(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 2) -> DataFrame:
+def find_passages(
+    docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 2, block_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Windows of the items that occur in the documents.
 
     An item shorter than ``window_words`` is one window.  Returns one row per text, item and
     place: ``key``, ``item_id``, ``start`` and ``end`` in the document's words, and ``exact``.  Places that are
     not exact hold all words of the window in any order, with at most ``slop`` words more on either
     side.  Texts without a match have no row.
+
+    Postings carry the words of their text, so they are never shuffled: the windows are sent to
+    them, and more than ``block_bytes`` of windows in several blocks.
     """
-    sought = sendable(anchors(docs, items, window_words))
     texts = docs.select(text_key(F.col("text")).alias("key"), words_of(F.col("text")).alias("doc"))
     postings = texts.select("key", "doc", F.posexplode_outer("doc").alias("at", "term"))
     start, n, window = F.col("at") - F.col("offset"), F.size("window"), F.col("window")
     exact = (start >= 0) & (F.slice("doc", F.greatest(start, F.lit(0)) + 1, n) == window)
     around = F.slice("doc", F.greatest(start - slop, F.lit(0)) + 1, n + 2 * slop)
     matched = exact | (F.size(F.array_except(window, around)) == 0) if slop else exact
-    found = postings.join(sought, (postings.term == sought.term) & matched)
-    return found.select("key", "item_id", start.alias("start"), (start + n).alias("end"), exact.alias("exact")).distinct()
+    found = [
+        postings.join(sought, (postings.term == sought.term) & matched).select(
+            "key", "item_id", start.alias("start"), (start + n).alias("end"), exact.alias("exact")
+        )
+        for sought in sendable_blocks(anchors(docs, items, window_words), block_bytes)
+    ]
+    return reduce(DataFrame.unionByName, found).distinct()
 
 
 def covered(intervals: Column) -> Column:

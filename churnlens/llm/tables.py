@@ -15,6 +15,17 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def size_of(table: DataFrame) -> int:
+    """Estimated bytes of a table's rows in memory."""
+    width = sum(
+        (F.coalesce(F.length(F.col(name).cast("binary")), F.lit(0)) if kind == "string" else F.lit(16))
+        if not kind.startswith("array<string>")
+        else F.coalesce(F.octet_length(F.array_join(name, "")) + 24 * F.size(name), F.lit(0))
+        for name, kind in table.dtypes
+    )
+    return table.agg(F.sum(width + F.lit(32))).first()[0] or 0
+
+
 def sendable(small: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     """``small``, marked for broadcast only if its measured size is within ``limit``.
 
@@ -22,12 +33,20 @@ def sendable(small: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     Beyond the limit it stays an ordinary table and joins shuffle it.
     """
     small = checkpointed(small)
-    width = sum(
-        (F.coalesce(F.length(F.col(name).cast("binary")), F.lit(0)) if kind == "string" else F.lit(16))
-        for name, kind in small.dtypes
-    )
-    size = small.agg(F.sum(width + F.lit(32))).first()[0] or 0
-    return F.broadcast(small) if size <= limit else small
+    return F.broadcast(small) if size_of(small) <= limit else small
+
+
+def sendable_blocks(table: DataFrame, limit: int = BROADCAST_BYTES) -> list[DataFrame]:
+    """Distinct rows of ``table`` in blocks that are each small enough for broadcast.
+
+    For joins whose other side must not be shuffled: it is read once for each block.
+    """
+    table = checkpointed(table.distinct())
+    blocks = 1 + 2 * size_of(table) // limit
+    if blocks == 1:
+        return [F.broadcast(table)]
+    block = F.pmod(F.xxhash64(*table.columns), F.lit(blocks))
+    return [F.broadcast(table.where(block == i)) for i in range(blocks)]
 
 
 def connected_components(links: DataFrame) -> DataFrame:

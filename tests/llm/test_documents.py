@@ -165,6 +165,15 @@ def test_contamination_matches_brute_force(spark, documents):
     assert contamination.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_large_benchmarks_are_searched_in_blocks(spark, documents):
+    bench = spark.createDataFrame([(i, prose(i, 25)) for i in range(1, 9)], "item_id long, text string")
+    docs = documents([(i, prose(i, 60)) for i in range(1, 12)] + ODD)
+    whole = contamination.find_passages(docs, bench)
+    blocks = contamination.find_passages(docs, bench, block_bytes=16_000)
+    assert sorted(map(str, blocks.collect())) == sorted(map(str, whole.collect()))
+    assert {r.item_id for r in blocks.collect()} == set(range(1, 9))
+
+
 def test_proximity_match_in_another_order(spark, documents):
     words = [f"word{c}" for c in "abcdefghij"]
     shuffled = words[:4] + ["extra"] + words[4:][::-1]
