@@ -65,6 +65,7 @@ class Kind:
     """A kind of personal data.  ``hint`` is a cheap pattern without which the text holds no match.
 
     A confirmed match scores ``score``, and 0.4 more with one of the ``context`` words nearby.
+    ``group`` is the group of the pattern that holds the value.
     """
 
     name: str
@@ -73,11 +74,47 @@ class Kind:
     confirm: Callable[[Column], Column]
     score: float
     context: str
+    group: int = 0
 
 
 LOCAL = "A-Za-z0-9._%+-"
 #: A whole run of 13 to 19 digits with single blanks or hyphens between them.
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])"
+#: Characters of an international account number by country, without blanks.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def account_pattern() -> str:
+    """An account number of its country's length; of other countries, the longest run of whole words.
+
+    Only the first four characters are passed over, so that a code which looks like the beginning of a number
+    does not hide the number after it.  Group 1 is the whole number.
+    """
+    known = [f"(?:{codes.replace(' ', '|')})..(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_LENGTHS.items()]
+    other = f"(?!{'|'.join(ACCOUNT_LENGTHS.values()).replace(' ', '|')})....(?: ?[A-Z0-9]){{11,30}}"
+    whole = "|".join([*known, other])
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{whole})(?![A-Za-z0-9])))[A-Z0-9]{{4}}"
+
+
 #: Where a run of the characters may begin: after another character, or where the last match ended.
 #: Matching from inside a run finds nothing new and would take quadratic time on long runs.
 KINDS = (
@@ -101,11 +138,12 @@ KINDS = (
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", phone_length, 0.6, "phone|call|tel|mobile|fax"),
     Kind(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+        account_pattern(),
         "[A-Z]{2}[0-9]{2}",
         mod_97,
         0.8,
         "iban|account|bank|konto|compte|cuenta",
+        group=1,
     ),
     Kind(
         "ssn",
@@ -151,39 +189,49 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return bound(values, by_runs)
 
 
-def matches(text: Column, pattern: str) -> Column:
+def matches(text: Column, pattern: str, group: int = 0) -> Column:
     """Non-overlapping matches from the left: array of (start, end, value, around), in code points, end exclusive.
 
+    The value is the ``group`` of the match.  It begins where the match does and may reach beyond it, also into the next.
+
     ``around`` holds the match with ``CONTEXT_CHARS`` characters on either side, but no more than one
     match before it and none after it.
     """
 
     def parts(found: Column) -> Column:
-        n = F.size(found["values"])
+        n = F.size(found["matched"])
         before, after = F.slice(found["between"], F.lit(1), n), F.slice(found["between"], F.lit(2), n)
-        return F.arrays_zip(found["values"].alias("value"), before.alias("before"), after.alias("after"))
+        values = found["values" if group else "matched"]
+        return F.arrays_zip(
+            found["matched"].alias("matched"), values.alias("value"), before.alias("before"), after.alias("after")
+        )
 
     def placed(parts: Column) -> Column:
-        sizes = F.transform(parts, lambda p: F.length(p["before"]) + F.length(p["value"]))
+        sizes = F.transform(parts, lambda p: F.length(p["before"]) + F.length(p["matched"]))
 
         def place(part: Column, i: Column) -> Column:
             last = F.get(parts, i - 1)
-            before = F.concat_ws("", last["before"], last["value"], part["before"])
+            before = F.concat_ws("", last["before"], last["matched"], part["before"])
             start = part["offset"] + F.length(part["before"])
+            beyond = F.length(part["value"]) - F.length(part["matched"])
             return F.struct(
                 start.alias("start"),
                 (start + F.length(part["value"])).alias("end"),
                 part["value"].alias("value"),
                 F.concat(
-                    F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS), part["value"], F.substring(part["after"], 1, CONTEXT_CHARS)
+                    F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS),
+                    part["matched"],
+                    F.substring(part["after"], F.lit(1), beyond + CONTEXT_CHARS),
                 ).alias("around"),
             )
 
         with_offset = F.zip_with(parts, running(sizes, lambda a, b: a + b), lambda p, at: p.withField("offset", at))
         return F.transform(with_offset, place)
 
-    values, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    return bound(bound(F.struct(values.alias("values"), between.alias("between")), parts), placed)
+    found = [F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("matched"), F.split(text, pattern, -1).alias("between")]
+    if group:
+        found.append(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("values"))
+    return bound(bound(F.struct(*found), parts), placed)
 
 
 def spans(text: Column, kind: Kind) -> Column:
@@ -198,7 +246,7 @@ def spans(text: Column, kind: Kind) -> Column:
             F.round(F.lit(kind.score) + F.when(near, 0.4).otherwise(0.0), 1).alias("score"),
         )
 
-    confirmed = F.filter(matches(text, kind.pattern), lambda m: kind.confirm(m["value"]))
+    confirmed = F.filter(matches(text, kind.pattern, kind.group), lambda m: kind.confirm(m["value"]))
     likely = F.filter(F.transform(confirmed, scored), lambda s: s["score"] >= LEAST_SCORE)
     none = F.array().cast("array<struct<kind:string,start:int,end:int,score:double>>")
     return F.when(text.rlike(kind.hint), likely).otherwise(none)

@@ -124,6 +124,18 @@ def test_personal_data_positions_and_masking(documents):
     assert clean[1].n_chars == len(clean[1].text) and clean[900].text is None and clean[3].text == bare
 
 
+def test_account_numbers_end_where_their_country_says(documents):
+    # Made-up texts around the example numbers of the account number standard.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19"
+    around = [("", " Please pay"), ("", " BIC COBADEFFXXX"), ("", " 100 EUR"), ("é ref AB12 CODE ", " A"), ("SE13 3456 ", "")]
+    rows = [(i, before + german + after) for i, (before, after) in enumerate(around)]
+    rows += [(10, f"{german} {british} {german.replace(' ', '')} OK"), (11, f"{german}1 and {german} x"), (12, german[:-1] + "1 EUR")]
+    clean = by_id(personal.mask_personal_data(documents(rows)))
+    assert [clean[i].text for i in range(len(around))] == [f"{before}[IBAN]{after}" for before, after in around]
+    assert clean[10].text == "[IBAN] [IBAN] [IBAN] OK"
+    assert clean[11].text == f"{german}1 and [IBAN] x" and clean[12].text == rows[-1][1]
+
+
 def test_long_texts_are_masked_like_short_ones(documents):
     # Made-up addresses; the second kind overlaps the first.
     part = "é mail a.b@c.example, host 192.0.2.7 or x@10.0.0.1 and "
