@@ -1,7 +1,7 @@
 """Line-first cleaning: judge every line, drop the failing ones, then judge what is left.
 
 Lines fail for three reasons: symbols or shouting punctuation make up much of the line,
-separators show that it is a menu, or it is a known boilerplate phrase.  A document is kept
+close separators show that it is a menu, or it is a known boilerplate phrase.  A document is kept
 if its whole text has enough words that are not repetition, and cleaning leaves most of it.
 """
 
@@ -19,6 +19,8 @@ SYMBOLS = "#*$%&|<>"
 #: Characters that structure prose sparingly and junk densely.
 PUNCTUATION = b"!#$%&*+/<=>?@[\\]^_`{|}~"
 SEPARATORS = (" | ", " > ", " » ", " • ", " · ", " :: ")
+#: Characters a separator in a menu, at most.  Characters, because not every script puts blanks between words.
+MENU_ENTRY = 50
 #: Phrases of page furniture, lower case.
 BOILERPLATE = (
     "accept all cookies",
@@ -61,7 +63,8 @@ def line_fails(line: str) -> str | None:
     marks = len(raw) - len(raw.translate(None, PUNCTUATION))
     if marks >= 4 and 8 * marks > len(raw):
         return "punctuation"
-    if sum(line.count(s) for s in SEPARATORS) >= 3:
+    separators = sum(line.count(s) for s in SEPARATORS)
+    if separators >= 3 and len(line) <= MENU_ENTRY * separators:
         return "navigation"
     if len(line) < 200:
         lower = line.lower()

@@ -32,6 +32,13 @@ def test_quality_counts_and_verdicts(documents):
     assert got[904].n_words == 2 and got[904].word_chars == 7
 
 
+def test_long_line_with_a_few_separators_is_no_menu(documents):
+    line = " · ".join(prose(seed, 500).replace("\n", "") for seed in range(4))
+    menu = "Terms and conditions > Contact our team > Latest company news > Help"
+    kept = by_id(quality.keep_good_documents(documents([(1, line), (2, f"{menu}\n{line}")])))
+    assert kept[1].text == kept[2].text == line
+
+
 def test_quality_stage_keeps_columns(documents):
     docs = documents([(1, prose(1, 200)), (2, "short")] + ODD)
     kept = quality.keep_good_documents(docs)
