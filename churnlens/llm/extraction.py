@@ -1,6 +1,7 @@
 """Main text of web pages, by the container that the pages of a host agree on.
 
-Each page scores its containers by the prose directly inside them.  The best container is
+Each page scores its containers by the prose inside them, which counts a little less at each level
+further out, so that the element around all sections of an article wins.  The best container is
 written as a path of tags and classes, with numbers taken out, and votes for its host.  Every
 page is then read again through the path that won, so a page with a short article or a long
 notice still yields the same part of the layout as its neighbours.
@@ -34,6 +35,11 @@ BLOCKS = frozenset(
     "thead tr ul".split()
 )
 CONTAINERS = frozenset("article div main section td".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that show where the article is.
+SIGNS = frozenset("article main h1".split())
+#: Part of a container's score that the next container around it gets.
+PASSED_ON = 0.9
 #: Optional in HTML, so paths leave them out.
 IMPLIED = frozenset({"html", "body"})
 #: Elements that never hold the article.
@@ -59,33 +65,70 @@ Block = tuple[str, tuple[str, ...], bool, int]
 
 
 def step(tag: str, attributes: str) -> tuple[str, bool]:
-    """Path step of an element, and whether it is page furniture."""
+    """Path step of an element, and whether its names are those of page furniture."""
     names = [a or b or c for _, a, b, c in CLASS.findall(attributes)] if attributes else []
     words = {w for name in names for w in re.split(r"[^a-z]+", name.lower()) if w}
     classes = sorted({re.sub(r"\d+", "", w) for name in names for w in name.lower().split()} - {""})
-    return ".".join([tag, *classes]), tag in FURNITURE or bool(words & FURNITURE_WORDS)
+    return ".".join([tag, *classes]), bool(words & FURNITURE_WORDS)
 
 
-def blocks(html: str) -> Iterator[Block]:
+def prose(text: str, links: int) -> int:
+    """Characters of a block less its link text, which counts twice."""
+    return max(0, len(text) - 2 * links)
+
+
+def wrappers(found: list[tuple[Block, tuple[int, ...]]], signed: set[int], nested: set[int]) -> set[int]:
+    """Elements with names of furniture that are wrapped around the article, as in ``with-sidebar``.
+
+    They hold most of the page's paragraphs, and an element that shows where the article is.  Without one they
+    must hold all paragraphs, in containers of their own: long comments may outweigh the article above them.
+    """
+    inside: dict[int, int] = {}
+    total = 0
+    for (text, path, furniture, links), named in found:
+        if not furniture and not (path and path[-1].partition(".")[0] in HEADINGS):
+            total += prose(text, links)
+            for i in named:
+                inside[i] = inside.get(i, 0) + prose(text, links)
+    return {i for i, n in inside.items() if 2 * n > total and (i in signed or n == total and i in nested)}
+
+
+def blocks(html: str) -> list[Block]:
     """Text blocks in page order: text, path of the open elements, in furniture or not, link characters."""
-    stack: list[tuple[str, str, bool]] = []
+    signed: set[int] = set()
+    nested: set[int] = set()
+    found = list(named_blocks(html, signed, nested))
+    if not any(named for _, named in found):
+        return [block for block, _ in found]
+    around = wrappers(found, signed, nested)
+    return [(text, path, furniture or not around.issuperset(named), links) for (text, path, furniture, links), named in found]
+
+
+def named_blocks(html: str, signed: set[int], nested: set[int]) -> Iterator[tuple[Block, tuple[int, ...]]]:
+    """Blocks that are furniture by their tags alone, with the numbers of the open elements that have names of furniture.
+
+    Adds to ``signed`` those of these elements that hold one of ``SIGNS``, and to ``nested`` those that hold a container.
+    """
+    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    count = 0
     text: list[str] = []
     links = 0
 
-    def block() -> Iterator[Block]:
+    def block() -> Iterator[tuple[Block, tuple[int, ...]]]:
         nonlocal links
         if text:
             joined = " ".join("".join(text).split())
             text.clear()
             if joined:
-                yield joined, tuple(s for _, s, _ in stack), bool(stack) and stack[-1][2], links
+                furniture, named = stack[-1][2:] if stack else (False, ())
+                yield (joined, tuple(s for _, s, _, _ in stack), furniture, links), named
         links = 0
 
     def add(piece: str) -> None:
         nonlocal links
         if piece:
             text.append(unescape(piece))
-            if any(tag == "a" for tag, _, _ in stack):
+            if any(tag == "a" for tag, *_ in stack):
                 links += len(piece)
 
     end = 0
@@ -112,33 +155,46 @@ def blocks(html: str) -> Iterator[Block]:
             if stack[i][0] in SCOPES:
                 break
         if tag not in VOID | IMPLIED and not token["attributes"].endswith("/"):
-            name, furniture = step(tag, token["attributes"])
-            stack.append((tag, name, furniture or bool(stack) and stack[-1][2]))
+            name, like_furniture = step(tag, token["attributes"])
+            furniture, named = stack[-1][2:] if stack else (False, ())
+            furniture = furniture or tag in FURNITURE
+            if like_furniture:
+                named = (*named, count)
+                count += 1
+            elif named and not furniture:
+                if tag in SIGNS:
+                    signed.update(named)
+                if tag in CONTAINERS:
+                    nested.update(named)
+            stack.append((tag, name, furniture, named))
     add(html[end:])
     yield from block()
 
 
-def container(path: tuple[str, ...]) -> str:
-    """Path down to the innermost element that can hold an article."""
-    for depth in range(len(path), 0, -1):
-        if path[depth - 1].partition(".")[0] in CONTAINERS:
-            return "/".join(path[:depth])
-    return ""
+def containers(path: tuple[str, ...]) -> list[str]:
+    """Paths of the elements that can hold the article, from the inside out; an ``article`` is never divided."""
+    tags = [name.partition(".")[0] for name in path]
+    innermost = tags.index("article") + 1 if "article" in tags else len(path)
+    return ["/".join(path[:depth]) for depth in range(innermost, 0, -1) if tags[depth - 1] in CONTAINERS] + [""]
 
 
 def best_container(found: list[Block]) -> tuple[str, int]:
-    """Container with the most prose directly inside it; its score is the prose less the link text."""
-    scores: dict[str, int] = {}
+    """Container with the highest score: its prose, less for each container in between."""
+    amounts: dict[tuple[str, ...], int] = {}
     for text, path, furniture, links in found:
         if not furniture:
-            place = container(path)
-            scores[place] = scores.get(place, 0) + max(0, len(text) - 2 * links)
-    return max(scores.items(), key=lambda item: (item[1], item[0]), default=("", 0))
+            amounts[path] = amounts.get(path, 0) + prose(text, links)
+    scores: dict[str, float] = {}
+    for path, amount in amounts.items():
+        for level, place in enumerate(containers(path)):
+            scores[place] = scores.get(place, 0) + amount * PASSED_ON**level
+    place, score = max(scores.items(), key=lambda item: (item[1], item[0]), default=("", 0))
+    return place, round(score)
 
 
 def main_text(html: str | None, host_path: str | None) -> str:
     """Text under ``host_path``, or under the page's own best container if the page lacks that path."""
-    found = list(blocks(html or ""))
+    found = blocks(html or "")
     inside = []
     for path in (host_path, best_container(found)[0]):
         if path is not None and not inside:
@@ -162,7 +218,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            best = [best_container(list(blocks(html or ""))) for html in batch.column(1).to_pylist()]
+            best = [best_container(blocks(html or "")) for html in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([p for p, _ in best], pa.string()), pa.array([s for _, s in best], pa.int64())],
                 names=["host", "path", "score"],

@@ -31,6 +31,25 @@ def test_extraction_follows_the_host_layout(spark):
     assert extraction.extract_pages(pages.limit(0)).count() == 0
 
 
+def test_extraction_keeps_all_sections_of_an_article(spark):
+    parts = "<h1>Head</h1><{0} class=intro><p>Short intro.</p></{0}><{0} class=body><p>" + "Long body. " * 9 + "</p></{0}>"
+    whole = "Head\nShort intro.\n" + ("Long body. " * 9).strip()
+    aside = "<div class=sidebar><p>Other things.</p></div>"
+    comments = "<div id=comments><div><p>" + "A reader says more than the article. " * 9 + "</p></div></div>"
+    bodies = [
+        f"<article>{parts.format('section')}</article>",
+        f"<div class=post>{parts.format('div')}</div>",
+        f"<div class='with-sidebar'><article>{parts.format('section')}</article>{aside}</div><p>Imprint</p>",
+        f"<div class='with-comments'><div class=post>{parts.format('div')}</div>{aside}</div>",
+        f"<article>{parts.format('section')}{comments}</article>",
+        f"<div class=post>{parts.format('div')}</div>{comments}",
+    ]
+    rows = [(i, f"http://h{i}.example/", f"<body><nav>Menu</nav>{body}</body>") for i, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extraction.extract_pages(pages).collect()}
+    assert got == dict.fromkeys(range(len(bodies)), whole)
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(i, f"http://a.example/{i}\r\nX: é", page(i % 5)) for i in range(40)]
     rows += [(90, None, None), (91, "http://e.example/", ""), (None, "http://n.example/", page(77)), (92, "u", "x" * 300_000)]
