@@ -63,8 +63,9 @@ def find_passages(
 
     An item shorter than ``window_words`` is one window.  Returns one row per text, item and
     place: ``key``, ``item_id``, ``start`` and ``end`` in the document's words, and ``exact``.  Places that are
-    not exact hold all words of the window in any order, with at most ``slop`` words more on either
-    side.  Texts without a match have no row.
+    not exact hold all words of the window in any order, each less than the window's length and ``slop`` words
+    away from the rarest, and no exact occurrence of it.  With a ``slop`` of 0 only exact places are returned.  Texts without
+    a match have no row.
 
     Postings carry the words of their text, so they are never shuffled: the windows are sent to
     them, and more than ``block_bytes`` of windows in several blocks.
@@ -73,11 +74,23 @@ def find_passages(
     postings = texts.select("key", "doc", F.posexplode_outer("doc").alias("at", "term"))
     start, n, window = F.col("at") - F.col("offset"), F.size("window"), F.col("window")
     exact = (start >= 0) & (F.slice("doc", F.greatest(start, F.lit(0)) + 1, n) == window)
-    around = F.slice("doc", F.greatest(start - slop, F.lit(0)) + 1, n + 2 * slop)
-    matched = exact | (F.size(F.array_except(window, around)) == 0) if slop else exact
+    # The rarest word may stand at either end of the passage.
+    reach = n + slop
+    first = F.greatest(F.col("at") - reach + 1, F.lit(0))
+    around = F.slice("doc", first + 1, F.col("at") - first + reach)
+
+    def spelled(words: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
+
+    near = (F.size(F.array_except(window, around)) == 0) & ~F.contains(spelled(around), spelled(window))
+    matched = exact | near if slop else exact
     found = [
         postings.join(sought, (postings.term == sought.term) & matched).select(
-            "key", "item_id", start.alias("start"), (start + n).alias("end"), exact.alias("exact")
+            "key",
+            "item_id",
+            F.when(exact, start).otherwise(first).alias("start"),
+            F.when(exact, start + n).otherwise(F.least(F.col("at") + reach, F.size("doc"))).alias("end"),
+            exact.alias("exact"),
         )
         for sought in sendable_blocks(anchors(docs, items, window_words), block_bytes)
     ]

@@ -201,6 +201,18 @@ def test_proximity_match_in_another_order(spark, documents):
     assert row.n_hit == 0 and row.n_near > 0
 
 
+def test_proximity_match_with_the_rarest_word_at_the_other_end(spark, documents):
+    words = [f"word{c}" for c in "abcdefghij"]
+    bench = spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")
+    around = [f"other{i}" for i in range(20)]
+    for rarest, moved in ((words[0], words[1:] + words[:1]), (words[-1], words[-1:] + words[:-1])):
+        rest = [w for w in words if w != rarest]
+        far = [*rest, *around, rarest]
+        rows = [(1, around + moved + around), (2, rest * 3), (3, far), (4, [*words, rarest])]
+        got = by_id(contamination.contamination(documents([(i, " ".join(w)) for i, w in rows]), bench))
+        assert {i: (r.n_hit, r.n_near) for i, r in got.items()} == {1: (0, 1), 2: (0, 0), 3: (0, 0), 4: (10, 0)}
+
+
 def test_mixture_meets_budgets_and_passes_on_shortages(spark):
     rows = []
     for lang, source, count in (("en", "a", 300), ("en", "b", 20), ("de", "a", 100), (None, "c", 100)):
