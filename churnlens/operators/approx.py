@@ -14,8 +14,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.operators.ordering import order_rows
-from churnlens.operators.rankings import REVENUE_DESC, TOP_TILES
+from churnlens.operators import ranking_sql
+from churnlens.operators.rankings import TOP_TILES, run_over
 from churnlens.storage import checkpointed
 
 DECILE_FRACTIONS = [round(0.1 * i, 1) for i in range(1, 10)]
@@ -37,7 +37,7 @@ def approx_revenue_deciles(cust: DataFrame, accuracy: int = SKETCH_ACCURACY) ->
     return sketch.select(F.inline(pairs))
 
 
-def approx_top_revenue_drivers(cust: DataFrame, accuracy: int = SKETCH_ACCURACY, **order_opts) -> DataFrame:
+def approx_top_revenue_drivers(cust: DataFrame, accuracy: int = SKETCH_ACCURACY) -> DataFrame:
     """About the top fifth of customers by revenue (descending, NULL first, ties by id).
 
     The cut is a revenue threshold read from a sketch, so no global sort runs.
@@ -61,5 +61,6 @@ def approx_top_revenue_drivers(cust: DataFrame, accuracy: int = SKETCH_ACCURACY,
         above = k + int(base.agg(F.count_if(F.col("total_revenue") > t)).first()[0])
         kept = base.filter(null_rev | (F.col("total_revenue") > t))
         ties, take = base.filter(F.col("total_revenue") == t), max(0, target - above)
-    ordered = order_rows(ties, [REVENUE_DESC], position="_tie_pos", max_position=take, **order_opts)
-    return kept.unionByName(ordered.filter(F.col("_tie_pos") <= take).drop("_tie_pos"))
+    if take == 0:
+        return kept
+    return kept.unionByName(run_over(ranking_sql.first_customers("{customers}", ranking_sql.REVENUE_DESC, take), ties))

@@ -1,160 +1,71 @@
 """Per-customer rankings: top revenue drivers, revenue trends, risk and value scores.
 
-All orderings over the whole customer table go through
-:func:`churnlens.operators.ordering.order_rows`, which keeps them parallel at any
-size.  Ties are broken by ``customer_id`` wherever a row number or tile is taken,
-so results are the same on every run; ranks keep equal values tied.
+The rankings are the SQL statements of :mod:`churnlens.operators.ranking_sql`, which stay parallel
+at any size and also define the database's live views.  Here they run over a checkpoint of the
+columns they need, because they read their input several times.  Ties are broken by ``customer_id``
+wherever a position or tile is taken, so results are the same on every run; ranks keep equal values tied.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.functions import bands
 from churnlens.functions.exact import churn_rate, churned_count, money_share, money_sum
-from churnlens.functions.sortkeys import SortKey
-from churnlens.operators.ordering import order_rows
+from churnlens.operators import ranking_sql
 from churnlens.storage import checkpointed
 
-REVENUE_DESC = SortKey("total_revenue", descending=True, nulls_first=True)
-REVENUE_ASC = SortKey("total_revenue", descending=False, nulls_first=False)
-TENURE_ASC = SortKey("tenure_in_months", descending=False, nulls_first=False)
-TENURE_DESC = SortKey("tenure_in_months", descending=True, nulls_first=True)
-CHARGE_DESC = SortKey("monthly_charge", descending=True, nulls_first=True)
 TOP_TILES = 5
 
 
-def prepared(df: DataFrame) -> tuple[DataFrame, int]:
-    """``df``, checkpointed, and its row count.
+def run_over(statement: str, customers: DataFrame) -> DataFrame:
+    """Run a ranking written for the relation ``{customers}`` over a checkpoint of ``customers``."""
+    return customers.sparkSession.sql(statement, customers=checkpointed(customers))
 
-    Orderings read their input more than once (count, sample, windows); a checkpoint
-    makes those reads cheap and stable.
-    """
-    df = checkpointed(df)
-    return df, df.count()
+
+def with_tiles(cust: DataFrame, tiles: Mapping[str, tuple[str, int]]) -> DataFrame:
+    """Add a tile number per name, each from an order (see :mod:`ranking_sql`) and a number of tiles."""
+    return run_over(ranking_sql.with_tiles("{customers}", tiles), cust)
 
 
-def top_revenue_drivers(cust: DataFrame, tiles: int = TOP_TILES, **order_opts) -> DataFrame:
+def top_revenue_drivers(cust: DataFrame, tiles: int = TOP_TILES) -> DataFrame:
     """The first of ``tiles`` tiles by revenue (descending, NULL first, ties by id)."""
-    base, n = prepared(
-        cust.select(
-            "customer_id", "total_revenue", "customer_status", "state", "contract", "monthly_charge", "tenure_in_months"
-        ))
-    keep = math.ceil(n / tiles)
-    ranked = order_rows(base, [REVENUE_DESC], position="_top_pos", n_rows=n, max_position=keep, **order_opts)
-    return ranked.filter(F.col("_top_pos") <= keep).orderBy("_top_pos").drop("_top_pos")
+    columns = "customer_id total_revenue customer_status state contract monthly_charge tenure_in_months"
+    return run_over(ranking_sql.top_revenue_drivers("{customers}", tiles), cust.select(*columns.split()))
 
 
-def revenue_trends(cust: DataFrame, **order_opts) -> DataFrame:
+def revenue_trends(cust: DataFrame) -> DataFrame:
     """Running total and 3-row moving average of monthly charge, plus four revenue rankings."""
-    base, n = prepared(
-        cust.select("customer_id", "tenure_in_months", "monthly_charge", "total_revenue", "customer_status"))
-    out = order_rows(
-        base,
-        [TENURE_ASC],
-        running_sum={"running_total": "monthly_charge"},
-        moving_mean={"moving_avg_3m": ("monthly_charge", 3)},
-        n_rows=n,
-        **order_opts,
-    )
-    out = order_rows(
-        out,
-        [REVENUE_DESC],
-        rank="revenue_rank",
-        dense_rank="revenue_dense_rank",
-        tiles={"revenue_decile": 10},
-        n_rows=n,
-        **order_opts,
-    )
-    out = order_rows(out, [REVENUE_ASC], percent_rank="revenue_percentile", n_rows=n, **order_opts)
-    return out.select(
-        "customer_id",
-        "tenure_in_months",
-        "monthly_charge",
-        "total_revenue",
-        "customer_status",
-        "running_total",
-        "moving_avg_3m",
-        "revenue_rank",
-        "revenue_dense_rank",
-        "revenue_decile",
-        "revenue_percentile",
-    )
+    columns = "customer_id tenure_in_months monthly_charge total_revenue customer_status"
+    return run_over(ranking_sql.revenue_trends("{customers}"), cust.select(*columns.split()))
 
 
-def churn_risk_score(cust: DataFrame, **order_opts) -> DataFrame:
+def churn_risk_score(cust: DataFrame) -> DataFrame:
     """Five-rule risk score with revenue percentile, tenure quartile and revenue position."""
-    base, n = prepared(
-        cust.select(
-            "customer_id",
-            "tenure_in_months",
-            "monthly_charge",
-            "total_revenue",
-            "customer_status",
-            "contract",
-            "number_of_referrals",
-            bands.churn_risk_score().alias("churn_risk_score"),
-        ))
-    out = order_rows(
-        base, [REVENUE_DESC], percent_rank="_pr", position="customer_value_rank", n_rows=n, **order_opts
-    )
-    out = order_rows(out, [TENURE_ASC], tiles={"tenure_quartile": 4}, n_rows=n, **order_opts)
-    return out.select(
-        "customer_id",
-        "tenure_in_months",
-        "monthly_charge",
-        "total_revenue",
-        "customer_status",
-        "contract",
-        "number_of_referrals",
-        "churn_risk_score",
-        (F.col("_pr") * F.lit(100.0)).alias("revenue_percentile"),
-        "tenure_quartile",
-        "customer_value_rank",
+    columns = (
+        "customer_id tenure_in_months monthly_charge total_revenue customer_status contract number_of_referrals"
+        " paperless_billing payment_method"
     )
+    return run_over(ranking_sql.churn_risk_score("{customers}"), cust.select(*columns.split()))
 
 
-def customer_value_segmentation(cust: DataFrame, flipped: bool = False, sort: bool = True, **order_opts) -> DataFrame:
-    """RFM-like quintile scores, their mean and a segment label.
+def customer_value_segmentation(cust: DataFrame, flipped: bool = False) -> DataFrame:
+    """RFM-like quintile scores, their mean and a segment label, best score first.
 
     By default tile 1 holds the highest values, so the best customers score lowest
     and are labelled 'At Risk', as in the original report.  ``flipped`` scores
     each tile as 6 - tile, so the best customers become 'Champions'.
     """
-    base, n = prepared(
-        cust.select("customer_id", "total_revenue", "tenure_in_months", "monthly_charge", "customer_status", "state"))
-    out = order_rows(base, [REVENUE_DESC], tiles={"revenue_score": TOP_TILES}, n_rows=n, **order_opts)
-    out = order_rows(out, [TENURE_DESC], tiles={"tenure_score": TOP_TILES}, n_rows=n, **order_opts)
-    out = order_rows(out, [CHARGE_DESC], tiles={"engagement_score": TOP_TILES}, n_rows=n, **order_opts)
-    scores = ["revenue_score", "tenure_score", "engagement_score"]
-    if flipped:
-        out = out.withColumns({s: (F.lit(TOP_TILES + 1) - F.col(s)).cast("int") for s in scores})
-    total = (F.col(scores[0]) + F.col(scores[1]) + F.col(scores[2])).cast("decimal(10,0)")
-    overall = F.round(total / F.lit(3), 2).cast("decimal(5,2)")
-    out = out.withColumn("overall_value_score", overall).withColumn(
-        "value_segment", bands.value_segment(F.col("overall_value_score"))
-    )
-    out = out.select(
-        "customer_id",
-        "total_revenue",
-        "tenure_in_months",
-        "monthly_charge",
-        "customer_status",
-        "state",
-        *scores,
-        "overall_value_score",
-        "value_segment",
-    )
-    return out.orderBy(F.col("overall_value_score").desc(), "customer_id") if sort else out
+    columns = "customer_id total_revenue tenure_in_months monthly_charge customer_status state"
+    statement = ranking_sql.customer_value_segmentation("{customers}", TOP_TILES, flipped)
+    return run_over(statement, cust.select(*columns.split()))
 
 
-def value_segment_summary(cust: DataFrame, **order_opts) -> DataFrame:
+def value_segment_summary(cust: DataFrame) -> DataFrame:
     """Customers, revenue and churn per value segment (default, inverted scores)."""
-    segments = customer_value_segmentation(cust, sort=False, **order_opts)
-    return segments.groupBy("value_segment").agg(
+    return customer_value_segmentation(cust).groupBy("value_segment").agg(
         F.count(F.lit(1)).cast("long").alias("customer_count"),
         money_sum("total_revenue").alias("total_revenue"),
         churned_count().cast("long").alias("churned_count"),
@@ -162,13 +73,11 @@ def value_segment_summary(cust: DataFrame, **order_opts) -> DataFrame:
     )
 
 
-def top_revenue_share(cust: DataFrame, tiles: int = TOP_TILES, **order_opts) -> DataFrame:
-    """Share of all revenue held by the top fifth of customers, in one aggregate pass."""
-    base, n = prepared(cust.select("customer_id", "total_revenue"))
-    keep = math.ceil(n / tiles)
-    ranked = order_rows(base, [REVENUE_DESC], position="_p", n_rows=n, **order_opts)
-    top = F.col("_p") <= keep
-    totals = ranked.agg(
+def top_revenue_share(cust: DataFrame, tiles: int = TOP_TILES) -> DataFrame:
+    """Share of all revenue held by the top fifth of customers, without putting customers in order."""
+    tiled = with_tiles(cust.select("customer_id", "total_revenue"), {"tile": (ranking_sql.REVENUE_DESC, tiles)})
+    top = F.col("tile") == 1
+    totals = tiled.agg(
         F.count(F.lit(1)).cast("long").alias("total_customers"),
         F.count_if(top).cast("long").alias("top_customers"),
         F.sum(F.when(top, F.col("total_revenue"))).cast("decimal(20,2)").alias("top_revenue"),
@@ -177,10 +86,10 @@ def top_revenue_share(cust: DataFrame, tiles: int = TOP_TILES, **order_opts) ->
     return totals.withColumn("top_revenue_share", money_share(F.col("top_revenue"), F.col("total_revenue")))
 
 
-def top_drivers_by_status(cust: DataFrame, tiles: int = TOP_TILES, **order_opts) -> DataFrame:
+def top_drivers_by_status(cust: DataFrame, tiles: int = TOP_TILES) -> DataFrame:
     """How the top fifth of customers by revenue splits by status."""
     grouped = (
-        top_revenue_drivers(cust, tiles, **order_opts)
+        top_revenue_drivers(cust, tiles)
         .groupBy("customer_status")
         .agg(F.count(F.lit(1)).cast("long").alias("customer_count"), money_sum("total_revenue").alias("total_revenue"))
     )

@@ -32,7 +32,7 @@ from churnlens.operators import (
     validation,
 )
 from churnlens.operators import events as ev
-from churnlens.plans import pipeline
+from churnlens.plans import database, pipeline
 from churnlens.functions import bands
 from churnlens.storage import read_table, table_location
 from churnlens.streaming import customers as stream_customers
@@ -374,7 +374,11 @@ def enrich_subscriber_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.publish_report_views(enriched(spark, data_dir))
+    return database.publish_report_views(enriched(spark, data_dir))
+
+
+def build_customer_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    return database.build_customer_database(enriched(spark, data_dir))
 
 
 def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""End-to-end pipeline: load, quarantine, enrich, publish and refresh reports.
+"""End-to-end pipeline: load, quarantine, enrich and refresh reports.
 
 Written tables live under the shared work folder (see :mod:`churnlens.storage`).
 Each step writes its table before the next step reads it, so a failure stops the
@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.functions import bands
-from churnlens.operators import enrich, history, ordering, rankings, reports, validation
-from churnlens.operators.rankings import CHARGE_DESC, REVENUE_DESC, TENURE_DESC, prepared
+from churnlens.operators import enrich, history, ranking_sql, rankings, reports, validation
 from churnlens.plans import state
 from churnlens.sources.schemas import SERVICE_COLUMNS
 from churnlens.storage import checkpointed, read_table, table_location, write_table
@@ -69,20 +68,6 @@ def enrich_table(customers: DataFrame, name: str = ENRICHED_TABLE) -> DataFrame:
     return write_table(enrich.enrich(customers), name)
 
 
-def publish_report_views(enriched: DataFrame) -> DataFrame:
-    """Refresh the fourteen report tables and register a view over each, replacing older ones.
-
-    A view names its table and is resolved at every use, so after a reload and
-    :func:`refresh_report_tables` it shows the new rows without being published again.
-    """
-    spark = enriched.sparkSession
-    refresh_report_tables(enriched)
-    for view in REPORTS:
-        path = table_location(spark, f"report_{view}")
-        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {view} AS SELECT * FROM parquet.`{path}`")
-    return spark.createDataFrame([(v,) for v in REPORTS], "view_name string")
-
-
 def refresh_report_tables(enriched: DataFrame, parallel_jobs: int = REFRESH_PARALLELISM) -> DataFrame:
     """Write every report as its own table and return each table's row count.
 
@@ -112,13 +97,12 @@ def churn_analysis_run(extract: DataFrame) -> DataFrame:
     return reports.kpi_summary(read_table(extract.sparkSession, ENRICHED_TABLE))
 
 
-def customer_scorecard(enriched: DataFrame, events: DataFrame, **order_opts) -> DataFrame:
+def customer_scorecard(enriched: DataFrame, events: DataFrame) -> DataFrame:
     """One wide row per customer for dashboards, written as a table.
 
-    The revenue decile and value scores share orderings: revenue is ordered once
-    for both its quintile and its decile.
+    The revenue decile and the three value scores share their passes over the customers.
     """
-    base, n = prepared(
+    out = rankings.with_tiles(
         enriched.select(
             "customer_id",
             "customer_status",
@@ -132,10 +116,13 @@ def customer_scorecard(enriched: DataFrame, events: DataFrame, **order_opts) ->
             bands.total_services(SERVICE_COLUMNS).alias("total_services"),
             bands.churn_risk_score().alias("churn_risk_score"),
         ),
+        {
+            "revenue_decile": (ranking_sql.REVENUE_DESC, 10),
+            "_rs": (ranking_sql.REVENUE_DESC, 5),
+            "_ts": (ranking_sql.TENURE_DESC, 5),
+            "_es": (ranking_sql.CHARGE_DESC, 5),
+        },
     )
-    out = ordering.order_rows(base, [REVENUE_DESC], tiles={"_rs": 5, "revenue_decile": 10}, n_rows=n, **order_opts)
-    out = ordering.order_rows(out, [TENURE_DESC], tiles={"_ts": 5}, n_rows=n, **order_opts)
-    out = ordering.order_rows(out, [CHARGE_DESC], tiles={"_es": 5}, n_rows=n, **order_opts)
     score = F.round((F.col("_rs") + F.col("_ts") + F.col("_es")).cast("decimal(10,0)") / F.lit(3), 2)
     out = out.withColumn("value_segment", bands.value_segment(score))
     activity = (

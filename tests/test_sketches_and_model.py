@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from churnlens.functions import bands
 from churnlens.operators import approx, dashboard, propensity, rankings, reports
 from churnlens.plans import jobs
 
@@ -68,7 +69,7 @@ def test_top_drivers_sketch_handles_a_huge_tie(spark):
     rows += [(f"n{i:03d}", None) for i in range(50)]
     cust = spark.createDataFrame(rows, "customer_id string, total_revenue decimal(10,2)")
     n = len(rows)
-    got = {r[0] for r in approx.approx_top_revenue_drivers(cust, rows_per_bucket=100).collect()}
+    got = {r[0] for r in approx.approx_top_revenue_drivers(cust).collect()}
     ordered = exact_positions(rows)
     for pos, (cid, _) in enumerate(ordered, start=1):
         if pos <= 0.19 * n:
@@ -143,9 +144,9 @@ def test_propensity_by_segment_matches_brute_force(spark, sf0001):
     scored = propensity.churn_propensity(cust)
     got = {
         (r["contract"], r["tenure_category"]): r
-        for r in propensity.propensity_by_segment(cust, scored, rankings.bands.churn_risk_score()).collect()
+        for r in propensity.propensity_by_segment(cust, scored, bands.churn_risk_score()).collect()
     }
-    rows = scored.join(cust, "customer_id").withColumn("risk", rankings.bands.churn_risk_score()).collect()
+    rows = scored.join(cust, "customer_id").withColumn("risk", bands.churn_risk_score()).collect()
     groups: dict = {}
     for r in rows:
         groups.setdefault((r["contract"], r["tenure_category"]), []).append(r)

@@ -1,4 +1,4 @@
-"""Tables in several parts, reloads behind published views, exact sketches and orderings over many buckets."""
+"""Tables in several parts, exact sketches, CSV input and deliveries that disagree."""
 
 from __future__ import annotations
 
@@ -9,8 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import events as ev
-from churnlens.operators import rankings
-from churnlens.plans import jobs, pipeline
+from churnlens.plans import jobs
 from churnlens.sources.readers import read_extract
 from churnlens.sources.schemas import EXTRACT_SCHEMA
 from churnlens.streaming import extracts
@@ -45,19 +44,6 @@ def test_streams_read_tables_in_parts(spark, odd_dir, in_parts, name):
     assert ok, message
 
 
-def test_views_follow_a_reload(spark, sf0001):
-    table = jobs.enriched(spark, sf0001)
-    half = table.where(F.xxhash64("customer_id") % 2 == 0)
-    names = [r[0] for r in pipeline.publish_report_views(half).collect()]
-    assert len(names) == 14
-    before = spark.table("vw_business_metrics").collect()
-    pipeline.refresh_report_tables(table)
-    for name in names:
-        ok, message = same_rows(spark_rows(spark.table(name)), spark_rows(pipeline.REPORTS[name](table)))
-        assert ok, f"{name}: {message}"
-    assert spark.table("vw_business_metrics").collect() != before
-
-
 def test_daily_customers_are_exact_on_small_groups(spark, odd_dir):
     events = jobs.events(spark, odd_dir)
     keys = [F.to_date("event_time").alias("day"), F.col("event_type")]
@@ -66,14 +52,6 @@ def test_daily_customers_are_exact_on_small_groups(spark, odd_dir):
     assert ok, message
 
 
-@pytest.mark.parametrize("name", ["revenue_trends", "customer_value_segmentation", "churn_risk_score", "top_revenue_drivers"])
-def test_orderings_do_not_depend_on_buckets(spark, odd_dir, name):
-    table = jobs.enriched(spark, odd_dir)
-    job = getattr(rankings, name)
-    ok, message = same_rows(spark_rows(job(table, rows_per_bucket=150)), spark_rows(job(table)))
-    assert ok, message
-
-
 def test_csv_keeps_empty_strings_apart_from_null(spark, tmp_path):
     names = EXTRACT_SCHEMA.fieldNames()
     cells = {"customer_id": "00000001-AAA", "value_deal": '""'}
