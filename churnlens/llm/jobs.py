@@ -6,7 +6,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from churnlens.llm import archive, chat, contamination, extraction, mixing, personal, quality, repeats, simhash
+from churnlens.llm import (
+    alignment,
+    archive,
+    contamination,
+    extraction,
+    infilling,
+    licenses,
+    mixing,
+    personal,
+    quality,
+    repeats,
+    simhash,
+)
 from churnlens.llm.tables import read
 from churnlens.storage import work_root
 
@@ -62,3 +74,19 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Documents chosen for the target mixture, with the number of epochs each is read."""
     docs = read(spark, folder, "documents")
     return mixing.mix(docs, LEVELS, WEIGHTS).select("doc_id", "lang", "source", "n_chars", "epochs")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rearrange documents for fill-in-the-middle training, and restore them from what was written."""
+    infilled = infilling.infill_documents(read(spark, folder, "documents"))
+    return infilling.restore_documents(infilled).drop("restored")
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that documents name or whose notice they carry."""
+    return licenses.find_licenses(read(spark, folder, "documents")).drop("notices")
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.score_alignments(*alignment.align_tokens(read(spark, folder, "documents")))
