@@ -19,15 +19,18 @@ from pyspark.sql import functions as F
 
 from churnlens.llm.tables import sendable
 
-#: Comments, elements whose content is not markup, tags, declarations.
+#: Comments, elements whose content is not markup, tags, declarations.  The end of the page ends them all, and
+#: nothing that was read is tried another way, so that the time stays in proportion to the length of the page.
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>"
-    r"|<[!?/][^>]*>",
+    r"|<(?P<close>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
+    r"|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
 CLASS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
+#: A slash at the end of a tag that is not part of an unquoted value.
+SELF_CLOSED = re.compile(r"(?<![^\s\"'/])/\Z|\A/\Z")
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -44,12 +47,17 @@ PASSED_ON = 0.9
 IMPLIED = frozenset({"html", "body"})
 #: Elements that never hold the article.
 FURNITURE = frozenset("nav header footer aside form button select menu dialog head".split())
-#: Words in a class, id or role that mark such parts.
+#: Words of a class, id or role that mark such parts, if the rest of the name only says how they are laid out.
 FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer header login menu modal nav navbar navigation newsletter notice pagination popup promo promoted "
     "related search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box btn button buttons column container content entry first form global group icons "
+    "inline inner item items js last left link links list main mobile outer page panel post posts primary right section "
+    "secondary signup site slot sticky the thread top unit wrap wrapper".split()
+)
 #: Opening one of these ends an open element of the listed kinds.
 ENDS = {tag: frozenset({"p"}) for tag in BLOCKS} | {
     "li": frozenset({"p", "li"}),
@@ -67,9 +75,14 @@ Block = tuple[str, tuple[str, ...], bool, int]
 def step(tag: str, attributes: str) -> tuple[str, bool]:
     """Path step of an element, and whether its names are those of page furniture."""
     names = [a or b or c for _, a, b, c in CLASS.findall(attributes)] if attributes else []
-    words = {w for name in names for w in re.split(r"[^a-z]+", name.lower()) if w}
     classes = sorted({re.sub(r"\d+", "", w) for name in names for w in name.lower().split()} - {""})
-    return ".".join([tag, *classes]), bool(words & FURNITURE_WORDS)
+    return ".".join([tag, *classes]), any(map(names_furniture, classes)) and (tag != "article" or "comment" in classes)
+
+
+def names_furniture(name: str) -> bool:
+    """Whether a class, id or role is that of page furniture: ``related-posts`` is, ``related-work`` is not."""
+    words = set(re.split(r"[^a-z]+", name)) - {""}
+    return bool(words & FURNITURE_WORDS) and words <= FURNITURE_WORDS | LAYOUT_WORDS
 
 
 def prose(text: str, links: int) -> int:
@@ -97,31 +110,38 @@ def blocks(html: str) -> list[Block]:
     """Text blocks in page order: text, path of the open elements, in furniture or not, link characters."""
     signed: set[int] = set()
     nested: set[int] = set()
-    found = list(named_blocks(html, signed, nested))
+    unclosed: set[int] = set()
+    found = [
+        ((text, path, any(i not in unclosed or not prose(text, links) for i in parts), links), named)
+        for text, path, parts, links, named in list(named_blocks(html, signed, nested, unclosed))
+    ]
     if not any(named for _, named in found):
         return [block for block, _ in found]
     around = wrappers(found, signed, nested)
     return [(text, path, furniture or not around.issuperset(named), links) for (text, path, furniture, links), named in found]
 
 
-def named_blocks(html: str, signed: set[int], nested: set[int]) -> Iterator[tuple[Block, tuple[int, ...]]]:
-    """Blocks that are furniture by their tags alone, with the numbers of the open elements that have names of furniture.
+def named_blocks(
+    html: str, signed: set[int], nested: set[int], unclosed: set[int]
+) -> Iterator[tuple[str, tuple[str, ...], tuple[int, ...], int, tuple[int, ...]]]:
+    """Blocks with the numbers of the open elements that are furniture by their tag, and of those that have names of furniture.
 
-    Adds to ``signed`` those of these elements that hold one of ``SIGNS``, and to ``nested`` those that hold a container.
+    Adds to ``signed`` those of the latter that hold one of ``SIGNS``, and to ``nested`` those that hold a container.
+    Elements of the former kind without an end tag are added to ``unclosed``: the article may follow inside them.
     """
-    stack: list[tuple[str, str, bool, tuple[int, ...]]] = []
+    stack: list[tuple[str, str, tuple[int, ...], tuple[int, ...]]] = []
     count = 0
     text: list[str] = []
     links = 0
 
-    def block() -> Iterator[tuple[Block, tuple[int, ...]]]:
+    def block() -> Iterator[tuple[str, tuple[str, ...], tuple[int, ...], int, tuple[int, ...]]]:
         nonlocal links
         if text:
             joined = " ".join("".join(text).split())
             text.clear()
             if joined:
-                furniture, named = stack[-1][2:] if stack else (False, ())
-                yield (joined, tuple(s for _, s, _, _ in stack), furniture, links), named
+                parts, named = stack[-1][2:] if stack else ((), ())
+                yield joined, tuple(s for _, s, _, _ in stack), parts, links, named
         links = 0
 
     def add(piece: str) -> None:
@@ -146,6 +166,8 @@ def named_blocks(html: str, signed: set[int], nested: set[int]) -> Iterator[tupl
         if token["close"]:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if at is not None:
+                unclosed.update(*(parts for _, _, parts, _ in stack[at + 1 :]))
+                unclosed.difference_update(stack[at][2])
                 del stack[at:]
             continue
         for i in range(len(stack) - 1, -1, -1):
@@ -154,21 +176,22 @@ def named_blocks(html: str, signed: set[int], nested: set[int]) -> Iterator[tupl
                 break
             if stack[i][0] in SCOPES:
                 break
-        if tag not in VOID | IMPLIED and not token["attributes"].endswith("/"):
+        if tag not in VOID | IMPLIED and not SELF_CLOSED.search(token["attributes"]):
             name, like_furniture = step(tag, token["attributes"])
-            furniture, named = stack[-1][2:] if stack else (False, ())
-            furniture = furniture or tag in FURNITURE
+            parts, named = stack[-1][2:] if stack else ((), ())
+            if tag in FURNITURE:
+                parts, count = (*parts, count), count + 1
             if like_furniture:
-                named = (*named, count)
-                count += 1
-            elif named and not furniture:
+                named, count = (*named, count), count + 1
+            elif named and not parts:
                 if tag in SIGNS:
                     signed.update(named)
                 if tag in CONTAINERS:
                     nested.update(named)
-            stack.append((tag, name, furniture, named))
+            stack.append((tag, name, parts, named))
     add(html[end:])
     yield from block()
+    unclosed.update(*(parts for _, _, parts, _ in stack))
 
 
 def containers(path: tuple[str, ...]) -> list[str]:

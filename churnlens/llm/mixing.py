@@ -9,6 +9,8 @@ seeded random order, epoch after epoch, until its budget is spent.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,7 +39,8 @@ def leaf_budgets(
     is left get all they can hold, the rest share in proportion to their weights.
     """
     level_type = "array<string>"
-    frame = leaves.withColumn("capacity", F.col("tokens") * max_epochs)
+    left_out = reduce(or_, (weight_of(level, weights.get(level, {})) <= 0 for level in levels))
+    frame = leaves.where(~left_out).withColumn("capacity", F.col("tokens") * max_epochs)
     budgets = None
     for depth, level in enumerate(levels):
         above, here = list(levels[:depth]), list(levels[: depth + 1])

@@ -299,11 +299,11 @@ def masked(text: Column, found: Column) -> Column:
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """The documents with personal data replaced by its kind and ``n_chars`` counted anew."""
-    columns = docs.columns
-    text = masked(F.col("text"), F.col("spans"))
-    found = find_personal_data(docs).withColumn("text", text)
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(columns)
+    """The documents with personal data replaced by its kind and ``n_chars`` counted anew.  Other columns keep their values."""
+    own = docs.withColumnRenamed("spans", "__spans")
+    found = find_personal_data(own).withColumn("text", masked(F.col("text"), F.col("spans")))
+    counted = found.withColumn("n_chars", F.length("text").cast("long")).select(own.columns)
+    return counted.withColumnRenamed("__spans", "spans")
 
 
 def summarise(found: DataFrame, id_column: str = "doc_id") -> DataFrame:

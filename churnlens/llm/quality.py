@@ -1,12 +1,13 @@
 """Line-first cleaning: judge every line, drop the failing ones, then judge what is left.
 
 Lines fail for three reasons: symbols or shouting punctuation make up much of the line,
-close separators show that it is a menu, or it is a known boilerplate phrase.  A document is kept
+close separators show that it is a menu, or known phrases of page furniture make up much of it.  A document is kept
 if its whole text has enough words that are not repetition, and cleaning leaves most of it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
@@ -21,7 +22,9 @@ PUNCTUATION = b"!#$%&*+/<=>?@[\\]^_`{|}~"
 SEPARATORS = (" | ", " > ", " » ", " • ", " · ", " :: ")
 #: Characters a separator in a menu, at most.  Characters, because not every script puts blanks between words.
 MENU_ENTRY = 50
-#: Phrases of page furniture, lower case.
+#: Share of a line's characters from which phrases of page furniture make all of it boilerplate.
+BOILERPLATE_SHARE = 0.4
+#: Phrases of page furniture, lower case: English, German, French, Spanish.
 BOILERPLATE = (
     "accept all cookies",
     "all rights reserved",
@@ -34,7 +37,30 @@ BOILERPLATE = (
     "sign up for our newsletter",
     "terms of service",
     "terms of use",
+    "alle cookies akzeptieren",
+    "alle rechte vorbehalten",
+    "allgemeine geschäftsbedingungen",
+    "datenschutzerklärung",
+    "nach oben",
+    "newsletter abonnieren",
+    "nutzungsbedingungen",
+    "accepter tous les cookies",
+    "conditions d'utilisation",
+    "haut de page",
+    "mentions légales",
+    "politique de confidentialité",
+    "s'abonner à la newsletter",
+    "tous droits réservés",
+    "aceptar todas las cookies",
+    "aviso legal",
+    "condiciones de uso",
+    "política de privacidad",
+    "suscríbete al boletín",
+    "todos los derechos reservados",
+    "volver arriba",
 )
+#: The longest match at each place, so that no character counts twice.
+BOILERPLATE_PATTERN = re.compile("|".join(map(re.escape, sorted(BOILERPLATE, key=len, reverse=True))))
 
 RESULT = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -66,9 +92,9 @@ def line_fails(line: str) -> str | None:
     separators = sum(line.count(s) for s in SEPARATORS)
     if separators >= 3 and len(line) <= MENU_ENTRY * separators:
         return "navigation"
-    if len(line) < 200:
-        lower = line.lower()
-        if any(phrase in lower for phrase in BOILERPLATE):
+    lower = line.lower()
+    if any(phrase in lower for phrase in BOILERPLATE):
+        if sum(map(len, BOILERPLATE_PATTERN.findall(lower))) >= BOILERPLATE_SHARE * len(lower.strip()):
             return "boilerplate"
     return None
 
@@ -145,8 +171,12 @@ def line_quality(
 
 
 def keep_good_documents(docs: DataFrame, **rules) -> DataFrame:
-    """The documents that pass, with failing lines removed and ``n_chars`` counted anew."""
-    carry = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    judged = line_quality(docs, carry=carry, **rules).where("kept")
-    judged = judged.withColumn("text", F.col("clean_text"))
-    return judged.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    """The documents that pass, with failing lines removed and ``n_chars`` counted anew.
+
+    All other columns keep their values, whatever their names.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    renamed = {name: f"__other{i}" for i, name in enumerate(others)}
+    judged = line_quality(docs.withColumnsRenamed(renamed), carry=tuple(renamed.values()), **rules).where("kept")
+    made = {"doc_id": F.col("doc_id"), "text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}
+    return judged.select(*[made.get(c, F.col(renamed.get(c, c))).alias(c) for c in docs.columns])

@@ -228,3 +228,23 @@ def test_mixture_meets_budgets_and_passes_on_shortages(spark):
     assert abs(read[("en", "a")] - 1600) <= 10
     assert abs(read[("de", "a")] - 1000) <= 10 and abs(read[(None, "c")] - 1000) <= 10
     assert mixing.mix(docs.limit(0), levels, {}).count() == 0
+
+
+def test_mixture_gives_the_share_of_left_out_sources_to_others(spark):
+    rows = [(i, "word " * 10, "en", "a") for i in range(10)] + [(50 + i, "word " * 10, "en", "b") for i in range(100)]
+    rows += [(200 + i, "word " * 10, "de", "c") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    got = mixing.mix(docs, {"lang": "lang", "source": "source"}, {"source": {"b": 0.0}}, total_tokens=1000, max_epochs=2)
+    assert got.agg(F.sum("epochs") * 10).first()[0] == 1000
+    assert got.where("source = 'b'").count() == 0
+
+
+def test_prose_about_policies_is_no_boilerplate(documents):
+    news = "The company rewrote its privacy policy in May after regulators complained about the old one."
+    furniture = ["Privacy Policy | Terms of Use", "Accept all cookies", "Alle Rechte vorbehalten.", "Tous droits réservés", "Volver arriba"]
+    text = "\n".join([prose(1, 150), news, *furniture])
+    kept = quality.keep_good_documents(documents([(1, text)]).withColumn("kept", F.lit("mine"))).first()
+    assert news in kept.text and kept.kept == "mine"
+    masked = personal.mask_personal_data(documents([(1, "Write to a@b.example")]).withColumn("spans", F.lit("mine"))).first()
+    assert masked.spans == "mine" and "a@b" not in masked.text
+    assert not any(line in kept.text for line in furniture)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 
 from churnlens.llm import archive, chat, extraction, urls
@@ -50,6 +52,37 @@ def test_extraction_keeps_all_sections_of_an_article(spark):
     assert got == dict.fromkeys(range(len(bodies)), whole)
 
 
+def text_of(body: str) -> str:
+    return extraction.main_text(f"<html><body>{body}</body></html>", None)
+
+
+def test_names_that_only_contain_a_word_of_furniture():
+    prose = "A sentence of the article, long enough to count. " * 4
+    head = "<nav><a href=/>Home</a></nav>"
+    paper = f"{head}<article><h1>Paper</h1><section id='related-work'><p>{prose}</p></section><p class='share-price'>Up.</p></article>"
+    assert text_of(paper) == f"Paper\n{prose.strip()}\nUp."
+    tagged = f"{head}<h1>Head</h1><article class='post category-social tag-news'><p>{prose}</p></article>"
+    assert prose.strip() in text_of(tagged)
+    for name in ("related-posts", "post-comments", "ad-slot", "site_footer", "cookie-banner"):
+        assert text_of(f"<article><p>{prose}</p><div class='{name}'><p>Not this.</p></div></article>") == prose.strip()
+    assert text_of(f"<article><p>{prose}</p></article><article class=comment><p>{prose * 3}</p></article>") == prose.strip()
+
+
+def test_unclosed_menu_does_not_take_the_article():
+    assert text_of("<nav><a href=/>Home</a><div class=post><h1>Head</h1><p>The article follows.</p></div>") == "Head\nThe article follows."
+    assert text_of("<nav><a href=/>Home</a><a href=/b>More") == ""
+
+
+def test_cut_tags_take_no_time():
+    attributes = " ".join(f"data-{i}='{i}' title=\"{i}\"" for i in range(200))
+    start = time.monotonic()
+    assert text_of("x")[:1] == "x"
+    assert extraction.main_text(f"<p>Kept.</p><div {attributes}", None) == "Kept."
+    for cut in (f"<div {attributes} alt='", "<a " * 100_000, "<script " * 50_000, "<!x " * 50_000, '<a "' * 50_000):
+        extraction.main_text(cut, None)
+    assert time.monotonic() - start < 5
+
+
 def test_archives_round_trip(spark, tmp_path):
     rows = [(i, f"http://a.example/{i}\r\nX: é", page(i % 5)) for i in range(40)]
     rows += [(90, None, None), (91, "http://e.example/", ""), (None, "http://n.example/", page(77)), (92, "u", "x" * 300_000)]
