@@ -240,40 +240,6 @@ def latest_status_events(events: DataFrame) -> DataFrame:
     )
 
 
-def latest_plan_events(events: DataFrame) -> DataFrame:
-    """Per customer: the latest plan change (ties: larger event_id)."""
-    valid = events.filter((F.col("event_type") == PLAN_CHANGE) & F.col("customer_id").isNotNull())
-    latest = F.max(F.struct("event_time", "event_id", "contract", "monthly_charge")).alias("p")
-    return valid.groupBy("customer_id").agg(latest).select(
-        "customer_id",
-        F.col("p.event_time").alias("plan_changed_at"),
-        F.col("p.contract").alias("event_contract"),
-        F.col("p.monthly_charge").cast("decimal(10,2)").alias("event_monthly_charge"),
-    )
-
-
-def apply_events(customers: DataFrame, events: DataFrame) -> DataFrame:
-    """The customer table with status and plan changes from the feed merged in.
-
-    Adds ``status_changed_at`` and ``plan_changed_at`` (NULL without such an event).
-    Ids absent from the table are ignored; applying the same events twice changes
-    nothing, because the latest event is chosen by event time, not arrival.
-    """
-    status = latest_status_events(events)
-    plan = latest_plan_events(events)
-    merged = customers.join(status, "customer_id", "left").join(plan, "customer_id", "left")
-    has_status = F.col("status_changed_at").isNotNull()
-    has_plan = F.col("plan_changed_at").isNotNull()
-    updates = {
-        "customer_status": F.when(has_status, F.col("event_status")).otherwise(F.col("customer_status")),
-        "churn_category": F.when(has_status, F.col("event_churn_category")).otherwise(F.col("churn_category")),
-        "churn_reason": F.when(has_status, F.col("event_churn_reason")).otherwise(F.col("churn_reason")),
-        "contract": F.when(has_plan, F.col("event_contract")).otherwise(F.col("contract")),
-        "monthly_charge": F.when(has_plan, F.col("event_monthly_charge")).otherwise(F.col("monthly_charge")),
-    }
-    return merged.withColumns(updates).select(*customers.columns, "status_changed_at", "plan_changed_at")
-
-
 APPLIED_COLUMNS = [
     "customer_id",
     "customer_status",

@@ -93,7 +93,7 @@ def monthly_kpi_history(extract: DataFrame) -> DataFrame:
         validation.accepted_rows(extract).withColumn("month_start", utc_month_start(F.col("loaded_at"))), "month_start"
     )
     status, revenue = F.col("hi.row.customer_status"), F.col("hi.row.total_revenue").cast("decimal(10,2)")
-    valid = F.col("hi.row").eqNullSafe(F.col("lo.row"))
+    valid = validation.undisputed()
     figures = {
         "customers": valid.cast("long"),
         "churned": (valid & status.eqNullSafe(CHURNED)).cast("long"),

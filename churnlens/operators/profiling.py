@@ -24,13 +24,17 @@ def record_count(df: DataFrame) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """``n`` rows with all columns, the same rows on every run.
+    """The first ``n`` rows by file and position in it, with all columns: the same rows on every run.
 
-    Ordering by every column makes the choice repeatable; Spark runs it as a
-    per-partition top-``n`` followed by a merge, never a full sort.
+    ``df`` must be read from Parquet files.  The positions come from the files' metadata, so choosing the
+    rows reads no column, and the columns are then read only from the files that hold chosen rows.
     """
-    order = [F.col(c).asc_nulls_first() for c in df.columns]
-    return df.orderBy(*order).limit(n)
+    place = [F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__row")]
+    chosen = df.select(*place).orderBy("__file", "__row").limit(n).groupBy("__file").agg(F.max("__row").alias("last")).collect()
+    wanted = F.lit(False)
+    for file in chosen:
+        wanted = wanted | ((F.col("_metadata.file_path") == file["__file"]) & (F.col("_metadata.row_index") <= file["last"]))
+    return df.where(wanted).limit(n)
 
 
 def duplicate_keys(df: DataFrame, key: str = "customer_id") -> DataFrame:

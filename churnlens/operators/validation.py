@@ -9,8 +9,9 @@ Row rules (a row breaking any of them is rejected, and kept aside in quarantine)
 
 Accepted rows are resolved per customer_id with one partially aggregated
 ``groupBy``: the row with the latest ``loaded_at`` wins, and an id whose latest
-rows differ is dropped (rule ``duplicate_key``).  Aggregating instead of using a
-window keeps a hot id from landing in a single task.
+rows differ is dropped (rule ``duplicate_key``).  Only the winner is carried whole; the
+smallest and largest digest of the latest rows tell whether they differ.  Aggregating
+instead of using a window keeps a hot id from landing in a single task.
 """
 
 from __future__ import annotations
@@ -78,16 +79,33 @@ def accepted_rows(extract: DataFrame) -> DataFrame:
     return extract.filter(~is_rejected())
 
 
-def _resolve(accepted: DataFrame, extra: list[str], *within: str) -> DataFrame:
-    """Per id (and per value of ``within``): the latest row, plus whether different rows share that latest time."""
-    row = F.struct(*CUSTOMER_COLUMNS)
-    neg_time = -F.unix_micros(F.col("loaded_at"))
-    return accepted.groupBy("customer_id", *within).agg(
-        F.max(F.struct(F.col("loaded_at"), row.alias("row"), *[F.col(c) for c in extra])).alias("hi"),
-        F.min(F.struct(neg_time.alias("t"), row.alias("row"))).alias("lo"),
+def row_digest() -> Column:
+    """128-bit digest of the 32 declared columns; hashes pass over NULLs, so their places are hashed too."""
+    values = [F.col(c) for c in CUSTOMER_COLUMNS]
+    missing = [c.isNull() for c in values]
+    return F.struct(F.xxhash64(F.lit(1), *values, *missing).alias("a"), F.xxhash64(F.lit(2), *missing, *values).alias("b"))
+
+
+def resolve(accepted: DataFrame, extra: list[str], *within: str) -> DataFrame:
+    """Per id (and per value of ``within``): the latest row, and the extreme digests of all rows of that time.
+
+    ``hi`` and ``top`` are maxima and ``lo`` is a minimum, so that resolutions of parts of the rows can be
+    merged.  See :func:`undisputed`.
+    """
+    time = F.col("loaded_at")
+    digested = accepted.withColumn("__digest", row_digest())
+    return digested.groupBy("customer_id", *within).agg(
+        F.max(F.struct(time, F.struct(*CUSTOMER_COLUMNS).alias("row"), *[F.col(c) for c in extra])).alias("hi"),
+        F.max(F.struct(time, F.col("__digest").alias("digest"))).alias("top"),
+        F.min(F.struct((-F.unix_micros(time)).alias("t"), F.col("__digest").alias("digest"))).alias("lo"),
     )
 
 
+def undisputed() -> Column:
+    """Whether all latest rows of a resolved id are the same."""
+    return F.col("top.digest") == F.col("lo.digest")
+
+
 def to_customer_types(df: DataFrame) -> DataFrame:
     """Cast the 32 columns to their declared types, in declared order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CUSTOMER_SCHEMA.fields])
@@ -100,7 +118,7 @@ def resolve_customers(accepted: DataFrame, keep_source: bool = False) -> DataFra
     dropped.  With ``keep_source`` the winner's ``extract_file`` and ``loaded_at``
     are kept as two extra columns.
     """
-    resolved = _resolve(accepted, ["extract_file"]).filter(F.col("hi.row").eqNullSafe(F.col("lo.row")))
+    resolved = resolve(accepted, ["extract_file"]).filter(undisputed())
     out = to_customer_types(resolved.select("hi.row.*"))
     if keep_source:
         out = (
@@ -117,8 +135,8 @@ def resolve_customers(accepted: DataFrame, keep_source: bool = False) -> DataFra
 def conflicting_ids(accepted: DataFrame) -> DataFrame:
     """Ids dropped because different rows share their latest ``loaded_at``."""
     return (
-        _resolve(accepted, [])
-        .filter(~F.col("hi.row").eqNullSafe(F.col("lo.row")))
+        resolve(accepted, [])
+        .filter(~undisputed())
         .select("customer_id")
     )
 
@@ -142,21 +160,21 @@ def quarantine_rows(extract: DataFrame, conflicts: DataFrame | None = None) -> D
 
 
 def resolution(extract: DataFrame) -> DataFrame:
-    """Per-id resolution of accepted rows (``hi``/``lo`` structs), for sharing between outputs."""
-    return _resolve(accepted_rows(extract), ["extract_file"])
+    """Per-id resolution of accepted rows, for sharing between outputs."""
+    return resolve(accepted_rows(extract), ["extract_file"])
 
 
 def resolution_by(accepted: DataFrame, column: str) -> DataFrame:
     """Resolution of accepted rows within each value of ``column``."""
-    return _resolve(accepted, [], column)
+    return resolve(accepted, [], column)
 
 
 def customers_from_resolution(resolved: DataFrame) -> DataFrame:
-    return to_customer_types(resolved.filter(F.col("hi.row").eqNullSafe(F.col("lo.row"))).select("hi.row.*"))
+    return to_customer_types(resolved.filter(undisputed()).select("hi.row.*"))
 
 
 def conflicts_from_resolution(resolved: DataFrame) -> DataFrame:
-    return resolved.filter(~F.col("hi.row").eqNullSafe(F.col("lo.row"))).select("customer_id")
+    return resolved.filter(~undisputed()).select("customer_id")
 
 
 def quarantine_summary(quarantine: DataFrame) -> DataFrame:
@@ -166,13 +184,10 @@ def quarantine_summary(quarantine: DataFrame) -> DataFrame:
 def constraint_violations(extract: DataFrame) -> DataFrame:
     """Rows breaking each declared rule, per column and rule, zero counts included.
 
-    One aggregate pass: per-rule ``count_if`` plus the uniqueness gap
-    ``count(id) - count(distinct id)``.  The result is unpivoted to 34 rows.
+    One aggregate pass counts the per-row rules.  Uniqueness, the gap between ids and distinct ids,
+    comes from a pass of its own over the ids, so that no other counter is shuffled per customer.
     """
     measures = [(("customer_id", "null_key"), F.count_if(F.col("customer_id").isNull()))]
-    measures.append(
-        (("customer_id", "unique"), F.count(F.col("customer_id")) - F.count_distinct(F.col("customer_id")))
-    )
     for name, kind, cond in rule_checks()[1:]:
         measures.append(((name, kind), F.count_if(cond)))
     aliases = [f"m{i}" for i in range(len(measures))]
@@ -183,4 +198,7 @@ def constraint_violations(extract: DataFrame) -> DataFrame:
             for ((col, rule), _), a in zip(measures, aliases)
         ]
     )
-    return totals.select(F.inline(entries))
+    repeats = extract.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg((F.count("*") - 1).alias("repeats"))
+    unique = repeats.agg(F.coalesce(F.sum("repeats"), F.lit(0)).alias("violation_count"))
+    unique = unique.select(F.lit("customer_id").alias("column_name"), F.lit("unique").alias("rule"), "violation_count")
+    return totals.select(F.inline(entries)).unionByName(unique)

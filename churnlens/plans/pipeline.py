@@ -235,4 +235,4 @@ def apply_events_to_table(customers: DataFrame, events: DataFrame, name: str = "
     path = table_location(spark, name)
     state.write_customer_table(customers, path)
     state.merge_events(spark, path, events)
-    return state.read_buckets(spark, path).drop(state.BUCKET, "status_event_id", "plan_event_id")
+    return state.read_customers(spark, path).drop(state.BUCKET, "status_event_id", "plan_event_id")

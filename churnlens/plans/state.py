@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnlens.operators import validation
+from churnlens.operators.events import KNOWN_STATUSES, PLAN_CHANGE, STATUS_CHANGE
 from churnlens.sources.schemas import CUSTOMER_COLUMNS
 from churnlens.storage import checkpointed
 
@@ -87,17 +88,17 @@ def replace_buckets(df: DataFrame, path: str, whole: bool = False) -> None:
     entry.coalesce(1).write.mode("append").parquet(f"{path}/log")
 
 
-# Customer state: the two extreme rows per id, which is all the load needs.
+# Customer state: the resolution of each id, which is all the load needs.
 
 
 def customer_state(accepted: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Mergeable per-id load state: the latest row (``hi``) and the smallest latest row (``lo``).
+    """Mergeable per-id load state, as of :func:`churnlens.operators.validation.resolve`.
 
-    Both are maxima/minima, so state built from some files and re-aggregated with
+    All of it is maxima and minima, so state built from some files and re-aggregated with
     more files equals state built from all files at once, in any order, and
     loading a file twice changes nothing.
     """
-    return validation._resolve(accepted, ["extract_file"]).withColumn(BUCKET, key_bucket(buckets=buckets))
+    return validation.resolve(accepted, ["extract_file"]).withColumn(BUCKET, key_bucket(buckets=buckets))
 
 
 def merge_customer_state(spark: SparkSession, path: str, accepted: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -110,7 +111,7 @@ def merge_customer_state(spark: SparkSession, path: str, accepted: DataFrame, bu
         new = (
             old.unionByName(new)
             .groupBy("customer_id", BUCKET)
-            .agg(F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+            .agg(F.max("hi").alias("hi"), F.max("top").alias("top"), F.min("lo").alias("lo"))
             .select(*new.columns)
         )
     replace_buckets(checkpointed(new), path)
@@ -118,7 +119,7 @@ def merge_customer_state(spark: SparkSession, path: str, accepted: DataFrame, bu
 
 def customers_from_state(state: DataFrame, keep_source: bool = False) -> DataFrame:
     """The customer table held by a customer state."""
-    ok = state.filter(F.col("hi.row").eqNullSafe(F.col("lo.row")))
+    ok = state.filter(validation.undisputed())
     typed = validation.to_customer_types(ok.select("hi.row.*", "hi.extract_file", "hi.loaded_at"))
     if not keep_source:
         return typed
@@ -130,8 +131,14 @@ def customers_from_state(state: DataFrame, keep_source: bool = False) -> DataFra
 
 
 # Customer table with event changes merged in.
+#
+# A merge appends the latest changes of each customer it concerns to a side table; readers apply them to
+# the customer table.  Its size follows the changes, not the table.  After many merges the changes are
+# folded into the table's buckets, whose next version starts with an empty side table.
 
 CHANGE_COLUMNS = ["status_changed_at", "status_event_id", "plan_changed_at", "plan_event_id"]
+#: Files of changes after which they are folded into the table.
+FOLD_AFTER_FILES = 200
 
 
 def write_customer_table(customers: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -148,75 +155,68 @@ def write_customer_table(customers: DataFrame, path: str, buckets: int = DEFAULT
     replace_buckets(out, path, whole=True)
 
 
-def merge_events(spark: SparkSession, path: str, events: DataFrame) -> int:
-    """Merge status and plan changes into the stored customer table.
-
-    An event wins over what the table holds only if it is later by
-    (event_time, event_id), so late arrivals still win when they happened later,
-    older events never overwrite newer ones, and re-applying events changes
-    nothing.  Only buckets holding changed customers are rewritten.  Returns the
-    number of rewritten buckets.
-    """
-    from churnlens.operators.events import KNOWN_STATUSES, PLAN_CHANGE, STATUS_CHANGE
-
-    table = read_buckets(spark, path)
-    status = (
-        events.filter(
-            (F.col("event_type") == STATUS_CHANGE)
-            & F.col("customer_status").isin(KNOWN_STATUSES)
-            & F.col("customer_id").isNotNull()
-        )
-        .groupBy("customer_id")
-        .agg(F.max(F.struct("event_time", "event_id", "customer_status", "churn_category", "churn_reason")).alias("s"))
-    )
-    plan = (
-        events.filter((F.col("event_type") == PLAN_CHANGE) & F.col("customer_id").isNotNull())
+def latest_changes(events: DataFrame) -> DataFrame:
+    """Per customer the latest status event ``s`` and plan event ``p``; ties go to the larger event id."""
+    status = (F.col("event_type") == STATUS_CHANGE) & F.col("customer_status").isin(KNOWN_STATUSES)
+    plan = F.col("event_type") == PLAN_CHANGE
+    status_values = F.struct("event_time", "event_id", "customer_status", "churn_category", "churn_reason")
+    plan_values = F.struct("event_time", "event_id", "contract", "monthly_charge")
+    return (
+        events.where(F.col("customer_id").isNotNull() & (status | plan))
         .groupBy("customer_id")
-        .agg(F.max(F.struct("event_time", "event_id", "contract", "monthly_charge")).alias("p"))
+        .agg(F.max(F.when(status, status_values)).alias("s"), F.max(F.when(plan, plan_values)).alias("p"))
     )
-    changes = status.join(plan, "customer_id", "full")
-    current = table.select("customer_id", BUCKET, *CHANGE_COLUMNS)
-    stored_s = F.struct(F.col("status_changed_at"), F.col("status_event_id"))
-    stored_p = F.struct(F.col("plan_changed_at"), F.col("plan_event_id"))
-    newer_s = F.col("s").isNotNull() & (
-        F.col("status_changed_at").isNull() | (F.struct(F.col("s.event_time"), F.col("s.event_id")) > stored_s)
-    )
-    newer_p = F.col("p").isNotNull() & (
-        F.col("plan_changed_at").isNull() | (F.struct(F.col("p.event_time"), F.col("p.event_id")) > stored_p)
-    )
-    wins = (
-        current.join(changes, "customer_id")
-        .select(
-            "customer_id",
-            BUCKET,
-            F.when(newer_s, F.col("s")).alias("s"),
-            F.when(newer_p, F.col("p")).alias("p"),
-        )
-        .filter(F.col("s").isNotNull() | F.col("p").isNotNull())
-    )
-    wins = checkpointed(wins)
-    touched = [r[0] for r in wins.select(BUCKET).distinct().collect()]
-    if not touched:
-        return 0
-    rows = table.filter(F.col(BUCKET).isin(touched)).join(wins.drop(BUCKET), "customer_id", "left")
-    has_s, has_p = F.col("s").isNotNull(), F.col("p").isNotNull()
-    churned = F.col("s.customer_status") == "Churned"
-    updated = rows.withColumns(
+
+
+def with_changes(table: DataFrame, changes: DataFrame) -> DataFrame:
+    """``table`` with the changes that are later than what it holds, by event time and then event id."""
+    later_s = F.struct("s.event_time", "s.event_id") > F.struct("status_changed_at", "status_event_id")
+    later_p = F.struct("p.event_time", "p.event_id") > F.struct("plan_changed_at", "plan_event_id")
+    marked = table.join(changes, "customer_id", "left").withColumns(
         {
-            "customer_status": F.when(has_s, F.col("s.customer_status")).otherwise(F.col("customer_status")),
-            "churn_category": F.when(has_s, F.when(churned, F.col("s.churn_category"))).otherwise(
-                F.col("churn_category")
-            ),
-            "churn_reason": F.when(has_s, F.when(churned, F.col("s.churn_reason"))).otherwise(F.col("churn_reason")),
-            "status_changed_at": F.when(has_s, F.col("s.event_time")).otherwise(F.col("status_changed_at")),
-            "status_event_id": F.when(has_s, F.col("s.event_id")).otherwise(F.col("status_event_id")),
-            "contract": F.when(has_p, F.col("p.contract")).otherwise(F.col("contract")),
-            "monthly_charge": F.when(has_p, F.col("p.monthly_charge").cast("decimal(10,2)")).otherwise(
-                F.col("monthly_charge")
-            ),
-            "plan_changed_at": F.when(has_p, F.col("p.event_time")).otherwise(F.col("plan_changed_at")),
-            "plan_event_id": F.when(has_p, F.col("p.event_id")).otherwise(F.col("plan_event_id")),
+            "has_s": F.col("s").isNotNull() & (F.col("status_changed_at").isNull() | later_s),
+            "has_p": F.col("p").isNotNull() & (F.col("plan_changed_at").isNull() | later_p),
         }
+    )
+    churned = F.col("s.customer_status") == "Churned"
+    new = {
+        "customer_status": ("has_s", F.col("s.customer_status")),
+        "churn_category": ("has_s", F.when(churned, F.col("s.churn_category"))),
+        "churn_reason": ("has_s", F.when(churned, F.col("s.churn_reason"))),
+        "status_changed_at": ("has_s", F.col("s.event_time")),
+        "status_event_id": ("has_s", F.col("s.event_id")),
+        "contract": ("has_p", F.col("p.contract")),
+        "monthly_charge": ("has_p", F.col("p.monthly_charge").cast("decimal(10,2)")),
+        "plan_changed_at": ("has_p", F.col("p.event_time")),
+        "plan_event_id": ("has_p", F.col("p.event_id")),
+    }
+    return marked.withColumns(
+        {name: F.when(F.col(wins), value).otherwise(F.col(name)) for name, (wins, value) in new.items()}
     ).select(*table.columns)
-    replace_buckets(checkpointed(updated), path)
-    return len(touched)
+
+
+def changes_path(spark: SparkSession, path: str) -> str:
+    """Side table of the current version of the customer table at ``path``."""
+    return f"{path}/changes/v{_current(spark, path).version}"
+
+
+def read_customers(spark: SparkSession, path: str) -> DataFrame:
+    """The customer table at ``path`` with all merged changes."""
+    table, changes = read_buckets(spark, path), changes_path(spark, path)
+    if not exists(spark, changes):
+        return table
+    merged = spark.read.parquet(changes).groupBy("customer_id").agg(F.max("s").alias("s"), F.max("p").alias("p"))
+    return with_changes(table, merged)
+
+
+def merge_events(spark: SparkSession, path: str, events: DataFrame, fold_after: int = FOLD_AFTER_FILES) -> None:
+    """Merge status and plan changes into the stored customer table.
+
+    Only the changes are written.  The latest event by (event_time, event_id) wins whenever it arrives, so
+    older events never overwrite newer ones and repeating a merge, whole or stopped halfway, changes
+    nothing.  Customers that the table lacks are ignored.
+    """
+    changes = changes_path(spark, path)
+    latest_changes(events).write.mode("append").parquet(changes)
+    if len(spark.read.parquet(changes).inputFiles()) > fold_after:
+        replace_buckets(checkpointed(read_customers(spark, path)), path)

@@ -1,6 +1,6 @@
 """Keeping the customer table, and churn by state, current from the event stream.
 
-Each micro-batch of events is merged into the bucketed customer table with the
+The changes in each micro-batch of events are merged into the customer table with the
 same rule as the batch job: per customer and per kind of change (status, plan)
 the latest ``(event_time, event_id)`` wins, so arrival order does not matter,
 late events still win when they happened later, and replaying a batch changes
@@ -79,7 +79,7 @@ def _event_buckets(events: DataFrame, buckets: int) -> list[int]:
 
 
 def _refresh_partials(tables: CustomerTables, touched: list[int] | None, buckets: int) -> None:
-    table = state.read_buckets(tables.spark, tables.customers)
+    table = state.read_customers(tables.spark, tables.customers)
     if touched is not None:
         if not touched:
             return
@@ -128,7 +128,7 @@ def stream_customer_updates(
 
 
 def current_customers(tables: CustomerTables) -> DataFrame:
-    return state.read_buckets(tables.spark, tables.customers).drop(state.BUCKET, "status_event_id", "plan_event_id")
+    return state.read_customers(tables.spark, tables.customers).drop(state.BUCKET, "status_event_id", "plan_event_id")
 
 
 def applied_view(tables: CustomerTables) -> DataFrame:

@@ -127,7 +127,7 @@ def _upsert_customers(tables: ExtractTables, accepted: DataFrame, buckets: int)
         *[F.col(f"hi.row.{c}").cast(typed.schema[c].dataType).alias(c) for c in typed.columns],
         F.col("hi.extract_file").alias("extract_file"),
         F.col("hi.loaded_at").alias("loaded_at"),
-        (~F.col("hi.row").eqNullSafe(F.col("lo.row"))).alias(validation.DUPLICATE_KEY),
+        (~validation.undisputed()).alias(validation.DUPLICATE_KEY),
         F.col(state.BUCKET),
     )
     state.replace_buckets(checkpointed(resolved), tables.customers)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from churnlens.operators import events as ev
+from churnlens.operators import profiling
 from churnlens.plans import jobs
 from churnlens.sources.readers import read_extract
 from churnlens.sources.schemas import EXTRACT_SCHEMA
@@ -52,6 +54,14 @@ def test_daily_customers_are_exact_on_small_groups(spark, odd_dir):
     assert ok, message
 
 
+def test_preview_rows_are_rows_of_the_extract(spark, in_parts):
+    whole = Counter(jobs.extract(spark, in_parts).collect())
+    shown = jobs.preview_rows(spark, in_parts).collect()
+    assert len(shown) == 10 and not Counter(shown) - whole
+    assert shown == jobs.preview_rows(spark, in_parts).collect()
+    assert profiling.preview(jobs.extract(spark, in_parts), 10**6).count() == sum(whole.values())
+
+
 def test_csv_keeps_empty_strings_apart_from_null(spark, tmp_path):
     names = EXTRACT_SCHEMA.fieldNames()
     cells = {"customer_id": "00000001-AAA", "value_deal": '""'}
