@@ -486,3 +486,65 @@ def customer_table_totals(loaded_before: str) -> str:
 SELECT count(*) AS total_customers, CAST(sum(total_revenue) AS DOUBLE) AS total_revenue,
   count(*) FILTER (WHERE customer_status = 'Churned') AS churned_customers, count(*) FILTER (WHERE customer_status = 'Stayed') AS retained_customers,
   {rate("count(*) FILTER (WHERE customer_status = 'Churned')")} AS churn_rate FROM customer"""
+
+_FIRST_DELIVERIES = "SELECT DISTINCT ON (event_id) * FROM subscriber_events ORDER BY event_id, received_at"
+
+UNPAID_CHARGES_BY_AGE = f"""WITH known AS (SELECT * FROM ({_FIRST_DELIVERIES})
+  WHERE event_type IN ('charge', 'payment', 'refund') AND customer_id IS NOT NULL AND amount IS NOT NULL),
+credits AS (SELECT customer_id, sum(abs(amount)) AS c FROM known WHERE NOT (event_type = 'charge' AND amount > 0) GROUP BY ALL),
+charges AS (SELECT *, sum(amount) OVER (PARTITION BY customer_id ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING) AS total
+  FROM known WHERE event_type = 'charge' AND amount > 0),
+unpaid AS (SELECT customer_id, event_time, least(amount, total - coalesce(c, 0)) AS rest,
+    epoch_us((SELECT max(event_time) FROM subscriber_events)) - epoch_us(event_time) AS age
+  FROM charges LEFT JOIN credits USING (customer_id) WHERE total > coalesce(c, 0)),
+days AS (SELECT *, age / 86400000000.0 AS d FROM unpaid)
+SELECT customer_id, CAST(sum(rest) AS DOUBLE) AS unpaid_total,
+  CAST(coalesce(sum(rest) FILTER (WHERE d <= 30), 0) AS DOUBLE) AS unpaid_30,
+  CAST(coalesce(sum(rest) FILTER (WHERE d > 30 AND d <= 60), 0) AS DOUBLE) AS unpaid_60,
+  CAST(coalesce(sum(rest) FILTER (WHERE d > 60 AND d <= 90), 0) AS DOUBLE) AS unpaid_90,
+  CAST(coalesce(sum(rest) FILTER (WHERE d > 90), 0) AS DOUBLE) AS unpaid_older,
+  min(event_time) AS oldest_unpaid_at FROM days GROUP BY customer_id"""
+
+RETURNS_AFTER_CHURN = f"""WITH known AS (SELECT * FROM ({_FIRST_DELIVERIES}) WHERE event_type = 'status_change'
+    AND customer_id IS NOT NULL AND customer_status IN ('Churned', 'Stayed', 'Joined')),
+ordered AS (SELECT *, lag(customer_status) OVER w AS previous FROM known WINDOW w AS (PARTITION BY customer_id ORDER BY event_time, event_id)),
+departures AS (SELECT *, (SELECT min(k.event_time) FROM known k WHERE k.customer_id = o.customer_id AND k.customer_status <> 'Churned'
+    AND (k.event_time, k.event_id) > (o.event_time, o.event_id)) AS back
+  FROM ordered o WHERE customer_status = 'Churned' AND previous IS DISTINCT FROM 'Churned')
+SELECT churn_category, churn_reason, count(*) AS departures, count(back) AS returns, {rate("count(back)")} AS return_rate,
+  median((epoch_us(back) - epoch_us(event_time)) / 86400000000.0) AS median_days_away FROM departures GROUP BY ALL"""
+
+RECURRING_REVENUE_BRIDGE = f"""WITH {CUSTOMER_CTES},
+changes AS (
+  SELECT customer_id, loaded_at AS since, 0 AS source, 0 AS id, CAST(monthly_charge AS DECIMAL(10,2)) AS fee, customer_status AS status FROM customer_src
+  UNION ALL SELECT customer_id, event_time, 1, event_id, CASE WHEN event_type = 'plan_change' THEN monthly_charge END,
+    CASE WHEN event_type = 'status_change' AND customer_status IN ('Churned', 'Stayed', 'Joined') THEN customer_status END
+  FROM ({_FIRST_DELIVERIES}) WHERE customer_id IN (SELECT customer_id FROM customer_src)),
+months AS (SELECT unnest(generate_series(date_trunc('month', (SELECT min(since) FROM changes)),
+    (SELECT max(event_time) FROM subscriber_events), INTERVAL 1 MONTH)) AS m),
+held AS (SELECT m, customer_id, arg_max(fee, (since, source, id)) FILTER (WHERE fee IS NOT NULL) AS fee,
+    arg_max(status, (since, source, id)) FILTER (WHERE status IS NOT NULL) AS status
+  FROM months JOIN changes ON since < m + INTERVAL 1 MONTH GROUP BY ALL),
+paid AS (SELECT m, customer_id, CASE WHEN status IS DISTINCT FROM 'Churned' THEN fee END AS p FROM held),
+steps AS (SELECT *, lag(p) OVER w AS b, count(p) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS ever
+  FROM paid WINDOW w AS (PARTITION BY customer_id ORDER BY m))
+SELECT CAST(m AS DATE) AS month_start, CAST(coalesce(sum(b), 0) AS DOUBLE) AS opening_fees,
+  CAST(coalesce(sum(p) FILTER (WHERE b IS NULL AND ever = 0), 0) AS DOUBLE) AS started,
+  CAST(coalesce(sum(p) FILTER (WHERE b IS NULL AND ever > 0), 0) AS DOUBLE) AS returned,
+  CAST(coalesce(sum(p - b) FILTER (WHERE p > b), 0) AS DOUBLE) AS raised,
+  CAST(coalesce(sum(p - b) FILTER (WHERE p < b), 0) AS DOUBLE) AS lowered,
+  CAST(coalesce(sum(-b) FILTER (WHERE p IS NULL), 0) AS DOUBLE) AS ended,
+  CAST(coalesce(sum(p), 0) AS DOUBLE) AS closing_fees
+FROM steps GROUP BY m HAVING m >= (SELECT min(m) FROM paid WHERE p IS NOT NULL)"""
+
+_LOWER = "translate(trim({0}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_SPELLED = [c for c in CUSTOMER_COLUMNS if c not in INTEGER_COLUMNS and c not in MONEY_COLUMNS]
+_SPELLINGS = ", ".join(
+    f"s_{c} AS (SELECT {_LOWER.format(c)} AS k, trim({c}, ' ') AS v FROM subscriber_extract WHERE {c} IS NOT NULL"
+    f" GROUP BY k, v QUALIFY row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, v) = 1)"
+    for c in _SPELLED
+)
+_RESPELLED = ", ".join(f"(SELECT v FROM s_{c} WHERE k = {_LOWER.format('e.' + c)}) AS {c}" for c in _SPELLED)
+
+STANDARDIZE_SUBSCRIBER_TABLE = f"""WITH {_SPELLINGS}, respelled AS (SELECT * REPLACE ({_RESPELLED}) FROM subscriber_extract e),
+{LOAD_SUBSCRIBER_TABLE.removeprefix("WITH ").replace("subscriber_extract", "respelled")}"""

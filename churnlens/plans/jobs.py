@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.operators import (
+    accounts,
     approx,
     dashboard,
     enrich,
@@ -28,13 +29,14 @@ from churnlens.operators import (
     reports,
     segments,
     signals,
+    spelling,
     survival,
     validation,
 )
 from churnlens.operators import events as ev
 from churnlens.plans import database, pipeline
 from churnlens.functions import bands
-from churnlens.storage import read_table, table_location
+from churnlens.storage import read_table, table_location, write_table
 from churnlens.streaming import customers as stream_customers
 from churnlens.streaming import events as stream_events
 from churnlens.streaming import extracts as stream_extracts
@@ -297,8 +299,24 @@ def events_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.events_before_churn(events(spark, data_dir))
 
 
+def customers_with_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return validation.resolve_customers(validation.accepted_rows(extract(spark, data_dir)), keep_source=True)
+
+
+def unpaid_charges_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.unpaid_charges_by_age(events(spark, data_dir))
+
+
+def returns_after_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.returns_after_churn(events(spark, data_dir))
+
+
+def recurring_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return accounts.recurring_revenue_bridge(customers_with_load_time(spark, data_dir), events(spark, data_dir))
+
+
 def plan_change_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = validation.resolve_customers(validation.accepted_rows(extract(spark, data_dir)), keep_source=True)
+    table = customers_with_load_time(spark, data_dir)
     return signals.plan_change_revenue(table, events(spark, data_dir))
 
 
@@ -307,7 +325,7 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    table = validation.resolve_customers(validation.accepted_rows(extract(spark, data_dir)), keep_source=True)
+    table = customers_with_load_time(spark, data_dir)
     return ev.status_mismatches(table, events(spark, data_dir))
 
 
@@ -364,6 +382,11 @@ def load_subscriber_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.load_table(extract(spark, data_dir))
 
 
+def standardize_subscriber_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the customer table from rows in their usual spelling, beside the one loaded as delivered."""
+    return write_table(validation.load_customers(spelling.standardize(extract(spark, data_dir))), "customer_standardized")
+
+
 def quarantine_subscriber_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.load_table(extract(spark, data_dir))
     return validation.quarantine_summary(read_table(spark, pipeline.QUARANTINE_TABLE))

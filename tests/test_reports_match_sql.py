@@ -48,6 +48,10 @@ CHECKED = [
     "churn_segment_search",
     "events_before_churn",
     "plan_change_revenue",
+    "unpaid_charges_by_age",
+    "returns_after_churn",
+    "recurring_revenue_bridge",
+    "standardize_subscriber_table",
 ]
 
 
