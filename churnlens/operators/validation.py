@@ -80,10 +80,9 @@ def accepted_rows(extract: DataFrame) -> DataFrame:
 
 
 def row_digest() -> Column:
-    """128-bit digest of the 32 declared columns; hashes pass over NULLs, so their places are hashed too."""
-    values = [F.col(c) for c in CUSTOMER_COLUMNS]
-    missing = [c.isNull() for c in values]
-    return F.struct(F.xxhash64(F.lit(1), *values, *missing).alias("a"), F.xxhash64(F.lit(2), *missing, *values).alias("b"))
+    """128-bit digest of the 32 declared columns; hashes pass over NULLs, so one of them also reads their places."""
+    places = [F.col(c).isNull() for c in CUSTOMER_COLUMNS]
+    return F.struct(F.xxhash64("__row", *places).alias("a"), F.xxhash64(F.lit(2), "__row").alias("b"))
 
 
 def resolve(accepted: DataFrame, extra: list[str], *within: str) -> DataFrame:
@@ -93,9 +92,9 @@ def resolve(accepted: DataFrame, extra: list[str], *within: str) -> DataFrame:
     merged.  See :func:`undisputed`.
     """
     time = F.col("loaded_at")
-    digested = accepted.withColumn("__digest", row_digest())
+    digested = accepted.withColumn("__row", F.struct(*CUSTOMER_COLUMNS)).withColumn("__digest", row_digest())
     return digested.groupBy("customer_id", *within).agg(
-        F.max(F.struct(time, F.struct(*CUSTOMER_COLUMNS).alias("row"), *[F.col(c) for c in extra])).alias("hi"),
+        F.max(F.struct(time, F.col("__row").alias("row"), *[F.col(c) for c in extra])).alias("hi"),
         F.max(F.struct(time, F.col("__digest").alias("digest"))).alias("top"),
         F.min(F.struct((-F.unix_micros(time)).alias("t"), F.col("__digest").alias("digest"))).alias("lo"),
     )
