@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -31,6 +32,8 @@ TOKEN = re.compile(
 CLASS = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 #: A slash at the end of a tag that is not part of an unquoted value.
 SELF_CLOSED = re.compile(r"(?<![^\s\"'/])/\Z|\A/\Z")
+#: Longer attributes are not remembered, to bound the memory.
+REMEMBERED_LENGTH = 500
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -72,6 +75,7 @@ SCOPES = frozenset("article aside body div footer header main nav section table
 Block = tuple[str, tuple[str, ...], bool, int]
 
 
+@lru_cache(maxsize=10_000)
 def step(tag: str, attributes: str) -> tuple[str, bool]:
     """Path step of an element, and whether its names are those of page furniture."""
     names = [a or b or c for _, a, b, c in CLASS.findall(attributes)] if attributes else []
@@ -177,7 +181,8 @@ def named_blocks(
             if stack[i][0] in SCOPES:
                 break
         if tag not in VOID | IMPLIED and not SELF_CLOSED.search(token["attributes"]):
-            name, like_furniture = step(tag, token["attributes"])
+            attributes = token["attributes"]
+            name, like_furniture = (step if len(attributes) < REMEMBERED_LENGTH else step.__wrapped__)(tag, attributes)
             parts, named = stack[-1][2:] if stack else ((), ())
             if tag in FURNITURE:
                 parts, count = (*parts, count), count + 1
