@@ -22,6 +22,7 @@ from churnlens.operators import (
     approx,
     dashboard,
     enrich,
+    groups,
     history,
     profiling,
     propensity,
@@ -260,6 +261,13 @@ def churn_segment_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.churn_segment_search(enriched(spark, data_dir))
 
 
+def customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every customer; the groups' profile is written beside it."""
+    members, profile = groups.customer_groups(enriched(spark, data_dir))
+    write_table(profile, "customer_group_profile")
+    return members
+
+
 # Event feed.
 
 
