@@ -33,6 +33,7 @@ from churnlens.operators import (
     spelling,
     survival,
     validation,
+    warning,
 )
 from churnlens.operators import events as ev
 from churnlens.plans import database, pipeline
@@ -323,6 +324,10 @@ def recurring_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.recurring_revenue_bridge(customers_with_load_time(spark, data_dir), events(spark, data_dir))
 
 
+def churn_early_warning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return warning.churn_early_warning(events(spark, data_dir))
+
+
 def plan_change_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     table = customers_with_load_time(spark, data_dir)
     return signals.plan_change_revenue(table, events(spark, data_dir))
