@@ -37,6 +37,7 @@ from churnlens.operators import (
 )
 from churnlens.operators import events as ev
 from churnlens.plans import database, pipeline
+from churnlens.plans.state import exists
 from churnlens.functions import bands
 from churnlens.storage import read_table, table_location, write_table
 from churnlens.streaming import customers as stream_customers
@@ -243,10 +244,9 @@ def churn_propensity_by_segment(spark: SparkSession, data_dir: str) -> DataFrame
     """Scores from the model saved for this data folder; fitted and saved first if there is none."""
     cust = enriched(spark, data_dir)
     path = _model_path(spark, data_dir)
-    try:
-        scored = propensity.score(cust, path)
-    except Exception:
-        scored = propensity.score(cust, propensity.fit_and_save(cust, path))
+    if not exists(spark, f"{path}/metadata", "text"):
+        propensity.fit_and_save(cust, path)
+    scored = propensity.score(cust, path)
     return propensity.propensity_by_segment(cust, scored, bands.churn_risk_score())
 
 

@@ -38,10 +38,10 @@ LOG_SCHEMA = "version long, folders map<int,string>, schema string"
 NOT_WRITTEN = {"PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"}
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether anything has been written to the plain Parquet table at ``path``; other errors are raised."""
+def exists(spark: SparkSession, path: str, kind: str = "parquet") -> bool:
+    """Whether files of the given kind have been written to ``path``; other errors are raised."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.format(kind).load(path).schema
     except AnalysisException as error:
         if error.getCondition() in NOT_WRITTEN:
             return False
