@@ -1,18 +1,17 @@
 """Find benchmark passages in a corpus with a positional inverted index.
 
-Of each benchmark window only the rarest word is looked up.  The index lists where those words
-occur in the corpus; moving each posting back by the word's offset in the window gives the
-places where the window could start, and there the other words are compared.
+The index stores where the rarest words of each benchmark window occur in the corpus.  Moving a
+word's postings back by its offset in the window gives the places where the window could start;
+only places that are on the lists of all these words are compared with the text.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnlens.llm.tables import BROADCAST_BYTES, sendable, sendable_blocks
+from churnlens.llm.tables import sendable
+from churnlens.storage import checkpointed
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -29,11 +28,12 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(text).alias("hash"), F.coalesce(F.octet_length(text), F.lit(-1)).alias("size"))
 
 
-def anchors(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
-    """The windows of the items with the word of each that is rarest in the corpus.
+def windows_of(docs: DataFrame, items: DataFrame, window_words: int, lists: int) -> DataFrame:
+    """The windows of the items with their words that are rarest in the corpus.
 
-    One row per item and window: ``item_id``, the words of the ``window``, the rarest ``term`` and its
-    ``offset`` in the window.  Windows with a word that the corpus lacks are left out.
+    One row per item and window: a ``number``, ``item_id``, the words of the ``window`` and ``rare``, an array of ``lists``
+    (term, offset) from the rarest on.  A window with fewer words repeats its last one there.  Windows
+    with a word that the corpus lacks are left out.
     """
     items = items.select("item_id", words_of(F.col("text")).alias("words")).distinct()
     places = items.select("item_id", "words", F.posexplode("words").alias("at", "term"))
@@ -42,23 +42,61 @@ def anchors(docs: DataFrame, items: DataFrame, window_words: int) -> DataFrame:
     counts = terms.join(vocabulary, "term").groupBy("term").agg(F.count("*").alias("total"))
     length = F.least(F.size("words"), F.lit(window_words))
     ahead = Window.partitionBy("item_id", "words").orderBy("at").rowsBetween(0, window_words - 1)
-    rarest = F.min(F.struct(F.coalesce("total", F.lit(0)).alias("total"), "at", "term")).over(ahead)
-    return (
+    by_total = F.array_sort(F.collect_list(F.struct(F.coalesce("total", F.lit(0)).alias("total"), "at", "term")).over(ahead))
+
+    def nth(i: int) -> Column:
+        word = F.get("rare", F.least(F.lit(i), F.size("rare") - 1))
+        return F.struct(word["term"].alias("term"), (word["at"] - F.col("at")).alias("offset"))
+
+    found = (
         places.join(sendable(counts), "term", "left")
-        .withColumn("rarest", rarest)
-        .where((F.col("at") <= F.size("words") - length) & (F.col("rarest.total") > 0))
+        .withColumn("rare", by_total)
+        .where((F.col("at") <= F.size("words") - length) & (F.get("rare", F.lit(0))["total"] > 0))
         .select(
+            F.monotonically_increasing_id().alias("number"),
             "item_id",
             F.slice("words", F.col("at") + 1, length).alias("window"),
-            F.col("rarest.term").alias("term"),
-            (F.col("rarest.at") - F.col("at")).alias("offset"),
+            F.array(*(nth(i) for i in range(lists))).alias("rare"),
         )
     )
+    return checkpointed(found)
 
 
-def find_passages(
-    docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 2, block_bytes: int = BROADCAST_BYTES
-) -> DataFrame:
+def store_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Where the ``terms`` occur: ``term``, the ``key`` of the text and ``at``, written once.  Equal texts share their postings."""
+    places = docs.select(text_key(F.col("text")).alias("key"), F.posexplode(words_of(F.col("text"))).alias("at", "term"))
+    return checkpointed(places.join(sendable(terms), "term").distinct())
+
+
+def intersect(postings: DataFrame, windows: DataFrame, lists: int, reach: int | None = None) -> DataFrame:
+    """Places on the posting lists of all rare words of a window: ``key``, window ``number`` and ``at``.
+
+    ``at`` is where the rarest word stands.  Without ``reach`` the lists are adjusted by the words' offsets, so
+    the words stand as in the window.  With it, they stand in any order, less than about twice ``reach`` words from the rarest.
+    """
+
+    def word(i: int, name: str) -> Column:
+        return F.get("rare", F.lit(i))[name]
+
+    first = sendable(windows.select("number", "rare", word(0, "term").alias("term")))
+    found = postings.join(first, "term").select("key", "number", "rare", "at")
+    lists_by_place = postings.select("key", "term", (F.col("at") if reach is None else F.floor(F.col("at") / reach)).alias("place"))
+    if reach is not None:
+        lists_by_place = lists_by_place.distinct()
+    for i in range(1, lists):
+        if reach is None:
+            place = F.col("at") - word(0, "offset") + word(i, "offset")
+        else:
+            cell = F.floor(F.col("at") / reach)
+            place = F.explode(F.array(cell - 1, cell, cell + 1))
+        sought = found.select("*", word(i, "term").alias("term"), place.alias("place"))
+        found = sought.join(lists_by_place, ["key", "term", "place"], "left_semi").select("key", "number", "rare", "at")
+        if reach is not None:
+            found = found.distinct()
+    return found.select("key", "number", "at", word(0, "offset").alias("offset"))
+
+
+def find_passages(docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 2, lists: int = 3) -> DataFrame:
     """Windows of the items that occur in the documents.
 
     An item shorter than ``window_words`` is one window.  Returns one row per text, item and
@@ -67,11 +105,19 @@ def find_passages(
     away from the rarest, and no exact occurrence of it.  With a ``slop`` of 0 only exact places are returned.  Texts without
     a match have no row.
 
-    Postings carry the words of their text, so they are never shuffled: the windows are sent to
-    them, and more than ``block_bytes`` of windows in several blocks.
+    The posting lists of the ``lists`` rarest words of each window are intersected.  The documents are read three
+    times whatever the size of the benchmark: to count words, to store postings, and to compare the places left.
     """
-    texts = docs.select(text_key(F.col("text")).alias("key"), words_of(F.col("text")).alias("doc"))
-    postings = texts.select("key", "doc", F.posexplode_outer("doc").alias("at", "term"))
+    windows = windows_of(docs, items, window_words, lists)
+    terms = windows.select(F.explode("rare.term").alias("term")).distinct()
+    postings = store_postings(docs, terms)
+    places = intersect(postings, windows, lists)
+    if slop:
+        places = places.unionByName(intersect(postings, windows, lists, window_words + slop)).distinct()
+    places = places.groupBy("key").agg(F.collect_list(F.struct("number", "at", "offset")).alias("places"))
+
+    texts = docs.select(text_key(F.col("text")).alias("key"), "text").join(sendable(places), "key")
+    placed = texts.select("key", words_of(F.col("text")).alias("doc"), "places").select("key", "doc", F.inline("places"))
     start, n, window = F.col("at") - F.col("offset"), F.size("window"), F.col("window")
     exact = (start >= 0) & (F.slice("doc", F.greatest(start, F.lit(0)) + 1, n) == window)
     # The rarest word may stand at either end of the passage.
@@ -83,18 +129,18 @@ def find_passages(
         return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
     near = (F.size(F.array_except(window, around)) == 0) & ~F.contains(spelled(around), spelled(window))
-    matched = exact | near if slop else exact
-    found = [
-        postings.join(sought, (postings.term == sought.term) & matched).select(
+    sought = sendable(windows.select("number", "item_id", "window"))
+    return (
+        placed.join(sought, (placed.number == sought.number) & (exact | near if slop else exact))
+        .select(
             "key",
             "item_id",
             F.when(exact, start).otherwise(first).alias("start"),
             F.when(exact, start + n).otherwise(F.least(F.col("at") + reach, F.size("doc"))).alias("end"),
             exact.alias("exact"),
         )
-        for sought in sendable_blocks(anchors(docs, items, window_words), block_bytes)
-    ]
-    return reduce(DataFrame.unionByName, found).distinct()
+        .distinct()
+    )
 
 
 def covered(intervals: Column) -> Column:

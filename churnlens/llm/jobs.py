@@ -18,17 +18,18 @@ from churnlens.llm import (
     quality,
     repeats,
     simhash,
+    urls,
 )
 from churnlens.llm.tables import read
 from churnlens.storage import work_root
 
-#: Mixture of the corpus: long documents are rare and worth more, and English gets half of the tokens.
+#: Mixture of the corpus: sources are named by their domain and a number, and English gets half of the tokens of each domain.
 LEVELS = {
-    "length": "if(length(text) >= 4000, 'long', 'short')",
+    "domain": "regexp_extract(source, '^[^0-9]*', 0)",
     "lang": "lang",
     "source": "source",
 }
-WEIGHTS = {"length": {"long": 0.5, "short": 0.5}, "lang": {"en": 3.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
+WEIGHTS = {"lang": {"en": 3.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
 
 
 def line_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +42,12 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.with_digest(repeats.drop_repeats(read(spark, folder, "documents")))
 
 
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by rules, or else by the links between hosts."""
+    pages = read(spark, folder, "pages")
+    return urls.judge_urls(pages, urls.page_links(pages))
+
+
 def extracted_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extraction.extract_pages(read(spark, folder, "pages"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnlens.storage import checkpointed
@@ -17,12 +17,15 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def size_of(table: DataFrame) -> int:
     """Estimated bytes of a table's rows in memory."""
-    width = sum(
-        (F.coalesce(F.length(F.col(name).cast("binary")), F.lit(0)) if kind == "string" else F.lit(16))
-        if not kind.startswith("array<string>")
-        else F.coalesce(F.octet_length(F.array_join(name, "")) + 24 * F.size(name), F.lit(0))
-        for name, kind in table.dtypes
-    )
+
+    def width_of(name: str, kind: str) -> Column:
+        if kind == "string":
+            return F.octet_length(name)
+        if kind.startswith("array<string>"):
+            return F.octet_length(F.array_join(name, "")) + 24 * F.size(name)
+        return 2 * F.octet_length(F.to_json(F.struct(name))) if "<" in kind else F.lit(16)
+
+    width = sum(F.coalesce(width_of(name, kind), F.lit(0)) for name, kind in table.dtypes)
     return table.agg(F.sum(width + F.lit(32))).first()[0] or 0
 
 
@@ -36,19 +39,6 @@ def sendable(small: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
     return F.broadcast(small) if size_of(small) <= limit else small
 
 
-def sendable_blocks(table: DataFrame, limit: int = BROADCAST_BYTES) -> list[DataFrame]:
-    """Distinct rows of ``table`` in blocks that are each small enough for broadcast.
-
-    For joins whose other side must not be shuffled: it is read once for each block.
-    """
-    table = checkpointed(table.distinct())
-    blocks = 1 + 2 * size_of(table) // limit
-    if blocks == 1:
-        return [F.broadcast(table)]
-    block = F.pmod(F.xxhash64(*table.columns), F.lit(blocks))
-    return [F.broadcast(table.where(block == i)) for i in range(blocks)]
-
-
 def connected_components(links: DataFrame) -> DataFrame:
     """Map every node of ``links`` (columns ``a``, ``b``) to the smallest node it can reach.
 

@@ -184,13 +184,24 @@ def test_contamination_matches_brute_force(spark, documents):
     assert contamination.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
-def test_large_benchmarks_are_searched_in_blocks(spark, documents):
+def test_posting_lists_narrow_the_places_but_not_the_matches(spark, documents):
     bench = spark.createDataFrame([(i, prose(i, 25)) for i in range(1, 9)], "item_id long, text string")
     docs = documents([(i, prose(i, 60)) for i in range(1, 12)] + ODD)
-    whole = contamination.find_passages(docs, bench)
-    blocks = contamination.find_passages(docs, bench, block_bytes=16_000)
-    assert sorted(map(str, blocks.collect())) == sorted(map(str, whole.collect()))
-    assert {r.item_id for r in blocks.collect()} == set(range(1, 9))
+    one = contamination.find_passages(docs, bench, lists=1)
+    three = contamination.find_passages(docs, bench, lists=3)
+    assert sorted(map(str, three.collect())) == sorted(map(str, one.collect()))
+    assert {r.item_id for r in three.collect()} == set(range(1, 9))
+
+
+def test_intersection_keeps_places_that_all_lists_share(spark, documents):
+    bench = spark.createDataFrame([(1, "red green blue")], "item_id long, text string")
+    docs = documents([(1, "red green blue"), (2, "red blue green"), (3, "red x green blue"), (4, "blue"), (5, "x red green blue")])
+    windows = contamination.windows_of(docs, bench, 10, 3)
+    postings = contamination.store_postings(docs, windows.select(F.explode("rare.term").alias("term")))
+    assert postings.count() == 13
+    places = contamination.intersect(postings, windows, 3)
+    assert sorted(r.at - r.offset for r in places.collect()) == [0, 1]
+    assert contamination.intersect(postings, windows, 3, reach=5).count() == 4
 
 
 def test_proximity_match_in_another_order(spark, documents):

@@ -133,6 +133,40 @@ def test_rules_and_link_scores(spark):
     assert urls.judge_urls(pages.limit(0), links.limit(0)).count() == 0
 
 
+def test_scores_match_brute_force_and_spare_neutral_hosts(spark):
+    edges = [("good", "blog", 3), ("good", "shop", 1), ("blog", "shop", 2), ("shop", "good", 1), ("farm", "spam", 5)]
+    edges += [("farm", "blog", 1), ("spam", "farm", 1), ("blog", "spam", 1), ("lone", "other", 1), ("other", "lone", 1)]
+    seeds = {"trust": {"good": 2.0}, "distrust": {"spam": 1.0, "good": 0.0}}
+    expected = {}
+    for kind, start in seeds.items():
+        ways = [(a, b, n) if kind == "trust" else (b, a, n) for a, b, n in edges]
+        out = {h: sum(n for a, _, n in ways if a == h) for h in {a for a, _, _ in ways}}
+        base = {h: s / sum(start.values()) for h, s in start.items()}
+        score = dict(base)
+        for _ in range(12):
+            moved = {h: 0.15 * s for h, s in base.items()}
+            for a, b, n in ways:
+                moved[b] = moved.get(b, 0.0) + 0.85 * score.get(a, 0.0) * n / out[a]
+            score = moved
+        for host, value in score.items():
+            expected.setdefault(host, {})[kind] = value
+    graph = spark.createDataFrame(edges, "source string, target string, n long")
+    table = spark.createDataFrame([("good", 2.0, 0.0), ("spam", 0.0, 1.0)], "host string, trust double, distrust double")
+    got = {r.host: r for r in urls.propagate(graph, table).collect()}
+    for host in {h for a, b, _ in edges for h in (a, b)}:
+        for kind in seeds:
+            value = getattr(got[host], kind) if host in got else 0.0
+            assert value == pytest.approx(expected.get(host, {}).get(kind, 0.0))
+
+    # The same graph as addresses: hosts of .net are blocked in Spanish, those of .com are allowed.
+    names = {"good": "good.com", "spam": "spam.net"}
+    address = {h: f"http://{names.get(h, h + '.org')}/es/" for h in {h for a, b, _ in edges for h in (a, b)}}
+    pages = spark.createDataFrame(list(enumerate(address.values())), "page_id long, url string")
+    links = spark.createDataFrame([(address[a], address[b]) for a, b, n in edges for _ in range(n)], "url string, target string")
+    verdicts = {r.host: r.verdict for r in urls.judge_urls(pages, links).collect()}
+    assert {h for h, v in verdicts.items() if v == "block"} == {"spam.net", "farm.org"}
+
+
 def test_links_of_pages(spark):
     html = """<a href="https://b.example/x">b</a><img SRC='//c.example/i.png'><a href="/local">l</a><a href=http://d.example>"""
     pages = spark.createDataFrame([("http://a.example/", html), (None, None)], "url string, html string")
