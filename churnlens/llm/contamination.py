@@ -64,7 +64,8 @@ def windows_of(docs: DataFrame, items: DataFrame, window_words: int, lists: int)
 
 def store_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """Where the ``terms`` occur: ``term``, the ``key`` of the text and ``at``, written once.  Equal texts share their postings."""
-    places = docs.select(text_key(F.col("text")).alias("key"), F.posexplode(words_of(F.col("text"))).alias("at", "term"))
+    texts = docs.select(text_key(F.col("text")).alias("key"), words_of(F.col("text")).alias("words"))
+    places = texts.select("key", F.posexplode_outer("words").alias("at", "term"))
     return checkpointed(places.join(sendable(terms), "term").distinct())
 
 
@@ -96,7 +97,7 @@ def intersect(postings: DataFrame, windows: DataFrame, lists: int, reach: int |
     return found.select("key", "number", "at", word(0, "offset").alias("offset"))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 2, lists: int = 3) -> DataFrame:
+def find_passages(docs: DataFrame, items: DataFrame, window_words: int = 10, slop: int = 2, lists: int = 2) -> DataFrame:
     """Windows of the items that occur in the documents.
 
     An item shorter than ``window_words`` is one window.  Returns one row per text, item and

@@ -135,7 +135,7 @@ def test_rules_and_link_scores(spark):
 
 def test_scores_match_brute_force_and_spare_neutral_hosts(spark):
     edges = [("good", "blog", 3), ("good", "shop", 1), ("blog", "shop", 2), ("shop", "good", 1), ("farm", "spam", 5)]
-    edges += [("farm", "blog", 1), ("spam", "farm", 1), ("blog", "spam", 1), ("lone", "other", 1), ("other", "lone", 1)]
+    edges += [("farm", "blog", 1), ("spam", "other", 1), ("blog", "spam", 1), ("lone", "other", 1), ("other", "lone", 1)]
     seeds = {"trust": {"good": 2.0}, "distrust": {"spam": 1.0, "good": 0.0}}
     expected = {}
     for kind, start in seeds.items():
