@@ -7,6 +7,9 @@ grouped rows (a handful), never by scanning the customer table twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,60 @@ from churnlens.functions.exact import (
 from churnlens.sources.schemas import SERVICE_COLUMNS
 
 
+@dataclass(frozen=True)
+class GroupedReport:
+    """A report with one row per group of customers.  Call it with the enriched table.
+
+    ``keys`` name columns of :func:`with_group_columns`, ``measures`` gives the aggregates by name, and
+    ``finish`` orders the grouped rows and adds what depends on all of them.
+    """
+
+    keys: tuple[str, ...]
+    measures: Callable[[], dict[str, Column]]
+    finish: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, cust: DataFrame) -> DataFrame:
+        measures = [measure.alias(name) for name, measure in self.measures().items()]
+        return self.finish(with_group_columns(cust).groupBy(*self.keys).agg(*measures))
+
+
+def with_group_columns(cust: DataFrame) -> DataFrame:
+    """The enriched table with the group columns that are not stored in it."""
+    return cust.withColumns(
+        {
+            "cohort": bands.cohort(),
+            "total_services": bands.total_services(SERVICE_COLUMNS),
+            "lost": F.coalesce(F.col("customer_status") == "Churned", F.lit(False)),
+        }
+    )
+
+
+def group_once(cust: DataFrame, reports: Mapping[str, GroupedReport]) -> DataFrame:
+    """The groups of all ``reports`` from one pass over the customers, as grouping sets.
+
+    Columns are all keys, ``grouping`` (which keys a row is grouped by, see :func:`finish_report`) and each
+    report's measures, prefixed with its name.  Measures that several reports share are computed once.
+    """
+    keys = group_keys(reports)
+    sets = sorted({tuple(sorted(report.keys)) for report in reports.values()})
+    measures = [m.alias(f"{name}.{n}") for name, report in reports.items() for n, m in report.measures().items()]
+    return with_group_columns(cust).groupingSets([[F.col(k) for k in s] for s in sets], *keys).agg(
+        F.grouping_id().alias("grouping"), *measures
+    )
+
+
+def group_keys(reports: Mapping[str, GroupedReport]) -> list[str]:
+    return sorted({key for report in reports.values() for key in report.keys})
+
+
+def finish_report(groups: DataFrame, name: str, reports: Mapping[str, GroupedReport]) -> DataFrame:
+    """One report from the rows of :func:`group_once`."""
+    report = reports[name]
+    # Spark sets a bit for every key, from the first as the highest, that a row is not grouped by.
+    unused = int("".join("0" if key in report.keys else "1" for key in group_keys(reports)), 2)
+    measures = [F.col(f"`{name}.{n}`").alias(n) for n in report.measures()]
+    return report.finish(groups.where(F.col("grouping") == unused).select(*report.keys, *measures))
+
 
 def row_count() -> Column:
     """Row count as bigint."""
@@ -45,115 +102,114 @@ def business_metrics(cust: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_category(cust: DataFrame) -> DataFrame:
-    """Revenue per revenue band and its share of all revenue."""
-    grouped = cust.groupBy("revenue_category").agg(
-        row_count().alias("customer_count"),
-        money_sum("total_revenue").alias("total_revenue"),
-        exact_mean("total_revenue").alias("avg_revenue"),
-    )
+def _with_revenue_share(grouped: DataFrame) -> DataFrame:
     everything = F.sum("total_revenue").over(Window.partitionBy())
     return grouped.withColumn(
         "revenue_percentage", money_share(F.col("total_revenue"), everything)
     ).orderBy(F.col("total_revenue").desc_nulls_first())
 
 
-def churn_by_state(cust: DataFrame) -> DataFrame:
-    """Churn rate, customers and revenue per state, highest rate first."""
-    return (
-        cust.groupBy("state")
-        .agg(
-            row_count().alias("total_customers"),
-            churned_count().cast("long").alias("churned_customers"),
-            churn_rate().alias("churn_rate"),
-            money_sum("total_revenue").alias("total_revenue"),
-            exact_mean("monthly_charge").alias("avg_monthly_charge"),
-        )
-        .orderBy(F.col("churn_rate").desc_nulls_first())
-    )
+#: Revenue per revenue band and its share of all revenue.
+revenue_by_category = GroupedReport(
+    ("revenue_category",),
+    lambda: {
+        "customer_count": row_count(),
+        "total_revenue": money_sum("total_revenue"),
+        "avg_revenue": exact_mean("total_revenue"),
+    },
+    _with_revenue_share,
+)
 
 
-def tenure_revenue_trend(cust: DataFrame) -> DataFrame:
-    """Revenue, charge, margin and churned count per tenure band, shortest first."""
-    order = [bands.TENURE_OTHERWISE] + [label for _, label in reversed(bands.TENURE_BANDS)]
-    return (
-        cust.groupBy("tenure_category")
-        .agg(
-            row_count().alias("customer_count"),
-            money_sum("total_revenue").alias("total_revenue"),
-            exact_mean("monthly_charge").alias("avg_monthly_charge"),
-            exact_mean("profit_margin").alias("avg_profit_margin"),
-            churned_count().cast("long").alias("churned_count"),
-        )
-        .orderBy(bands.label_order(F.col("tenure_category"), order))
-    )
+#: Churn rate, customers and revenue per state, highest rate first.
+churn_by_state = GroupedReport(
+    ("state",),
+    lambda: {
+        "total_customers": row_count(),
+        "churned_customers": churned_count().cast("long"),
+        "churn_rate": churn_rate(),
+        "total_revenue": money_sum("total_revenue"),
+        "avg_monthly_charge": exact_mean("monthly_charge"),
+    },
+    lambda grouped: grouped.orderBy(F.col("churn_rate").desc_nulls_first()),
+)
 
 
-def churn_reasons(cust: DataFrame) -> DataFrame:
-    """Lost customers and revenue per churn category and reason, most common first."""
-    return (
-        cust.filter(F.col("customer_status") == "Churned")
-        .groupBy("churn_category", "churn_reason")
-        .agg(
-            row_count().alias("customer_count"),
-            money_sum("total_revenue").alias("lost_revenue"),
-            exact_int_mean("tenure_in_months", 1, "decimal(12,1)").alias("avg_tenure_months"),
-            exact_mean("monthly_charge").alias("avg_monthly_charge"),
-        )
-        .orderBy(F.col("customer_count").desc())
-    )
+TENURE_ORDER = [bands.TENURE_OTHERWISE] + [label for _, label in reversed(bands.TENURE_BANDS)]
 
+#: Revenue, charge, margin and churned count per tenure band, shortest first.
+tenure_revenue_trend = GroupedReport(
+    ("tenure_category",),
+    lambda: {
+        "customer_count": row_count(),
+        "total_revenue": money_sum("total_revenue"),
+        "avg_monthly_charge": exact_mean("monthly_charge"),
+        "avg_profit_margin": exact_mean("profit_margin"),
+        "churned_count": churned_count().cast("long"),
+    },
+    lambda grouped: grouped.orderBy(bands.label_order(F.col("tenure_category"), TENURE_ORDER)),
+)
 
-def customer_segmentation(cust: DataFrame) -> DataFrame:
-    """Metrics per (age group, gender, revenue band), highest revenue first."""
-    return (
-        cust.groupBy("age_group", "gender", "revenue_category")
-        .agg(
-            row_count().alias("customer_count"),
-            money_sum("total_revenue").alias("total_revenue"),
-            exact_mean("profit_margin", 2, "decimal(14,2)").alias("avg_profit_margin"),
-            churned_count().cast("long").alias("churned_count"),
-            churn_rate().alias("segment_churn_rate"),
-        )
-        .orderBy(F.col("total_revenue").desc_nulls_first())
-    )
 
+#: Lost customers and revenue per churn category and reason, most common first.
+churn_reasons = GroupedReport(
+    ("lost", "churn_category", "churn_reason"),
+    lambda: {
+        "customer_count": row_count(),
+        "lost_revenue": money_sum("total_revenue"),
+        "avg_tenure_months": exact_int_mean("tenure_in_months", 1, "decimal(12,1)"),
+        "avg_monthly_charge": exact_mean("monthly_charge"),
+    },
+    lambda grouped: grouped.where("lost").drop("lost").orderBy(F.col("customer_count").desc()),
+)
 
-def contract_performance(cust: DataFrame) -> DataFrame:
-    """Revenue, charge, tenure and churn per contract, lowest churn first."""
-    return (
-        cust.groupBy("contract")
-        .agg(
-            row_count().alias("customer_count"),
-            money_sum("total_revenue").alias("total_revenue"),
-            exact_mean("monthly_charge").alias("avg_monthly_charge"),
-            exact_int_mean("tenure_in_months", 6, "decimal(16,6)").alias("avg_tenure_months"),
-            churned_count().cast("long").alias("churned_count"),
-            churn_rate().alias("churn_rate"),
-        )
-        .orderBy(F.col("churn_rate").asc_nulls_last())
-    )
 
+#: Metrics per (age group, gender, revenue band), highest revenue first.
+customer_segmentation = GroupedReport(
+    ("age_group", "gender", "revenue_category"),
+    lambda: {
+        "customer_count": row_count(),
+        "total_revenue": money_sum("total_revenue"),
+        "avg_profit_margin": exact_mean("profit_margin", 2, "decimal(14,2)"),
+        "churned_count": churned_count().cast("long"),
+        "segment_churn_rate": churn_rate(),
+    },
+    lambda grouped: grouped.orderBy(F.col("total_revenue").desc_nulls_first()),
+)
 
-def cohort_analysis(cust: DataFrame) -> DataFrame:
-    """Revenue spread and churn in four tenure cohorts, shortest first."""
-    labels = [label for _, label in bands.COHORTS] + [bands.COHORT_OTHERWISE]
-    rev = F.col("total_revenue")
-    return (
-        cust.withColumn("cohort", bands.cohort())
-        .groupBy("cohort")
-        .agg(
-            row_count().alias("customer_count"),
-            money_sum("total_revenue").alias("total_revenue"),
-            exact_mean(rev, 2, "decimal(14,2)").alias("avg_revenue"),
-            F.min(rev).cast("decimal(10,2)").alias("min_revenue"),
-            F.max(rev).cast("decimal(10,2)").alias("max_revenue"),
-            F.round(F.stddev_samp(rev), 2).cast("double").alias("stddev_revenue"),
-            churned_count().cast("long").alias("churned_count"),
-            churn_rate().alias("churn_rate"),
-        )
-        .orderBy(bands.label_order(F.col("cohort"), labels))
-    )
+
+#: Revenue, charge, tenure and churn per contract, lowest churn first.
+contract_performance = GroupedReport(
+    ("contract",),
+    lambda: {
+        "customer_count": row_count(),
+        "total_revenue": money_sum("total_revenue"),
+        "avg_monthly_charge": exact_mean("monthly_charge"),
+        "avg_tenure_months": exact_int_mean("tenure_in_months", 6, "decimal(16,6)"),
+        "churned_count": churned_count().cast("long"),
+        "churn_rate": churn_rate(),
+    },
+    lambda grouped: grouped.orderBy(F.col("churn_rate").asc_nulls_last()),
+)
+
+
+COHORT_ORDER = [label for _, label in bands.COHORTS] + [bands.COHORT_OTHERWISE]
+
+#: Revenue spread and churn in four tenure cohorts, shortest first.
+cohort_analysis = GroupedReport(
+    ("cohort",),
+    lambda: {
+        "customer_count": row_count(),
+        "total_revenue": money_sum("total_revenue"),
+        "avg_revenue": exact_mean("total_revenue", 2, "decimal(14,2)"),
+        "min_revenue": F.min("total_revenue").cast("decimal(10,2)"),
+        "max_revenue": F.max("total_revenue").cast("decimal(10,2)"),
+        "stddev_revenue": F.round(F.stddev_samp("total_revenue"), 2).cast("double"),
+        "churned_count": churned_count().cast("long"),
+        "churn_rate": churn_rate(),
+    },
+    lambda grouped: grouped.orderBy(bands.label_order(F.col("cohort"), COHORT_ORDER)),
+)
 
 
 def service_adoption(cust: DataFrame) -> DataFrame:
@@ -167,19 +223,17 @@ def service_adoption(cust: DataFrame) -> DataFrame:
     )
 
 
-def service_adoption_summary(cust: DataFrame) -> DataFrame:
-    """Customers, average revenue and churn per number of services held."""
-    return (
-        service_adoption(cust)
-        .groupBy("total_services")
-        .agg(
-            row_count().alias("customer_count"),
-            exact_mean("total_revenue").alias("avg_revenue"),
-            churned_count().cast("long").alias("churned_count"),
-            churn_rate().alias("churn_rate"),
-        )
-        .orderBy("total_services")
-    )
+#: Customers, average revenue and churn per number of services held.
+service_adoption_summary = GroupedReport(
+    ("total_services",),
+    lambda: {
+        "customer_count": row_count(),
+        "avg_revenue": exact_mean("total_revenue"),
+        "churned_count": churned_count().cast("long"),
+        "churn_rate": churn_rate(),
+    },
+    lambda grouped: grouped.orderBy("total_services"),
+)
 
 
 def kpi_summary(cust: DataFrame) -> DataFrame:

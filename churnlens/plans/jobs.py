@@ -76,6 +76,11 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich(customers(spark, data_dir))
 
 
+def written(data_dir: str) -> str:
+    """Prefix of the tables written for one data folder."""
+    return f"{pipeline.namespace(data_dir)}/"
+
+
 # Profiling and validation of the raw extract.
 
 
@@ -233,7 +238,10 @@ def approx_top_revenue_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, data_dir: str) -> str:
-    return table_location(spark, f"{propensity.MODEL_NAME}/{pipeline.namespace(data_dir)}")
+    """Place of the model fitted to the extract's present files; a changed extract gets a model of its own."""
+    files = extract(spark, data_dir).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    version = files.distinct().agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return table_location(spark, f"{written(data_dir)}{propensity.MODEL_NAME}/{version}")
 
 
 def churn_propensity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +273,7 @@ def churn_segment_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every customer; the groups' profile is written beside it."""
     members, profile = groups.customer_groups(enriched(spark, data_dir))
-    write_table(profile, "customer_group_profile")
+    write_table(profile, f"{written(data_dir)}customer_group_profile")
     return members
 
 
@@ -343,12 +351,14 @@ def status_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_subscriber_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    applied = pipeline.apply_events_to_table(customers(spark, data_dir), events(spark, data_dir))
+    name = f"{written(data_dir)}customer_current"
+    applied = pipeline.apply_events_to_table(customers(spark, data_dir), events(spark, data_dir), name)
     return applied.select(*ev.APPLIED_COLUMNS)
 
 
 def current_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    applied = pipeline.apply_events_to_table(customers(spark, data_dir), events(spark, data_dir))
+    name = f"{written(data_dir)}customer_current"
+    applied = pipeline.apply_events_to_table(customers(spark, data_dir), events(spark, data_dir), name)
     return reports.kpi_summary(enrich.enrich(applied))
 
 
@@ -392,21 +402,22 @@ def incremental_extract_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_subscriber_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.load_table(extract(spark, data_dir))
+    return pipeline.load_table(extract(spark, data_dir), written(data_dir))
 
 
 def standardize_subscriber_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the customer table from rows in their usual spelling, beside the one loaded as delivered."""
-    return write_table(validation.load_customers(spelling.standardize(extract(spark, data_dir))), "customer_standardized")
+    table = validation.load_customers(spelling.standardize(extract(spark, data_dir)))
+    return write_table(table, f"{written(data_dir)}customer_standardized")
 
 
 def quarantine_subscriber_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    pipeline.load_table(extract(spark, data_dir))
-    return validation.quarantine_summary(read_table(spark, pipeline.QUARANTINE_TABLE))
+    pipeline.load_table(extract(spark, data_dir), written(data_dir))
+    return validation.quarantine_summary(read_table(spark, written(data_dir) + pipeline.QUARANTINE_TABLE))
 
 
 def enrich_subscriber_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.enrich_table(customers(spark, data_dir))
+    return pipeline.enrich_table(customers(spark, data_dir), written(data_dir))
 
 
 def publish_report_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,15 +429,15 @@ def build_customer_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.refresh_report_tables(enriched(spark, data_dir))
+    return pipeline.refresh_report_tables(enriched(spark, data_dir), written(data_dir))
 
 
 def churn_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.churn_analysis_run(extract(spark, data_dir))
+    return pipeline.churn_analysis_run(extract(spark, data_dir), written(data_dir))
 
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pipeline.customer_scorecard(enriched(spark, data_dir), events(spark, data_dir))
+    return pipeline.customer_scorecard(enriched(spark, data_dir), events(spark, data_dir), written(data_dir))
 
 
 # Streams.  Each reads its table as a file stream from the data folder, runs until

@@ -19,7 +19,7 @@ from churnlens.functions import bands
 from churnlens.operators import enrich, history, ranking_sql, rankings, reports, validation
 from churnlens.plans import state
 from churnlens.sources.schemas import SERVICE_COLUMNS
-from churnlens.storage import checkpointed, read_table, table_location, write_table
+from churnlens.storage import checkpointed, table_location, write_table
 
 CUSTOMER_TABLE = "customer_churn"
 QUARANTINE_TABLE = "customer_quarantine"
@@ -53,51 +53,53 @@ def namespace(source: str) -> str:
     return hashlib.sha1(source.encode()).hexdigest()[:12]
 
 
-def load_table(extract: DataFrame, name: str = CUSTOMER_TABLE, quarantine_name: str = QUARANTINE_TABLE) -> DataFrame:
+def load_table(extract: DataFrame, prefix: str = "") -> DataFrame:
     """Validate the extract, write the quarantine and the customer table, return the table.
 
+    Here and below, ``prefix`` comes before the names of written tables, to keep those of several sources apart.
+
     Keys are resolved once (checkpointed) and feed both the table and the
     ``duplicate_key`` quarantine rows.
     """
     resolved = checkpointed(validation.resolution(extract))
-    write_table(validation.quarantine_rows(extract, validation.conflicts_from_resolution(resolved)), quarantine_name)
-    return write_table(validation.customers_from_resolution(resolved), name)
+    write_table(validation.quarantine_rows(extract, validation.conflicts_from_resolution(resolved)), prefix + QUARANTINE_TABLE)
+    return write_table(validation.customers_from_resolution(resolved), prefix + CUSTOMER_TABLE)
 
 
-def enrich_table(customers: DataFrame, name: str = ENRICHED_TABLE) -> DataFrame:
-    return write_table(enrich.enrich(customers), name)
+def enrich_table(customers: DataFrame, prefix: str = "") -> DataFrame:
+    return write_table(enrich.enrich(customers), prefix + ENRICHED_TABLE)
 
 
-def refresh_report_tables(enriched: DataFrame, parallel_jobs: int = REFRESH_PARALLELISM) -> DataFrame:
+def refresh_report_tables(enriched: DataFrame, prefix: str = "", parallel_jobs: int = REFRESH_PARALLELISM) -> DataFrame:
     """Write every report as its own table and return each table's row count.
 
-    The enriched input is checkpointed once so all reports see one version.  Most
-    reports are small grouped aggregates whose jobs leave cores idle, so several
-    report jobs are submitted at once from driver threads; Spark schedules their
-    tasks side by side.
+    The enriched input is checkpointed once so all reports see one version.  The grouped
+    reports come from one pass over it.  Jobs of small tables leave cores idle, so several
+    reports are written at once from driver threads; Spark schedules their tasks side by side.
     """
     spark = enriched.sparkSession
     source = checkpointed(enriched)
+    grouped = {view: report for view, report in REPORTS.items() if isinstance(report, reports.GroupedReport)}
+    groups = checkpointed(reports.group_once(source, grouped))
 
-    def refresh(item: tuple[str, Callable[[DataFrame], DataFrame]]) -> tuple[str, int]:
-        view, build = item
-        written = write_table(build(source), f"report_{view}")
-        return view, written.count()
+    def refresh(view: str) -> tuple[str, int]:
+        rows = reports.finish_report(groups, view, grouped) if view in grouped else REPORTS[view](source)
+        return view, write_table(rows, f"{prefix}report_{view}").count()
 
     with ThreadPoolExecutor(max_workers=parallel_jobs) as pool:
-        counts = list(pool.map(refresh, REPORTS.items()))
+        counts = list(pool.map(refresh, REPORTS))
     return spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
-def churn_analysis_run(extract: DataFrame) -> DataFrame:
+def churn_analysis_run(extract: DataFrame, prefix: str = "") -> DataFrame:
     """Load and validate, enrich, refresh all reports, then return the KPI summary."""
-    customers = load_table(extract)
-    enriched = enrich_table(customers)
-    refresh_report_tables(enriched)
-    return reports.kpi_summary(read_table(extract.sparkSession, ENRICHED_TABLE))
+    customers = load_table(extract, prefix)
+    enriched = enrich_table(customers, prefix)
+    refresh_report_tables(enriched, prefix)
+    return reports.kpi_summary(enriched)
 
 
-def customer_scorecard(enriched: DataFrame, events: DataFrame) -> DataFrame:
+def customer_scorecard(enriched: DataFrame, events: DataFrame, prefix: str = "") -> DataFrame:
     """One wide row per customer for dashboards, written as a table.
 
     The revenue decile and the three value scores share their passes over the customers.
@@ -145,7 +147,7 @@ def customer_scorecard(enriched: DataFrame, events: DataFrame) -> DataFrame:
         F.coalesce(F.col("event_count"), F.lit(0)).cast("long").alias("event_count"),
         "last_event_time",
     )
-    return write_table(card, SCORECARD_TABLE)
+    return write_table(card, prefix + SCORECARD_TABLE)
 
 
 # Incremental loading of delivered files.
