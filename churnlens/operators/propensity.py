@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,8 +60,10 @@ CATEGORICAL_FEATURES = [
     "tenure_category",
     "age_group",
 ]
-# Fewest histogram bins per feature; raised to fit the widest text column.
-MIN_BINS = 32
+# Text values are hashed into this many categories per column, however many values there are.
+CATEGORIES = 64
+# The model is fitted to about this many customers at most, chosen by a hash of their id.
+FIT_ROWS = 1_000_000
 
 
 def label() -> Column:
@@ -78,34 +80,31 @@ def held_out() -> Column:
 def features(cust: DataFrame) -> DataFrame:
     """Model inputs: numbers with NULL replaced by 0 plus a NULL flag, and cleaned text.
 
-    Text is trimmed and lower-cased, so spelling variants of one value share a
-    category; NULL is a category of its own.
+    Text is trimmed and lower-cased, so spelling variants of one value share a category.
     """
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": CATEGORIES}}
     cols = []
     for c in NUMERIC_FEATURES:
         cols.append(F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"f_{c}"))
         cols.append(F.col(c).isNull().cast("double").alias(f"f_{c}_missing"))
     for c in CATEGORICAL_FEATURES:
-        cols.append(F.coalesce(F.lower(F.trim(F.col(c))), F.lit("<null>")).alias(f"t_{c}"))
+        value = F.xxhash64(F.lit(c), F.lower(F.trim(F.col(c))))
+        cols.append(F.pmod(value, F.lit(CATEGORIES)).cast("double").alias(f"t_{c}", metadata=nominal))
     return cust.select("customer_id", label().alias("label"), held_out().alias("held_out"), *cols)
 
 
-def fit_and_save(cust: DataFrame, path: str | None = None, seed: int = 11) -> str:
-    """Fit on labelled customers that are not held out; save the model and return its path.
-
-    Text columns are indexed first, so the trees can be given enough bins for the
-    widest one.
-    """
-    spark = cust.sparkSession
-    path = path or table_location(spark, MODEL_NAME)
+def fit_and_save(cust: DataFrame, path: str | None = None, seed: int = 11, fit_rows: int = FIT_ROWS) -> str:
+    """Fit on about ``fit_rows`` labelled customers that are not held out; save the model and return its path."""
+    path = path or table_location(cust.sparkSession, MODEL_NAME)
     train = checkpointed(features(cust).filter(F.col("label").isNotNull() & ~F.col("held_out")))
-    indexed = [f"i_{c}" for c in CATEGORICAL_FEATURES]
-    indexer = StringIndexer(
-        inputCols=[f"t_{c}" for c in CATEGORICAL_FEATURES], outputCols=indexed, handleInvalid="keep"
-    ).fit(train)
-    widest = max(len(labels) for labels in indexer.labelsArray) + 1
+    total = train.count()
+    if total > fit_rows:
+        place = F.pmod(F.xxhash64(F.lit(seed), F.col("customer_id")), F.lit(1_000_000))
+        train = train.filter(place < int(1_000_000 * fit_rows / total))
     numeric = [f"f_{c}" for c in NUMERIC_FEATURES] + [f"f_{c}_missing" for c in NUMERIC_FEATURES]
-    assembler = VectorAssembler(inputCols=numeric + indexed, outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(
+        inputCols=numeric + [f"t_{c}" for c in CATEGORICAL_FEATURES], outputCol="features", handleInvalid="keep"
+    )
     gbt = GBTClassifier(
         labelCol="label",
         featuresCol="features",
@@ -113,11 +112,10 @@ def fit_and_save(cust: DataFrame, path: str | None = None, seed: int = 11) -> st
         maxDepth=4,
         stepSize=0.2,
         subsamplingRate=0.8,
-        maxBins=max(MIN_BINS, widest),
+        maxBins=CATEGORIES,
         seed=seed,
     )
-    model = Pipeline(stages=[assembler, gbt]).fit(indexer.transform(train))
-    PipelineModel(stages=[indexer, *model.stages]).write().overwrite().save(path)
+    Pipeline(stages=[assembler, gbt]).fit(train).write().overwrite().save(path)
     return path
 
 

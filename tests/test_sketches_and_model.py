@@ -128,6 +128,14 @@ def test_churn_model_beats_rule_score_on_held_out(spark, sf001):
     assert model_auc >= rule_auc
 
 
+def test_churn_model_takes_unseen_text_and_a_bounded_sample(spark, sf0001):
+    cust = jobs.enriched(spark, sf0001)
+    path = propensity.fit_and_save(cust, propensity.table_location(spark, "models/sample"), fit_rows=100)
+    unseen = cust.withColumn("state", F.concat(F.lit("New "), F.col("customer_id"))).withColumn("contract", F.lit(None).cast("string"))
+    scores = propensity.score(unseen, path)
+    assert scores.where("churn_probability between 0 and 1").count() == cust.count()
+
+
 def test_dashboard_agrees_with_business_metrics(spark, odd_dir):
     cust = jobs.enriched(spark, odd_dir)
     kpis = {r["kpi"]: r["value"] for r in dashboard.dashboard_kpis(cust).collect()}
