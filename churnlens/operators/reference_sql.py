@@ -548,3 +548,65 @@ _RESPELLED = ", ".join(f"(SELECT v FROM s_{c} WHERE k = {_LOWER.format('e.' + c)
 
 STANDARDIZE_SUBSCRIBER_TABLE = f"""WITH {_SPELLINGS}, respelled AS (SELECT * REPLACE ({_RESPELLED}) FROM subscriber_extract e),
 {LOAD_SUBSCRIBER_TABLE.removeprefix("WITH ").replace("subscriber_extract", "respelled")}"""
+
+DUPLICATE_EVENT_IDS = """SELECT event_id, count(*) AS delivery_count, count(DISTINCT received_at) AS distinct_deliveries,
+  min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM subscriber_events GROUP BY event_id HAVING count(*) > 1"""
+
+EVENT_NULL_PROFILE = "SELECT event_type, count(*) AS total_rows, " + ", ".join(
+    f"count_if({c} IS NULL) AS null_{c}"
+    for c in (
+        "customer_id",
+        "customer_status",
+        "contract",
+        "monthly_charge",
+        "amount",
+        "churn_category",
+        "churn_reason",
+        "channel",
+        "note",
+    )
+) + " FROM subscriber_events GROUP BY event_type"
+
+LATE_SUBSCRIBER_EVENTS = f"""SELECT event_id, customer_id, event_type, event_time, received_at,
+  epoch_us(received_at) - epoch_us(event_time) AS lateness_us
+FROM ({_FIRST_DELIVERIES}) WHERE received_at > event_time + INTERVAL 3 DAY"""
+
+CHURN_EVENTS_BY_MONTH = """SELECT CAST(date_trunc('month', event_time) AS DATE) AS month_start, churn_category,
+  count(DISTINCT customer_id) AS churned_customers, count(DISTINCT event_id) AS churn_events
+FROM subscriber_events WHERE event_type = 'status_change' AND customer_status = 'Churned' AND customer_id IS NOT NULL
+GROUP BY ALL"""
+
+ORPHAN_EVENTS = f"""WITH {CUSTOMER_CTES} SELECT customer_id, count(DISTINCT event_id) AS event_count,
+  min(event_time) AS first_event_time, max(event_time) AS last_event_time
+FROM subscriber_events WHERE customer_id NOT IN (SELECT customer_id FROM customer_src) GROUP BY customer_id"""
+
+STATUS_MISMATCHES = f"""WITH {CUSTOMER_CTES},
+latest_status AS (SELECT DISTINCT ON (customer_id) customer_id, customer_status AS event_status, event_time FROM subscriber_events
+  WHERE event_type = 'status_change' AND customer_status IN ('Churned', 'Stayed', 'Joined')
+  ORDER BY customer_id, event_time DESC, event_id DESC)
+SELECT customer_id, c.customer_status AS extract_status, event_status, event_time, loaded_at, event_time > loaded_at AS event_after_load
+FROM customer_src c JOIN latest_status USING (customer_id) WHERE c.customer_status IS DISTINCT FROM event_status"""
+
+EXTRACT_FILE_QUALITY = f"""SELECT e.extract_file, count(*) AS row_count,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM subscriber_extract) d WHERE d.extract_file IS NOT DISTINCT FROM e.extract_file)
+    AS repeated_rows,
+  count(DISTINCT customer_id) AS distinct_customers, count_if(NOT ({ROW_OK})) AS rejected_rows,
+  coalesce(e.extract_file IN (SELECT file_name FROM extract_manifest WHERE file_name IS NOT NULL), false) AS in_manifest
+FROM subscriber_extract e GROUP BY e.extract_file"""
+
+
+def _broken_rules() -> str:
+    rules = {"null_key": "customer_id IS NULL"}
+    rules |= {f"too_long:{c}": f"length({c}) > {limit}" for c, limit in STRING_LIMITS.items()}
+    rules |= {f"int_range:{c}": f"{c} NOT BETWEEN -2147483648 AND 2147483647" for c in INTEGER_COLUMNS}
+    rules |= {f"money_range:{c}": f"abs({c}) >= 100000000" for c in MONEY_COLUMNS}
+    return " UNION ALL ".join(
+        f"SELECT customer_id, extract_file, loaded_at, '{rule}' AS rule FROM subscriber_extract WHERE {broken}"
+        for rule, broken in rules.items()
+    )
+
+
+QUARANTINE_SUBSCRIBER_ROWS = f"""WITH {CUSTOMER_CTES} {_broken_rules()}
+UNION ALL SELECT customer_id, extract_file, loaded_at, 'duplicate_key' FROM accepted
+  WHERE customer_id NOT IN (SELECT customer_id FROM customer_src)"""

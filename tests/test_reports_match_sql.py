@@ -52,6 +52,14 @@ CHECKED = [
     "returns_after_churn",
     "recurring_revenue_bridge",
     "standardize_subscriber_table",
+    "duplicate_event_ids",
+    "event_null_profile",
+    "late_subscriber_events",
+    "churn_events_by_month",
+    "orphan_events",
+    "status_mismatches",
+    "extract_file_quality",
+    "quarantine_subscriber_rows",
 ]
 
 
