@@ -1,10 +1,9 @@
 """Align the tokens of two tokenizers over the same texts.
 
-Every text is encoded whole by both.  Tokens that begin with a blank are anchors: where both
-tokenizers start such a token at the same byte, the text splits into windows, mostly single words.
-A window is fully described by its token ids, so its alignment is computed once and remembered under
-them.  A window's groups end where both tokenizers end a token, and two tokens are linked if their
-bytes overlap.
+No token of either reaches over the start of a word, a single blank between two other characters.
+The words of a text therefore have the same tokens alone as in the text, and each different word is
+encoded and aligned once and then remembered.  A word's groups end where both tokenizers end a token,
+and two tokens are linked if their bytes overlap.
 
 How often a pair of ids is linked in the whole corpus tells which pairs correspond.  These counts are
 aggregated per task before they are shuffled, and are looked up by a broadcast join only while they
@@ -16,8 +15,10 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,15 @@ from churnlens.storage import work_root
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
-#: Windows remembered by a task before it starts afresh, and links sent to Spark at once.
+#: Words remembered by a task before it starts afresh, and links sent to Spark at once.
 REMEMBERED = 500_000
 BATCH_LINKS = 1_000_000
+#: Characters of texts whose new words are learned together.
+TOGETHER = 500_000
 #: Blank of pieces.
 PIECE_BLANK = "▁"
+#: Blank at which a word starts.  What comes before it never changes how it is encoded.
+WORD_START = re.compile(r" (?<=\S )(?=\S)")
 #: How byte-level tokenizers split a text before they merge bytes.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -51,12 +56,14 @@ def byte_of_character() -> dict[str, int]:
 
 
 class Vocabulary:
-    """Bytes of every token of a vocabulary, with their lengths and whether they begin with a blank."""
+    """Bytes of every token of a vocabulary, with their lengths."""
 
     def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
         self.lengths = np.array([len(t) for t in tokens], np.int64)
-        self.blank = np.array([t[:1] == b" " for t in tokens], bool)
+
+    def spells(self, ids: list[int], text: bytes) -> bool:
+        return b"".join([self.tokens[i] for i in ids]) == text
 
 
 def byte_level(content: str) -> tuple[tiktoken.Encoding, Vocabulary]:
@@ -90,76 +97,88 @@ def pieces(content: bytes) -> tuple[sentencepiece.SentencePieceProcessor, Vocabu
 
 
 class Aligner:
-    """Aligns texts and remembers the windows it has seen.
+    """Aligns texts and remembers the words it has seen.
 
-    A window's key is its ids in a row, packed into bytes, those of the second tokenizer made negative.
     A link is one number: its first id times the size of the second vocabulary, plus its second id.
     """
 
     def __init__(self, byte_content: str, piece_content: bytes):
         self.encoder, self.a = byte_level(byte_content)
         self.processor, self.b = pieces(piece_content)
-        self.known: dict[bytes, tuple[str, int, bytes]] = {}
+        # Pieces that go on after a blank could join two words; texts then stay whole.
+        self.by_word = not any(b" " in token.lstrip(b" ") for token in self.b.tokens)
+        #: Tokens of either side, groups, their text and packed links; None if a tokenizer changes the word.
+        self.known: dict[str, tuple[int, int, int, str, bytes] | None] = {}
         # Every id as it is written inside a group and at the end of its half.
         self.written = [f"{i}{mark}" for i in range(len(self.a.tokens)) for mark in ",|"]
         self.written += [f"{i}{mark}" for i in range(len(self.b.tokens)) for mark in ",;"]
 
-    def align_windows(self, keys: list[bytes]) -> None:
-        """Remember the groups, their number and the packed links of new windows."""
-        ids = np.frombuffer(b"".join(keys), np.int32)
-        cuts = np.cumsum([len(key) // 4 for key in keys])
-        a, b = ids[ids >= 0].astype(np.int64), ~ids[ids < 0].astype(np.int64)
+    def learn(self, words: list[str]) -> None:
+        """Encode, align and remember new words."""
+        encoded = []
+        for word, ids_b in zip(words, self.processor.encode(words, num_threads=1), strict=True):
+            spaced = f" {word}"
+            ids_a, raw = self.encoder.encode_ordinary(spaced), spaced.encode()
+            if self.a.spells(ids_a, raw) and self.b.spells(ids_b, raw):
+                encoded.append((word, ids_a, ids_b))
+            else:
+                self.known[word] = None
+        if encoded:
+            self.align_words(*zip(*encoded, strict=True))
+
+    def align_words(self, words: tuple[str, ...], ids_a: tuple[list[int], ...], ids_b: tuple[list[int], ...]) -> None:
+        """Remember the alignments of words from their ids, computed for all of them in a row."""
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+        n_a, n_b = [*map(len, ids_a)], [*map(len, ids_b)]
         ends_a, ends_b = np.cumsum(self.a.lengths[a]), np.cumsum(self.b.lengths[b])
-        window_ends = ends_a[np.cumsum(ids >= 0)[cuts - 1] - 1]
+        word_ends = ends_a[np.cumsum(n_a) - 1]
         # Each stretch between two neighbouring ends, of either side, is one link.
         ends = np.union1d(ends_a, ends_b)
         links = a[np.searchsorted(ends_a, ends)] * len(self.b.tokens) + b[np.searchsorted(ends_b, ends)]
-        link_cuts = np.searchsorted(ends, window_ends, "right")
         shared = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)
         codes = np.append(2 * a + (shared[group_a] == ends_a), 2 * (b + len(self.a.tokens)) + (shared[group_b] == ends_b))
         order = np.argsort(np.append(2 * group_a, 2 * group_b + 1), kind="stable")
-        words = [self.written[code] for code in codes[order].tolist()]
-        counts = np.diff(np.searchsorted(shared, window_ends, "right"), prepend=0).tolist()
-        packed, places = links.tobytes(), [0, *cuts.tolist()]
-        bounds = [0, *(8 * link_cuts).tolist()]
-        for i, (key, count) in enumerate(zip(keys, counts, strict=True)):
-            groups = "".join(words[places[i] : places[i + 1]])[:-1]
-            self.known[key] = (groups, count, packed[bounds[i] : bounds[i + 1]])
-
-    def align(self, text: str | None) -> tuple[int, int, int, str, np.ndarray]:
-        """Numbers of tokens and groups, digest of the groups, and all links of a text."""
-        nothing = (0, 0, 0, "", np.zeros(0, np.int64))
-        if not text:
-            return nothing
-        spaced = f" {text}"
-        raw = spaced.encode()
-        ids_a, ids_b = self.encoder.encode_ordinary(spaced), self.processor.encode(text)
-        for ids, vocabulary in ((ids_a, self.a), (ids_b, self.b)):
-            if b"".join([vocabulary.tokens[i] for i in ids]) != raw:
-                return nothing
-        a, b = np.array(ids_a, np.int32), np.array(ids_b, np.int32)
-        starts_a = np.cumsum(self.a.lengths[a]) - self.a.lengths[a]
-        starts_b = np.cumsum(self.b.lengths[b]) - self.b.lengths[b]
-        anchors = np.intersect1d(starts_a[self.a.blank[a]], starts_b[self.b.blank[b]], assume_unique=True)
-        anchors = np.append(anchors[anchors > 0], len(raw))
-        ends_a, ends_b = np.searchsorted(starts_a, anchors), np.searchsorted(starts_b, anchors)
-        places_a = np.arange(len(a)) + np.repeat(np.append(0, ends_b[:-1]), np.diff(ends_a, prepend=0))
-        ids = np.empty(len(a) + len(b), np.int32)
-        from_b = np.ones(len(ids), bool)
-        from_b[places_a] = False
-        ids[places_a], ids[from_b] = a, ~b
-        packed, cuts = ids.tobytes(), (4 * (ends_a + ends_b)).tolist()
-        keys = [packed[start:end] for start, end in zip([0, *cuts], cuts)]
-        new = set(keys).difference(self.known)
+        written = [self.written[code] for code in codes[order].tolist()]
+        counts = np.diff(np.searchsorted(shared, word_ends, "right"), prepend=0).tolist()
+        packed, bounds = links.tobytes(), (8 * np.searchsorted(ends, word_ends, "right")).tolist()
+        place = start = 0
+        for word, in_a, in_b, count, end in zip(words, n_a, n_b, counts, bounds, strict=True):
+            groups = "".join(written[place : place + in_a + in_b])[:-1]
+            self.known[word] = (in_a, in_b, count, groups, packed[start:end])
+            place, start = place + in_a + in_b, end
+
+    def align(self, texts: Iterable[str | None]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """Numbers of tokens and groups, digest of the groups, and all links of every text.
+
+        The new words of neighbouring texts are learned together.
+        """
+        waiting, size = [], 0
+        for text in texts:
+            waiting.append([] if not text else WORD_START.split(text) if self.by_word else [text])
+            size += len(text or "")
+            if size > TOGETHER:
+                yield from self.align_split(waiting)
+                waiting, size = [], 0
+        yield from self.align_split(waiting)
+
+    def align_split(self, texts: list[list[str]]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """Align texts given as their words."""
+        words = set(chain.from_iterable(texts))
+        new = words.difference(self.known)
         if new and len(self.known) + len(new) > REMEMBERED:
             self.known.clear()
-            new = set(keys)
+            new = words
         if new:
-            self.align_windows(list(new))
-        groups, counts, links = zip(*[self.known[key] for key in keys], strict=True)
-        digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
-        return len(a), len(b), sum(counts), digest, np.frombuffer(b"".join(links), np.int64)
+            self.learn(list(new))
+        for text in texts:
+            found = [self.known[word] for word in text]
+            if not found or None in found:
+                yield 0, 0, 0, "", np.zeros(0, np.int64)
+                continue
+            n_a, n_b, counts, groups, links = zip(*found, strict=True)
+            digest = hashlib.sha256(";".join(groups).encode()).hexdigest()
+            yield sum(n_a), sum(n_b), sum(counts), digest, np.frombuffer(b"".join(links), np.int64)
 
 
 def align_tokens(
@@ -200,8 +219,9 @@ def align_tokens(
         for batch in batches:
             id_type = batch.schema.field(0).type
             ids, rows, codes, times, size = [], [], [], [], 0
-            for key, text in zip(*batch.columns, strict=True):
-                n_a, n_b, n_groups, digest, links = aligner.align(text.as_py())
+            keys, texts = batch.columns
+            aligned = aligner.align(text.as_py() for text in texts)
+            for key, (n_a, n_b, n_groups, digest, links) in zip(keys, aligned, strict=True):
                 distinct, repeats = np.unique(links, return_counts=True)
                 ids.append(key.as_py())
                 rows.append((n_a, n_b, n_groups, len(links), digest))

@@ -107,7 +107,7 @@ def plain_alignment(text, byte_bpe, piece_bpe):
 
 
 def test_alignment_matches_plain_version(documents, monkeypatch):
-    monkeypatch.setattr(alignment, "REMEMBERED", 100)  # so that windows are forgotten on the way
+    monkeypatch.setattr(alignment, "REMEMBERED", 100)  # so that words are forgotten on the way
     folder = os.environ["TOKENIZER_DIR"]
     byte_bpe = Tokenizer.from_file(os.path.join(folder, alignment.BYTE_BPE))
     byte_bpe.encode_special_tokens = True
@@ -131,3 +131,20 @@ def test_alignment_matches_plain_version(documents, monkeypatch):
     assert got.columns == ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "n_best", "count_sum"]
     assert Counter(map(tuple, got.collect())) == want
     assert alignment.score_alignments(*alignment.align_tokens(docs.limit(0))).count() == 0
+
+
+def test_words_are_encoded_once_and_as_in_the_whole_text():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, alignment.BYTE_BPE), encoding="utf-8") as a, open(os.path.join(folder, alignment.PIECE_BPE), "rb") as b:
+        contents = a.read(), b.read()
+    by_word, whole = alignment.Aligner(*contents), alignment.Aligner(*contents)
+    whole.by_word = False
+    plain = prose(5, 80).replace("\n", "")
+    # Made up: blanks of all kinds at the edges of words.
+    odd = ["it's  'll a\n b \n", " \x1c x\x85 y\xa0 z", "a \u0301b 12 345 !? ... the", "x \t\ty   ", "one\u2581 two", "\x00 \u3000 \u6f22 \u5b57 ab"]
+    texts = [*TEXTS, *odd, plain]
+    for (*got, links), (*want, all_links) in zip(by_word.align(texts), whole.align(texts), strict=True):
+        assert (got, links.tolist()) == (want, all_links.tolist())
+    by_word.encoder = by_word.processor = None
+    again = [" ".join(reversed(plain.split(" ")))]
+    assert next(by_word.align(again))[:4] == next(whole.align(again))[:4]
