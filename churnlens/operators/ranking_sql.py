churn_analysis_run: find ranges and tiles of the rankings with compiled steps

Symptom: refreshing the reports took most of the run's CPU time, nearly all of it in the four rankings.
Evidence: the stages that only place each customer in a range or tile were the slowest. Their lambdas over the split keys are interpreted and rebuilt the customer's sort key, with its decimal arithmetic, for every comparison.
Fix: a customer's range is found by binary search in plain projections, and the key for tiles is built once per customer. The broadcast join with blocks of splits is gone, and the cuts are dropped before rows are shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1885 -> 1210 s, shuffle 1.84 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 254 -> 210 MB; at 6 GB of input CPU 8141 -> 3549 s, shuffle 16.46 -> 16.04 GB, spill 0.00 -> 0.00 GB, read 4.11 -> 4.11 GB, longest task 60 -> 28 s, peak JVM execution memory of a task 841 -> 638 MB; with hot keys, at 1 GB of input CPU 1914 -> 1201 s, shuffle 1.84 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 254 -> 210 MB.

@@ -25,8 +25,6 @@ from churnlens.sources.schemas import SERVICE_COLUMNS
 #: Sampled keys (up to twice as many) and the ranges that they split a table into.
 SAMPLE = 8192
 RANGES = 512
-#: Splits are searched in two steps: the head of a block, then inside the block.
-BLOCK = 32
 #: Distinct values are numbered in blocks of this many neighbouring codes.
 CODES = 100_000
 
@@ -42,47 +40,44 @@ def range_ctes(name: str, rows: str, copies: bool = False) -> str:
     With ``copies`` the column ``also_next`` is 1 for customers near the end of their range, always including
     the last two, if another range follows.
     """
-    near = f""",
-    IF(get(starts, size(filter(starts, s -> s.start <= k))).near <= k, 1, 0) AS also_next""" if copies else ""
+    near = ", IF(get(splits, part).near <= k, 1, 0) AS also_next" if copies else ""
     return f"""
 {name}_sample AS (
   SELECT array_sort(collect_list(k)) AS keys FROM {rows}
   WHERE pmod(xxhash64(id), (SELECT greatest(1, count(*) DIV {SAMPLE}) FROM {rows})) = 0
 ),
 {name}_splits AS (
-  SELECT splits, transform(filter(splits, (s, i) -> i % {BLOCK} = 0), s -> s.start) AS heads
-  FROM (
-    SELECT transform(filter(
-      transform(keys, (key, i) -> struct(key AS start, keys[greatest(i - 2, 0)] AS near, i AS i)),
-      s -> s.i > 0 AND s.i % greatest(2, size(keys) DIV {RANGES}) = 0
-    ), s -> struct(s.start AS start, s.near AS near)) AS splits
-    FROM {name}_sample
-  )
-),
-{name}_blocks AS (
-  SELECT block, slice(splits, {BLOCK} * greatest(block - 1, 0) + 1, IF(block = 0, 1, {BLOCK + 1})) AS starts
-  FROM (SELECT splits, explode(sequence(0, size(heads))) AS block FROM {name}_splits)
-),
-{name}_found AS (
-  SELECT /*+ BROADCAST(b) */ r.*, {BLOCK} * greatest(b.block - 1, 0) AS first_part, b.starts
-  FROM (
-    SELECT * EXCEPT (heads), coalesce(size(filter(heads, h -> h <= k)), 0) AS block
-    FROM (SELECT *, (SELECT heads FROM {name}_splits) AS heads FROM {rows})
-  ) r JOIN {name}_blocks b ON r.block = b.block
+  SELECT transform(filter(
+    transform(keys, (key, i) -> struct(key AS start, keys[greatest(i - 2, 0)] AS near, i AS i)),
+    s -> s.i > 0 AND s.i % greatest(2, size(keys) DIV {RANGES}) = 0
+  ), s -> struct(s.start AS start, s.near AS near)) AS splits
+  FROM {name}_sample
 ),
 {name}_ranged AS (
-  SELECT * EXCEPT (first_part, starts, block), first_part + size(filter(starts, s -> s.start <= k)) AS part{near}
-  FROM {name}_found
+  SELECT * EXCEPT (splits){near}
+  FROM {with_part(f"(SELECT *, (SELECT splits FROM {name}_splits) AS splits FROM {rows})")}
 )"""
 
 
+def with_part(rows: str) -> str:
+    """``rows`` with the number of ``splits`` up to ``k`` as ``part``, found by halving the steps from ``RANGES`` on.
+
+    Each step is a projection of its own, which Spark compiles; a lambda over all splits would be interpreted.
+    """
+    found = f"(SELECT *, 0 AS part FROM {rows})"
+    for step in (2**i for i in reversed(range(RANGES.bit_length()))):
+        after = f"IF(get(splits, part + {step - 1}).start <= k, {step}, 0)"
+        found = f"(SELECT * EXCEPT (part), part + {after} AS part FROM {found})"
+    return found
+
+
 def tile_ends(tiles: int) -> str:
     """Positions of the last customer of each tile but the last among ``n``; the first tiles take the remainder."""
     return f"transform(sequence(1, {tiles - 1}), t -> t * (n DIV {tiles}) + least(t, n % {tiles}))"
 
 
 def cut_ctes(customers: str, orders: Sequence[tuple[str, str]]) -> str:
-    """Define ``cuts``: one row with the keys at the wanted positions of several orders.
+    """Define ``cuts``: one row with an array per order, of the keys at its wanted positions.
 
     ``orders`` pairs an order with an array expression of positions among ``n`` customers.  All orders
     are stacked into one, each after the one before, so that they share every pass over the table.
@@ -100,7 +95,7 @@ cut_ends AS (
   SELECT part, before, filter(flatten(array({wanted})), e -> e > before AND e <= before + size) AS ends FROM cut_sizes
 ),
 cuts AS (
-  SELECT array_sort(collect_list(k)) AS cuts
+  SELECT transform(sequence(0, {len(orders) - 1}), o -> filter(array_sort(collect_list(k)), c -> c.o = o)) AS cuts
   FROM (
     SELECT /*+ BROADCAST(e) */ r.k, e.ends, e.before + row_number() OVER (PARTITION BY r.part ORDER BY r.k) AS place
     FROM cut_ranged r JOIN cut_ends e ON r.part = e.part AND size(e.ends) > 0
@@ -109,15 +104,20 @@ cuts AS (
 )"""
 
 
-def tile(order: int, code: str) -> str:
-    """Tile of a customer in the given one of the orders of :func:`cut_ctes`: 1 plus the cuts that it comes after."""
-    key = f"struct({order} AS o, {code} AS code, customer_id AS id)"
-    return f"CAST(1 + size(filter(cuts_{order}, c -> c.o = {order} AND c < {key})) AS INT)"
+def tiled(rows: str, tiles: Mapping[str, tuple[str, int]]) -> str:
+    """``rows`` with a tile number per name, each from an order of :func:`cut_ctes` and a number of tiles.
 
-
-def with_cuts(rows: str, orders: int = 1) -> str:
-    """``rows`` with the cuts as a column for every order: subqueries may not stand inside ``filter``."""
-    return f"(SELECT *, {', '.join(f'(SELECT cuts FROM cuts) AS cuts_{i}' for i in range(orders))} FROM {rows})"
+    The tile is 1 plus the cuts that a customer comes after.
+    """
+    keys, numbers = [], []
+    for i, (name, (code, count)) in enumerate(tiles.items()):
+        keys.append(f"struct({i} AS o, {code} AS code, customer_id AS id) AS key_{i}")
+        after = [f"IF(get(get(cuts, {i}), {cut}) < key_{i}, 1, 0)" for cut in range(count - 1)]
+        numbers.append(f"{' + '.join(['1', *after])} AS {name}")
+    return f"""(
+  SELECT * EXCEPT (cuts, {", ".join(f"key_{i}" for i in range(len(keys)))}), {", ".join(numbers)}
+  FROM (SELECT *, (SELECT cuts FROM cuts) AS cuts, {", ".join(keys)} FROM {rows})
+)"""
 
 
 def rank_ctes(customers: str, code: str) -> str:
@@ -146,22 +146,20 @@ def _percent_rank(before: str) -> str:
 def first_customers(customers: str, code: str, count: int) -> str:
     """The first ``count`` customers (at least 1) in the given order, ties by id."""
     return f"""WITH {cut_ctes(customers, [(code, f"array({count}L)")])}
-SELECT * EXCEPT (cuts_0) FROM {with_cuts(customers)} WHERE {tile(0, code)} = 1"""
+SELECT * EXCEPT (_tile) FROM {tiled(customers, {"_tile": (code, 2)})} WHERE _tile = 1"""
 
 
 def with_tiles(customers: str, tiles: Mapping[str, tuple[str, int]]) -> str:
     """All columns of ``customers`` and a tile number per name, each from an order and a number of tiles."""
-    numbers = ", ".join(f"{tile(i, code)} AS {name}" for i, (name, (code, _)) in enumerate(tiles.items()))
     return f"""WITH {cut_ctes(customers, [(code, tile_ends(count)) for code, count in tiles.values()])}
-SELECT * EXCEPT ({', '.join(f'cuts_{i}' for i in range(len(tiles)))}), {numbers}
-FROM {with_cuts(customers, len(tiles))}"""
+SELECT * FROM {tiled(customers, tiles)}"""
 
 
 def top_revenue_drivers(customers: str, tiles: int = 5) -> str:
     """The first of ``tiles`` tiles by revenue, highest first."""
-    return f"""WITH {cut_ctes(customers, [(REVENUE_DESC, tile_ends(tiles))])}
+    return f"""WITH {cut_ctes(customers, [(REVENUE_DESC, f"slice({tile_ends(tiles)}, 1, 1)")])}
 SELECT customer_id, total_revenue, customer_status, state, contract, monthly_charge, tenure_in_months
-FROM {with_cuts(customers)} WHERE {tile(0, REVENUE_DESC)} = 1
+FROM {tiled(customers, {"tile": (REVENUE_DESC, 2)})} WHERE tile = 1
 ORDER BY total_revenue DESC NULLS FIRST, customer_id"""
 
 
@@ -190,9 +188,10 @@ SELECT /*+ BROADCAST(b) */ customer_id, tenure_in_months, monthly_charge, total_
   CAST(IF(t.charged IS NULL, b.charged, t.charged + coalesce(b.charged, 0)) AS DECIMAL(20,2)) AS running_total,
   CAST(round(try_divide(three_sum, CAST(three_count AS DECIMAL(20,0))), 6) AS DECIMAL(14,6)) AS moving_avg_3m,
   r.place AS revenue_rank, r.dense_place AS revenue_dense_rank,
-  {tile(0, REVENUE_DESC)} AS revenue_decile,
+  revenue_decile,
   {_percent_rank("r.after")} AS revenue_percentile
-FROM {with_cuts("trends")} t JOIN charged_before b ON t.part = b.part JOIN ranks r ON {REVENUE_DESC} = r.code
+FROM {tiled("trends", {"revenue_decile": (REVENUE_DESC, 10)})} t
+JOIN charged_before b ON t.part = b.part JOIN ranks r ON {REVENUE_DESC} = r.code
 WHERE own"""
 
 
@@ -211,20 +210,21 @@ customers_before AS (
 SELECT /*+ BROADCAST(b) */ customer_id, tenure_in_months, monthly_charge, total_revenue, customer_status, contract,
   number_of_referrals, {risk_score()} AS churn_risk_score,
   {_percent_rank("(r.place - 1)")} * 100.0D AS revenue_percentile,
-  {tile(0, TENURE_ASC)} AS tenure_quartile,
+  tenure_quartile,
   b.before + row_number() OVER (PARTITION BY c.part ORDER BY c.k) AS customer_value_rank
-FROM {with_cuts("revenue_ranged")} c JOIN customers_before b ON c.part = b.part JOIN ranks r ON c.k.code = r.code"""
+FROM {tiled("revenue_ranged", {"tenure_quartile": (TENURE_ASC, 4)})} c
+JOIN customers_before b ON c.part = b.part JOIN ranks r ON c.k.code = r.code"""
 
 
 def customer_value_segmentation(customers: str, tiles: int = 5, flipped: bool = False) -> str:
     """Quintile scores for revenue, tenure and charge, their mean and a label, best score first."""
     orders = {"revenue_score": REVENUE_DESC, "tenure_score": TENURE_DESC, "engagement_score": CHARGE_DESC}
     turned = f"{tiles + 1} - " if flipped else ""
-    scores = ", ".join(f"{turned}{tile(i, code)} AS {name}" for i, (name, code) in enumerate(orders.items()))
+    scores = ", ".join(f"{turned}{name} AS {name}" for name in orders)
     return f"""WITH {cut_ctes(customers, [(code, tile_ends(tiles)) for code in orders.values()])},
 scored AS (
   SELECT customer_id, total_revenue, tenure_in_months, monthly_charge, customer_status, state, {scores}
-  FROM {with_cuts(customers, len(orders))}
+  FROM {tiled(customers, {name: (code, tiles) for name, code in orders.items()})}
 ),
 averaged AS (
   SELECT *, CAST(round(CAST({" + ".join(orders)} AS DECIMAL(10,0)) / 3, 2) AS DECIMAL(5,2)) AS overall_value_score

@@ -112,3 +112,11 @@ def test_no_task_gets_all_customers(spark, customers):
         plan = result._jdf.queryExecution().optimizedPlan().toString()
         for line in plan.splitlines():
             assert "Window" not in line or "customer_id" not in line or "place#" in line or "part#" in line, line
+
+
+def test_only_samples_and_counts_are_searched_with_lambdas(customers):
+    """Lambdas are interpreted, which is slow for expressions that run for every customer."""
+    for name in ("revenue_trends", "churn_risk_score", "customer_value_segmentation", "top_revenue_drivers"):
+        plan = getattr(rankings, name)(customers)._jdf.queryExecution().optimizedPlan().toString()
+        for line in plan.splitlines():
+            assert "lambda" not in line or "customer_id" not in line, line
