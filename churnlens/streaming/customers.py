@@ -70,11 +70,28 @@ def churn_by_state_from_partials(partials: DataFrame) -> DataFrame:
     ).orderBy(F.col("churn_rate").desc_nulls_first())
 
 
-def _event_buckets(events: DataFrame, buckets: int) -> list[int]:
+#: What a merge reads of an event.
+MERGED_COLUMNS = [
+    "event_id",
+    "customer_id",
+    "event_type",
+    "event_time",
+    "customer_status",
+    "contract",
+    "monthly_charge",
+    "churn_category",
+    "churn_reason",
+]
+
+
+def change_events(events: DataFrame) -> DataFrame:
+    """The status and plan events that name a customer, with the columns that a merge reads."""
+    changed = F.col("event_type").isin(STATUS_CHANGE, PLAN_CHANGE) & F.col("customer_id").isNotNull()
+    return events.filter(changed).select(*MERGED_COLUMNS)
+
+
+def _event_buckets(changed: DataFrame, buckets: int) -> list[int]:
     """Buckets of the customers that this batch's status and plan events name."""
-    changed = events.filter(
-        F.col("event_type").isin(STATUS_CHANGE, PLAN_CHANGE) & F.col("customer_id").isNotNull()
-    )
     return [r[0] for r in changed.select(state.key_bucket(buckets=buckets).alias("b")).distinct().collect()]
 
 
@@ -117,7 +134,7 @@ def stream_customer_updates(
         _refresh_partials(tables, None, buckets)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        events = checkpointed(df)
+        events = checkpointed(change_events(df))
         state.merge_events(spark, tables.customers, events)
         if with_state_report:
             _refresh_partials(tables, _event_buckets(events, buckets), buckets)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from churnlens.operators import enrich, reports, validation
 from churnlens.operators import events as ev
-from churnlens.plans import pipeline
+from churnlens.plans import pipeline, state
 from churnlens.sources.readers import read_events, read_extract, read_manifest, table_path
+from churnlens.storage import checkpointed
 from churnlens.streaming import customers as sc
 from churnlens.streaming import events as se
 from churnlens.streaming import extracts as sx
@@ -83,6 +84,29 @@ def test_event_merge_and_state_report_restart_to_the_batch_result(spark, feed, o
     assert differs(sc.state_report(tables), reports.churn_by_state(enrich.enrich(applied))) == 0
 
 
+def test_batches_store_only_what_a_merge_reads(spark, feed, odd_dir, monkeypatch):
+    folder, _, events = feed
+    folder = folder + "-stored"
+    os.makedirs(folder, exist_ok=True)
+    # Made up for the test: no customer, an unknown status, an event delivered twice.
+    status = events.where("event_type = 'status_change' AND customer_id IS NOT NULL").limit(20)
+    nobody = status.withColumn("customer_id", F.lit(None).cast("string"))
+    unknown = status.withColumn("customer_status", F.lit("?"))
+    fed = events.unionByName(nobody).unionByName(unknown).unionByName(status)
+    deliver(spark, folder, fed, 0, "stored")
+    stored = []
+    monkeypatch.setattr(sc, "checkpointed", lambda df: stored.append(checkpointed(df)) or stored[-1])
+    customers = validation.load_customers(read_extract(spark, table_path(odd_dir, "subscriber_extract")))
+    sc.stream_customer_updates(spark, customers, folder, f"test/stored/{os.path.basename(folder)}")
+    (batch,) = stored
+    delivered = spark.read.parquet(f"{folder}/stored-0.parquet")
+    kinds = {row.event_type for row in batch.select("event_type").distinct().collect()}
+    assert kinds == {"status_change", "plan_change"} and batch.where("customer_id IS NULL").count() == 0
+    assert not {"note", "channel", "amount"} & set(batch.columns)
+    assert differs(state.latest_changes(batch), state.latest_changes(delivered)) == 0
+    assert state.latest_changes(sc.change_events(delivered.limit(0))).count() == 0
+
+
 def test_extract_stream_loads_files_once(spark, odd_dir, sf001):
     for data_dir in (odd_dir, sf001):
         folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
