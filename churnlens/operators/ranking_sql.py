@@ -60,12 +60,12 @@ def range_ctes(name: str, rows: str, copies: bool = False) -> str:
 
 
 def with_part(rows: str) -> str:
-    """``rows`` with the number of ``splits`` up to ``k`` as ``part``, found by halving the steps from ``RANGES`` on.
+    """``rows`` with the number of ``splits`` up to ``k`` as ``part``, found by binary search among up to twice ``RANGES``.
 
     Each step is a projection of its own, which Spark compiles; a lambda over all splits would be interpreted.
     """
     found = f"(SELECT *, 0 AS part FROM {rows})"
-    for step in (2**i for i in reversed(range(RANGES.bit_length()))):
+    for step in (2**i for i in reversed(range((2 * RANGES - 1).bit_length()))):
         after = f"IF(get(splits, part + {step - 1}).start <= k, {step}, 0)"
         found = f"(SELECT * EXCEPT (part), part + {after} AS part FROM {found})"
     return found
